@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ecospark.functions.columns import col
+from ecospark.session import ship_by_value
+
+# The pandas UDF below runs in executor Python processes; ship this module's
+# code with it so executors need no installed copy of the package.
+ship_by_value(sys.modules[__name__])
 
 # WGS 84 ellipsoid constants.
 A_AXIS = 6378137.0

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -56,3 +58,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module: ModuleType) -> None:
+    """Pickle the functions of ``module`` by value when they are sent to
+    executors (pandas UDFs), so executors need not have the package installed."""
+    cloudpickle.register_pickle_by_value(module)
