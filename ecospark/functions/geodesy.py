@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from ecospark.functions.columns import col
 from ecospark.session import ship_by_value
@@ -160,7 +161,7 @@ def vincenty_inverse(lon1, lat1, lon2, lat2, iterations: int = 200):
     return b * big_a * (sigma - d_sigma)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def geodesic_distance_m(lon1: pd.Series, lat1: pd.Series, lon2: pd.Series,
                         lat2: pd.Series) -> pd.Series:
     """Ellipsoidal geodesic distance in metres (Vincenty), per Arrow batch."""

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType
 from pyspark.sql.window import Window
 
 from ecospark.functions.columns import seeded_uniform
@@ -296,7 +297,7 @@ def box_buffers(spark: SparkSession, data_dir: str, r: float = 30.0) -> DataFram
                         (F.col("latitude") + dlat).alias("max_lat"))
 
 
-@pandas_udf("array<boolean>")
+@pandas_udf(ArrayType(BooleanType()))
 def _douglas_peucker_mask(xs: pd.Series, ys: pd.Series, tol: pd.Series) -> pd.Series:
     """Kept-vertex mask of the Douglas-Peucker simplification of each closed ring."""
     out = []
@@ -484,3 +485,66 @@ def rasterize_features(spark: SparkSession, data_dir: str, cell_deg: float = 1.0
         F.max(F.struct("wdpaid", "wdpa_pid")).alias("_w")).select(
         "site_id", F.col("x").cast("int"), F.col("y").cast("int"), F.col("_w.wdpaid").alias("wdpaid"),
         F.col("_w.wdpa_pid").alias("wdpa_pid"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+LATEST_RELEASE_SQL = """
+WITH dated AS (
+  SELECT *, make_date(CAST(substr(trim(release), 4, 4) AS INTEGER),
+                      CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep',
+                                          'oct','nov','dec'], lower(substr(trim(release), 1, 3)))
+                           AS INTEGER), 1) AS release_date
+  FROM protected_areas)
+SELECT wdpaid, wdpa_pid, name, marine, iucn_cat, parent_iso, sub_loc, rep_area, status_yr, release,
+       release_date
+FROM dated WHERE release_date = (SELECT max(release_date) FROM dated)
+"""
+
+FILTER_FEATURES_SQL = f"""
+SELECT wdpaid, wdpa_pid, name, iucn_cat, parent_iso, rep_area
+FROM ({LATEST_RELEASE_SQL})
+WHERE marine = '0' AND iucn_cat IN ('Ia', 'Ib', 'II') AND rep_area >= 0
+"""
+
+CLASSIFY_REGIONS_SQL = f"""
+SELECT wdpa_pid, wdpaid, sub_loc,
+       CASE WHEN sub_loc = 'US-AK' THEN 'alaska' WHEN sub_loc = 'US-HI' THEN 'hawaii'
+            ELSE 'contiguous' END AS region
+FROM ({LATEST_RELEASE_SQL})
+WHERE parent_iso = 'USA' AND sub_loc <> 'Not Reported' AND NOT contains(sub_loc, 'US-N/A')
+"""
+
+AREA_TOTALS_SQL = f"""
+WITH per AS (SELECT wdpaid, count(*) AS n_polygons, sum(rep_area) AS area_km2
+             FROM ({FILTER_FEATURES_SQL}) GROUP BY wdpaid)
+SELECT wdpaid, n_polygons, area_km2, area_km2 * 247.105 AS area_acres,
+       CASE WHEN (SELECT sum(area_km2) FROM per) <> 0
+            THEN area_km2 / (SELECT sum(area_km2) FROM per) END AS share
+FROM per
+"""
+
+STABLE_WEIGHTED_SAMPLE_SQL = f"""
+WITH scored AS (
+  SELECT wdpaid, share,
+         (CAST(('0x' || substr(md5('123:' || CAST(wdpaid AS VARCHAR)), 1, 8)) AS UBIGINT) + 0.5)
+           / 4294967296.0 AS u
+  FROM ({AREA_TOTALS_SQL}))
+SELECT wdpaid, share, u, share / u AS selector,
+       CAST(row_number() OVER (ORDER BY share / u DESC NULLS LAST, wdpaid) AS INTEGER) AS rank
+FROM scored
+ORDER BY selector DESC NULLS LAST, wdpaid
+LIMIT 10
+"""
+
+PROTECTED_AREA_MAPPING_SQL = f"""
+WITH rows AS (
+  SELECT wdpaid, rep_area,
+         CASE WHEN sub_loc = 'US-AK' THEN 'alaska' WHEN sub_loc = 'US-HI' THEN 'hawaii'
+              ELSE 'contiguous' END AS region
+  FROM ({LATEST_RELEASE_SQL})
+  WHERE parent_iso = 'USA' AND marine = '0' AND sub_loc <> 'Not Reported'
+    AND NOT contains(sub_loc, 'US-N/A'))
+SELECT region, count(*) AS n_features, count(DISTINCT wdpaid) AS n_areas,
+       coalesce(sum(rep_area), 0) AS area_km2, coalesce(sum(rep_area), 0) * 247.105 AS area_acres
+FROM rows GROUP BY ROLLUP (region)
+"""

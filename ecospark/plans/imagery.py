@@ -456,3 +456,42 @@ def trim_scene_edges(spark: SparkSession, data_dir: str, inset_m: float = 9000.0
     return (px.join(grid, "site_id").join(boxes, ["scene_id", "site_id"])
             .filter(e.between(F.col("_x0"), F.col("_x1")) & n.between(F.col("_y0"), F.col("_y1")))
             .select("scene_id", "site_id", "x", "y"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+FILTER_CLOUDY_SCENES_SQL = """
+SELECT scene_id, sensor, site_id, acquired_at, cloud_cover, processed_at
+FROM scenes
+WHERE coalesce(cloud_cover, 100) < CASE sensor WHEN 'LT05' THEN 20 WHEN 'LE07' THEN 20
+                                               WHEN 'LC08' THEN 10 END
+"""
+
+HARMONIZE_BANDS_SQL = """
+WITH px AS (SELECT DISTINCT * FROM scene_pixels)
+SELECT px.scene_id, s.sensor, px.x, px.y,
+       CASE WHEN s.sensor = 'LC08' THEN b2 ELSE b1 END AS blue,
+       CASE WHEN s.sensor = 'LC08' THEN b3 ELSE b2 END AS green,
+       CASE WHEN s.sensor = 'LC08' THEN b4 ELSE b3 END AS red,
+       CASE WHEN s.sensor = 'LC08' THEN b5 ELSE b4 END AS nir,
+       CASE WHEN s.sensor = 'LC08' THEN b6 ELSE b5 END AS swir1,
+       b7 AS swir2
+FROM px JOIN scenes s USING (scene_id)
+"""
+
+SPECTRAL_INDICES_SQL = f"""
+WITH h AS ({HARMONIZE_BANDS_SQL})
+SELECT scene_id, x, y,
+       CASE WHEN nir + red <> 0 THEN (nir - red) / (nir + red)::DOUBLE END AS ndvi,
+       CASE WHEN nir + 6 * red - 7.5 * blue + 1 <> 0
+            THEN 2.5 * (nir - red) / (nir + 6 * red - 7.5 * blue + 1) END AS evi
+FROM h
+"""
+
+MASK_CLOUDY_PIXELS_SQL = """
+SELECT scene_id, x, y, cloud,
+       CASE WHEN cloud <= 20 THEN b1 END AS b1, CASE WHEN cloud <= 20 THEN b2 END AS b2,
+       CASE WHEN cloud <= 20 THEN b3 END AS b3, CASE WHEN cloud <= 20 THEN b4 END AS b4,
+       CASE WHEN cloud <= 20 THEN b5 END AS b5, CASE WHEN cloud <= 20 THEN b6 END AS b6,
+       CASE WHEN cloud <= 20 THEN b7 END AS b7
+FROM (SELECT DISTINCT * FROM scene_pixels)
+"""

@@ -225,3 +225,24 @@ def profile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
             "min_rows", "max_rows", "min_value", "max_value")
     return profile(veg, "veg", False).unionByName(profile(clim, "climate", False)).unionByName(
         profile(gcm, "gcm", True))
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+OBJECTIVE_SCORES_SQL = """
+WITH r AS (SELECT min(rank1) AS lo1, max(rank1) AS hi1, min(rank2) AS lo2, max(rank2) AS hi2,
+                  min(rank3) AS lo3, max(rank3) AS hi3 FROM objective_votes),
+n AS (SELECT objective,
+             CASE WHEN hi1 > lo1 THEN (rank1 - lo1) / (hi1 - lo1)::DOUBLE END AS norm1,
+             CASE WHEN hi2 > lo2 THEN (rank2 - lo2) / (hi2 - lo2)::DOUBLE END AS norm2,
+             CASE WHEN hi3 > lo3 THEN (rank3 - lo3) / (hi3 - lo3)::DOUBLE END AS norm3
+      FROM objective_votes, r)
+SELECT objective, norm1, norm2, norm3, norm1 + norm2 + norm3 AS score FROM n
+"""
+
+ASSIGN_POINT_IDS_SQL = """
+SELECT plot_key, site_id,
+       row_number() OVER (PARTITION BY site_id ORDER BY
+         (CAST(('0x' || substr(md5('123:' || CAST(plot_key AS VARCHAR)), 1, 8)) AS UBIGINT) + 0.5)
+           / 4294967296.0, plot_key) - 1 AS point_id
+FROM sample_plots
+"""

@@ -184,3 +184,44 @@ def anchor_projection(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.col("_last")).otherwise(F.col("value"))
     return out.select("site_id", "scenario", "source", F.col("year").cast("int"), "variable",
                       "kind", value.alias("value"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+CLEAN_GCM_SQL = """
+SELECT site_id, scenario, model, location, img_date AS date,
+       arg_max(CASE WHEN (CAST(tasmin AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE tasmin END - 273.15,
+               (tasmax IS NOT NULL AND NOT (CAST(tasmax AS VARCHAR) ILIKE '%nan%'), coalesce(CASE WHEN (CAST(tasmax AS VARCHAR) ILIKE '%nan%') THEN NULL
+                ELSE tasmax END, 0), tasmin IS NOT NULL AND NOT (CAST(tasmin AS VARCHAR) ILIKE '%nan%'),
+                coalesce(CASE WHEN (CAST(tasmin AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE tasmin END, 0))) AS tasmin,
+       max(CASE WHEN (CAST(tasmax AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE tasmax END) - 273.15 AS tasmax,
+       arg_max(CASE WHEN (CAST(pr AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE pr END * 86400,
+               (tasmax IS NOT NULL AND NOT (CAST(tasmax AS VARCHAR) ILIKE '%nan%'), coalesce(CASE WHEN (CAST(tasmax AS VARCHAR) ILIKE '%nan%') THEN NULL
+                ELSE tasmax END, 0), tasmin IS NOT NULL AND NOT (CAST(tasmin AS VARCHAR) ILIKE '%nan%'),
+                coalesce(CASE WHEN (CAST(tasmin AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE tasmin END, 0))) AS pr
+FROM gcm_rows
+GROUP BY ALL
+"""
+
+GCM_SPATIAL_MEAN_SQL = f"""
+WITH clean AS ({CLEAN_GCM_SQL})
+SELECT site_id, scenario, model, date, avg(tasmin) AS tasmin, avg(tasmax) AS tasmax, avg(pr) AS pr,
+       count(DISTINCT location) AS n_locations
+FROM clean GROUP BY ALL
+"""
+
+GCM_SUMMARY_SQL = f"""
+WITH spatial AS ({GCM_SPATIAL_MEAN_SQL}),
+monthly AS (
+  SELECT site_id, scenario, model, year(date) AS year, month(date) AS month,
+         avg(tasmin) AS tasmin, avg(tasmax) AS tasmax, coalesce(sum(pr), 0) AS pr,
+         bool_or(tasmin IS NOT NULL AND tasmax IS NOT NULL AND pr IS NOT NULL) AS complete
+  FROM spatial GROUP BY ALL),
+models AS (SELECT site_id, scenario, count(DISTINCT model) AS n FROM monthly GROUP BY ALL),
+done AS (SELECT site_id, scenario, year, month, count(DISTINCT model) AS n FROM monthly
+         WHERE complete GROUP BY ALL),
+kept AS (SELECT site_id, scenario, year, month FROM done JOIN models USING (site_id, scenario, n))
+SELECT site_id, scenario, model, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       tasmin, tasmax, pr
+FROM monthly SEMI JOIN kept USING (site_id, scenario, year, month)
+WHERE year BETWEEN 2006 AND 2100
+"""

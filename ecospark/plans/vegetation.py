@@ -185,3 +185,62 @@ def land_cover_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _mode_smallest(c: str) -> F.Column:
     """Most frequent non-NULL value; the smallest value wins a tie."""
     return F.mode(c, deterministic=True)
+
+
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+CLEAN_OBSERVATIONS_SQL = """
+SELECT _SAMPLE_KEY AS loc_id,
+       CAST(make_date(CAST(trim(split_part(trim(_IMG_DATE), ',', 1)) AS INTEGER), 1, 1)
+            + (CAST(trim(split_part(trim(_IMG_DATE), ',', 2)) AS INTEGER) - 1) AS DATE) AS date,
+       _IMG_ID AS img_id,
+       arg_max(CASE WHEN (CAST(NDVI_0_0 AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE NDVI_0_0 END,
+               (CASE WHEN (CAST(NDVI_0_0 AS VARCHAR) ILIKE '%nan%') OR NDVI_0_0 IS NULL THEN 0 ELSE 1 END,
+                coalesce(CASE WHEN (CAST(NDVI_0_0 AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE NDVI_0_0 END, 0),
+                CASE WHEN (CAST(EVI_0_0 AS VARCHAR) ILIKE '%nan%') OR EVI_0_0 IS NULL THEN 0 ELSE 1 END,
+                coalesce(CASE WHEN (CAST(EVI_0_0 AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE EVI_0_0 END, 0))) AS ndvi,
+       arg_max(CASE WHEN (CAST(EVI_0_0 AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE EVI_0_0 END,
+               (CASE WHEN (CAST(NDVI_0_0 AS VARCHAR) ILIKE '%nan%') OR NDVI_0_0 IS NULL THEN 0 ELSE 1 END,
+                coalesce(CASE WHEN (CAST(NDVI_0_0 AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE NDVI_0_0 END, 0),
+                CASE WHEN (CAST(EVI_0_0 AS VARCHAR) ILIKE '%nan%') OR EVI_0_0 IS NULL THEN 0 ELSE 1 END,
+                coalesce(CASE WHEN (CAST(EVI_0_0 AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE EVI_0_0 END, 0))) AS evi
+FROM veg_exports
+GROUP BY ALL
+"""
+
+REGIONAL_MEDIAN_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL})
+SELECT p.site_id, o.date, median(o.ndvi) AS ndvi, median(o.evi) AS evi,
+       count(DISTINCT o.loc_id) AS n_plots
+FROM obs o JOIN sample_plots p ON o.loc_id = p.plot_key
+GROUP BY ALL
+"""
+
+VEGETATION_ANOMALY_SQL = f"""
+WITH daily AS ({REGIONAL_MEDIAN_SQL}),
+monthly AS (SELECT site_id, last_day(date) AS period, median(ndvi) AS ndvi FROM daily GROUP BY ALL),
+bounds AS (SELECT site_id, date_trunc('month', min(date)) AS lo, date_trunc('month', max(date)) AS hi
+           FROM daily GROUP BY site_id),
+spine AS (SELECT site_id, last_day(CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE))
+                 AS period FROM bounds),
+series AS (SELECT s.site_id, s.period, m.ndvi FROM spine s LEFT JOIN monthly m USING (site_id, period)),
+mu AS (SELECT site_id, avg(ndvi) AS mu FROM series GROUP BY site_id)
+SELECT site_id, period, ndvi, mu, greatest(ndvi, mu) AS abv, least(ndvi, mu) AS bel
+FROM series JOIN mu USING (site_id)
+"""
+
+FIT_NORMAL_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL})
+SELECT loc_id, count(ndvi) AS n, avg(ndvi) AS mean, stddev_pop(ndvi) AS sd FROM obs GROUP BY loc_id
+"""
+
+MISSING_MONTHS_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+site_obs AS (SELECT p.site_id, o.date, o.ndvi FROM obs o JOIN sample_plots p ON o.loc_id = p.plot_key),
+years AS (SELECT site_id, unnest(range(min(year(date)), max(year(date)) + 1)) AS year
+          FROM site_obs GROUP BY site_id),
+spine AS (SELECT site_id, year, unnest(range(1, 13)) AS month FROM years),
+usable AS (SELECT DISTINCT site_id, year(date) AS year, month(date) AS month
+           FROM site_obs WHERE ndvi IS NOT NULL)
+SELECT s.site_id, CAST(s.year AS INTEGER) AS year, CAST(s.month AS INTEGER) AS month
+FROM spine s ANTI JOIN usable u USING (site_id, year, month)
+"""
