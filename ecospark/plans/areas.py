@@ -94,10 +94,11 @@ def classify_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _area_totals(t: Tables) -> DataFrame:
     per = _strict(t).groupBy("wdpaid").agg(F.count(F.lit(1)).alias("n_polygons"),
                                            F.sum("rep_area").alias("area_km2"))
-    total = per.agg(F.sum("area_km2").alias("_total"))
-    return per.crossJoin(F.broadcast(total)).select(
+    # The grand total is a scalar subquery: one value, no join.
+    total = per.agg(F.sum("area_km2")).scalar()
+    return per.select(
         "wdpaid", "n_polygons", "area_km2", (F.col("area_km2") * KM2_TO_ACRES).alias("area_acres"),
-        F.when(F.col("_total") != 0, F.col("area_km2") / F.col("_total")).alias("share"))
+        F.when(total != 0, F.col("area_km2") / total).alias("share"))
 
 
 def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +115,12 @@ def protected_area_mapping_job(spark: SparkSession, data_dir: str, out_dir: str
     if out_dir:
         write_features(rows, out_dir, "geometry", ["wdpaid", "wdpa_pid", "name", "rep_area"],
                        partition_by=["region"])
-    out = rows.rollup("region").agg(
-        F.count(F.lit(1)).alias("n_features"), F.count_distinct("wdpaid").alias("n_areas"),
-        F.coalesce(F.sum("rep_area"), F.lit(0.0)).alias("area_km2"))
+    aggs = [F.count(F.lit(1)).alias("n_features"), F.count_distinct("wdpaid").alias("n_areas"),
+            F.coalesce(F.sum("rep_area"), F.lit(0.0)).alias("area_km2")]
+    # A global aggregate always yields one row, so the total exists even when
+    # no feature qualifies (a rollup would then return nothing).
+    total = rows.agg(*aggs).select(F.lit(None).cast("string").alias("region"), "*")
+    out = rows.groupBy("region").agg(*aggs).unionByName(total)
     return out.select("region", "n_features", "n_areas", "area_km2",
                       (F.col("area_km2") * KM2_TO_ACRES).alias("area_acres"))
 
@@ -207,8 +211,8 @@ def feature_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _latest(Tables(spark, data_dir))
     cx, cy = geom_centroid("geometry")
     per = rows.select("wdpa_pid", cx.alias("cx"), cy.alias("cy"))
-    layer = per.agg(F.avg("cx").alias("layer_cx"), F.avg("cy").alias("layer_cy"))
-    return per.crossJoin(F.broadcast(layer)).select("wdpa_pid", "cx", "cy", "layer_cx", "layer_cy")
+    return per.select("wdpa_pid", "cx", "cy", per.agg(F.avg("cx")).scalar().alias("layer_cx"),
+                      per.agg(F.avg("cy")).scalar().alias("layer_cy"))
 
 
 def largest_feature(spark: SparkSession, data_dir: str) -> DataFrame:

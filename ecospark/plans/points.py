@@ -190,12 +190,12 @@ def objective_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     objectives, and their sum; a constant column gives NULL, never an error."""
     votes = Tables(spark, data_dir).objective_votes
     ranks = ["rank1", "rank2", "rank3"]
-    rng = votes.agg(*[F.min(r).alias(f"_lo{i}") for i, r in enumerate(ranks)],
-                    *[F.max(r).alias(f"_hi{i}") for i, r in enumerate(ranks)])
-    out = votes.crossJoin(F.broadcast(rng))
-    norms = [F.try_divide((F.col(r) - F.col(f"_lo{i}")).cast("double"),
-                          (F.col(f"_hi{i}") - F.col(f"_lo{i}")).cast("double")) for i, r in enumerate(ranks)]
-    out = out.select("objective", *[nm.alias(f"norm{i + 1}") for i, nm in enumerate(norms)])
+    # Column minima and maxima are scalar subqueries: single values, no join.
+    lo = [votes.agg(F.min(r)).scalar() for r in ranks]
+    hi = [votes.agg(F.max(r)).scalar() for r in ranks]
+    norms = [F.try_divide((F.col(r) - lo[i]).cast("double"), (hi[i] - lo[i]).cast("double"))
+             for i, r in enumerate(ranks)]
+    out = votes.select("objective", *[nm.alias(f"norm{i + 1}") for i, nm in enumerate(norms)])
     return out.withColumn("score", F.col("norm1") + F.col("norm2") + F.col("norm3"))
 
 
