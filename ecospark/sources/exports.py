@@ -7,7 +7,7 @@ suffix. ``normalize_exports`` turns them into one clean observation table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,19 +39,20 @@ def read_export_csv(spark: SparkSession, path: str, pattern: str = "*.csv",
             .withColumn("source_file", F.col("_metadata.file_name")))
 
 
-def normalize_exports(raw: DataFrame, bands: tuple[str, ...] = ("NDVI", "EVI")) -> DataFrame:
-    """Clean point exports: one row per (loc_id, date, img_id).
+EXPORT_KEYS = ("loc_id", "date", "img_id")
+
+
+def clean_exports(raw: DataFrame, bands: tuple[str, ...] = ("NDVI", "EVI")) -> DataFrame:
+    """Row-by-row cleaning of point exports, before repeats are collapsed.
 
     * ``loc_id`` is ``_SAMPLE_KEY``; ``img_id`` is ``_IMG_ID``.
     * ``date`` decodes ``_IMG_DATE`` (``'year,day-of-year'``).
     * bands lose their ``_0_0`` suffix and are lower-cased; NaN becomes NULL.
     * ``lon`` and ``lat`` are the two numbers of ``_SAMPLE_COORDS``.
-    * exact repeats collapse; differing rows of one key keep the larger first
-      band (NULL last), then the larger second band.
     """
     coords = F.split(F.regexp_replace(F.col("_SAMPLE_COORDS"), r"[\[\]\s]", ""), ",")
     names = [b.lower() for b in bands]
-    clean = raw.select(
+    return raw.select(
         F.col("_SAMPLE_KEY").cast("long").alias("loc_id"),
         decode_ordinal_date("_IMG_DATE").alias("date"),
         F.col("_IMG_ID").alias("img_id"),
@@ -59,14 +60,28 @@ def normalize_exports(raw: DataFrame, bands: tuple[str, ...] = ("NDVI", "EVI"))
         coords.getItem(0).try_cast("double").alias("lon"),
         coords.getItem(1).try_cast("double").alias("lat"),
     )
+
+
+def best_export_row(bands: tuple[str, ...] = ("NDVI", "EVI")) -> tuple[Column, list[str]]:
+    """The aggregate that picks one row per key of cleaned exports, and the
+    fields it carries: the larger first band (NULL last), then the larger
+    second band. Exact repeats therefore collapse to one row."""
+    names = [b.lower() for b in bands]
     order = []
     for i, n in enumerate(names):
         order += [F.col(n).isNotNull().alias(f"_has{i}"),
                   F.coalesce(F.col(n), F.lit(0.0)).alias(f"_val{i}")]
     fields = names + ["lon", "lat"]
-    best = F.max(F.struct(*order, *[F.col(f) for f in fields]))
-    picked = clean.groupBy("loc_id", "date", "img_id").agg(best.alias("_b"))
-    return picked.select("loc_id", "date", "img_id", *[F.col("_b")[f].alias(f) for f in fields])
+    return F.max(F.struct(*order, *[F.col(f) for f in fields])), fields
+
+
+def normalize_exports(raw: DataFrame, bands: tuple[str, ...] = ("NDVI", "EVI")) -> DataFrame:
+    """Clean point exports: one row per (loc_id, date, img_id); see
+    ``clean_exports`` for the columns and ``best_export_row`` for the rule
+    between rows of one key."""
+    best, fields = best_export_row(bands)
+    picked = clean_exports(raw, bands).groupBy(*EXPORT_KEYS).agg(best.alias("_b"))
+    return picked.select(*EXPORT_KEYS, *[F.col("_b")[f].alias(f) for f in fields])
 
 
 def write_observations(obs: DataFrame, path: str) -> None:
