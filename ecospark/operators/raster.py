@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ecospark.functions.indices import HARMONISED_BANDS, RAW_BANDS, evi, harmonised_band, ndvi
 
@@ -164,34 +165,35 @@ def _reflect(i: Column, n: Column) -> Column:
 
 def gaussian_pass(cells: DataFrame, keys: Sequence[str], value: str, axis: str, size_col: str,
                   sigma: float = 2.0, radius: int = 8) -> DataFrame:
-    """One separable Gaussian pass along ``axis`` with reflected edges.
+    """One separable Gaussian pass along ``axis`` with reflected edges
+    (-1 -> 0, n -> n - 1).
 
-    A source cell at index s feeds target t with tap k when reflect(t + k) = s;
-    the pre-images of s are s, -1 - s and 2n - 1 - s, so each cell is exploded
-    to at most 3 (2 radius + 1) targets and the targets are summed. The result
-    is NULL when any tap is NULL or missing.
+    Cells of one grid line are ordered by index and each sees the cells within
+    ``radius`` index steps through a range window; every reflected tap falls
+    inside that frame, so no row is copied and missing cells simply leave the
+    frame. The result is NULL when any tap is NULL or missing.
     """
     weights = [math.exp(-k * k / (2 * sigma * sigma)) for k in range(-radius, radius + 1)]
     total = sum(weights)
     other = "y" if axis == "x" else "x"
-    n = F.col(size_col)
+    n, t = F.col(size_col), F.col(axis)
+    line = Window.partitionBy(*keys, other).orderBy(t).rangeBetween(-radius, radius)
+    framed = cells.select(*keys, axis, other, size_col, F.collect_list(
+        F.struct(t.alias("i"), F.col(value).alias("v"))).over(line).alias("_near"))
     taps = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(wt / total).alias("w"))
                      for k, wt in zip(range(-radius, radius + 1), weights)])
-    s = F.col(axis)
-    exploded = cells.select(*keys, other, s.alias("_s"), size_col, F.col(value).alias("_v"),
-                            F.explode(taps).alias("_tap")).select(
-        *keys, other, "_s", size_col, "_v", "_tap", F.explode(F.array_distinct(
-            F.array(F.col("_s"), -1 - F.col("_s"), 2 * n - 1 - F.col("_s")))).alias("_pre"))
-    exploded = exploded.withColumn("_t", F.col("_pre") - F.col("_tap.k")).filter(
-        (F.col("_t") >= 0) & (F.col("_t") < n)
-        & (_reflect(F.col("_t") + F.col("_tap.k"), n) == F.col("_s")))
-    out = exploded.groupBy(*keys, other, F.col("_t").alias(axis), size_col).agg(
-        F.sum(F.col("_tap.w") * F.col("_v")).alias("_sum"),
-        F.count(F.col("_v")).alias("_nv"), F.count(F.lit(1)).alias("_nt"))
-    return out.select(*keys, F.col(axis).cast("int").alias(axis), F.col(other).cast("int"),
-                      size_col, F.when((F.col("_nv") == 2 * radius + 1)
-                                       & (F.col("_nt") == 2 * radius + 1), F.col("_sum"))
-                      .alias(value))
+
+    def tap_value(k: Column) -> Column:
+        # The frame is in index order: without gaps, the source sits at a fixed
+        # offset from the frame's first cell; otherwise it is searched for.
+        src = _reflect(t + k, n)
+        guess = F.try_element_at("_near", src - F.col("_near")[0]["i"] + 1)
+        found = F.try_element_at(F.filter("_near", lambda e: e["i"] == src), F.lit(1))
+        return F.when(guess["i"] == src, guess["v"]).otherwise(found["v"])
+
+    smoothed = F.aggregate(taps, F.lit(0.0), lambda acc, tap: acc + tap["w"] * tap_value(tap["k"]))
+    return framed.select(*keys, t.cast("int").alias(axis), F.col(other).cast("int"), size_col,
+                         smoothed.alias(value))
 
 
 def bilinear_rescale(cells: DataFrame, sites: DataFrame, factor: float) -> DataFrame:
