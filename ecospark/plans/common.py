@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ecospark.functions.columns import nan_to_null, year_end
 from ecospark.operators import timeseries as ts
 from ecospark.sources.exports import normalize_exports
+from ecospark.session import cut_lineage
 from ecospark.sources.tables import Tables
 
 CLIMATE_VARS = ("tmmn", "tmmx", "pr", "pdsi")
@@ -29,8 +30,10 @@ def site_observations(t: Tables) -> DataFrame:
 
 def daily_site_ndvi(t: Tables) -> DataFrame:
     """Per site and date: exact median NDVI and EVI across plots."""
-    return ts.spatial_median(site_observations(t), ["site_id", "date"], ["ndvi", "evi"],
-                             "n_plots", "loc_id")
+    # Small (sites x dates) and read twice by every resampling; materialised so
+    # the exports are scanned once.
+    return cut_lineage(ts.spatial_median(site_observations(t), ["site_id", "date"],
+                                         ["ndvi", "evi"], "n_plots", "loc_id"))
 
 
 def monthly_site_ndvi(t: Tables) -> DataFrame:
@@ -40,10 +43,11 @@ def monthly_site_ndvi(t: Tables) -> DataFrame:
 
 
 def climate_rows(t: Tables, scaled: bool = True) -> DataFrame:
-    """Observed monthly climate: NaN as NULL, exact repeats once, optionally scaled."""
+    """Observed monthly climate: NaN as NULL, exact repeats once (rows equal in
+    plot and month are copies), optionally scaled."""
     c = t.climate_exports.select(
         "PlotKey", "id", "img_date",
-        *[nan_to_null(v).alias(v) for v in CLIMATE_VARS]).distinct()
+        *[nan_to_null(v).alias(v) for v in CLIMATE_VARS]).dropDuplicates(["PlotKey", "img_date"])
     if scaled:
         c = c.select("PlotKey", "id", "img_date",
                      *[(F.col(v) * CLIMATE_SCALE[v]).alias(v) for v in CLIMATE_VARS])
@@ -54,7 +58,7 @@ def monthly_site_climate(t: Tables) -> DataFrame:
     """Per site and img_date: exact median of each scaled variable across plots."""
     plots = t.sample_plots.select(F.col("plot_key").alias("PlotKey"), "site_id")
     rows = climate_rows(t).join(plots, "PlotKey")
-    return ts.spatial_median(rows, ["site_id", "img_date"], CLIMATE_VARS)
+    return cut_lineage(ts.spatial_median(rows, ["site_id", "img_date"], CLIMATE_VARS))
 
 
 def yearly_site_climate(t: Tables) -> DataFrame:

@@ -14,6 +14,7 @@ from ecospark.operators import raster as ras
 from ecospark.operators import spatial
 from ecospark.operators import stats
 from ecospark.operators import timeseries as ts
+from ecospark.session import cut_lineage
 from ecospark.sources.tables import Tables
 
 INDEX_VARS = ("ndvi", "evi")
@@ -21,9 +22,13 @@ COMPOSITE_VARS = (*HARMONISED_BANDS, *INDEX_VARS)
 SCENE_META = ("scene_id", "sensor", "acquired_at")
 
 
+PIXEL_KEY = ("scene_id", "x", "y")
+
+
 def _pixels(t: Tables) -> DataFrame:
-    """Pixel rows, exact repeats once."""
-    return t.scene_pixels.distinct()
+    """Pixel rows, exact repeats once (rows equal in scene, x and y are copies,
+    so the shuffle hashes only those three columns)."""
+    return t.scene_pixels.dropDuplicates(list(PIXEL_KEY))
 
 
 def _with_scene(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -74,7 +79,8 @@ def scenes_for_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pixels of each scene filled with the mean of the valid pixels of
     the 5 x 5 square around them, band by band."""
-    filled = ras.fill_gaps(_pixels(Tables(spark, data_dir)), RAW_BANDS)
+    # Gap filling reads its input three times: materialise the deduplicated pixels once.
+    filled = ras.fill_gaps(cut_lineage(_pixels(Tables(spark, data_dir))), RAW_BANDS)
     return filled.select("scene_id", "x", "y", *RAW_BANDS)
 
 
@@ -89,11 +95,15 @@ def collection(t: Tables, limits: dict[str, float] = ras.DEFAULT_CLOUD_LIMITS,
         scenes = scenes.filter((F.col("sensor") != "LE07")
                                | F.year("acquired_at").between(*le07_years))
     scenes = _scenes_meeting_sites(scenes, t.study_sites)
-    px = _with_scene(_pixels(t), scenes)
+    # Join to the kept scenes first, so only their pixels reach the dedupe shuffle.
+    px = _with_scene(t.scene_pixels, scenes).dropDuplicates(list(PIXEL_KEY))
     bands = [F.col(b).cast("double").alias(b) for b in RAW_BANDS]
     keep = ["scene_id", "sensor", "site_id", "acquired_at", "x", "y"]
     if fill_le07:
-        le07 = ras.fill_gaps(px.filter(F.col("sensor") == "LE07").select(*keep, *bands), RAW_BANDS)
+        # Gap filling reads its input three times; materialise the Landsat 7
+        # subset once instead of scanning the pixel table again each time.
+        le07 = cut_lineage(px.filter(F.col("sensor") == "LE07").select(*keep, *bands))
+        le07 = ras.fill_gaps(le07, RAW_BANDS)
         rest = px.filter(F.col("sensor") != "LE07").select(*keep, *bands)
         px = rest.unionByName(le07.select(*keep, *RAW_BANDS))
     else:
