@@ -47,12 +47,16 @@ def assign_point_ids(spark: SparkSession, data_dir: str, seed: int = 123) -> Dat
     return ranked.select("plot_key", "site_id", F.col("point_id").cast("long"))
 
 
-def _candidates(sites: DataFrame, first: int, count: int, seed: int) -> DataFrame:
-    """Candidate points k = first .. first + count - 1 per site, uniform in the
-    boundary's box, from seeded hashes of (seed, site, k)."""
+def _candidates(sites: DataFrame, round_no: int, seed: int) -> DataFrame:
+    """Candidate points of round ``round_no`` per site: draws k in
+    [round_no * _batch, (round_no + 1) * _batch), uniform in the boundary's box,
+    from seeded hashes of (seed, site, k). Draw k is the same whatever the
+    batch size, so the stream of draws of a site is fixed by the seed."""
     b = geom_bounds("boundary")
-    boxed = sites.select("site_id", "boundary", "utm_epsg", *[v.alias(k) for k, v in b.items()])
-    cand = boxed.select("*", F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))).alias("k"))
+    boxed = sites.select("site_id", "boundary", "utm_epsg", "_batch",
+                         *[v.alias(k) for k, v in b.items()])
+    first = F.col("_batch") * round_no
+    cand = boxed.select("*", F.explode(F.sequence(first, first + F.col("_batch") - 1)).alias("k"))
     key = F.concat_ws(":", F.lit(str(seed)), F.col("site_id").cast("string"), F.col("k").cast("string"))
     ux = seeded_uniform(F.concat(key, F.lit(":x")))
     uy = seeded_uniform(F.concat(key, F.lit(":y")))
@@ -69,27 +73,28 @@ def _inside(cands: DataFrame, sites: DataFrame) -> DataFrame:
 
 def random_points_in_sites(sites: DataFrame, n: int, seed: int = 42, max_rounds: int = 20,
                            spare: float = 1.0) -> DataFrame:
-    """At least ``n * (1 + spare)`` uniform points inside each boundary by
-    rejection from its box, topped up in rounds of fresh candidates; rows are
-    (site_id, k, lon, lat, utm_epsg) with k the draw order."""
+    """The first ``n * (1 + spare)`` draws of each site (in draw order k) that
+    fall inside its boundary, by rejection from its box; rows are
+    (site_id, k, lon, lat, utm_epsg). Each site draws batches sized from its
+    own ratio of boundary area to box area, topped up in further rounds; a site
+    still short after ``max_rounds`` keeps what it found."""
     want = int(n * (1 + spare))
-    ratio = sites.select("site_id", (geom_area("boundary") / (
-        (geom_bounds("boundary")["max_x"] - geom_bounds("boundary")["min_x"])
-        * (geom_bounds("boundary")["max_y"] - geom_bounds("boundary")["min_y"]))).alias("_r"))
-    worst = ratio.agg(F.min("_r")).first()[0] or 1.0
-    batch = int(want / max(worst, 0.05) * 1.3) + 16
+    b = geom_bounds("boundary")
+    ratio = geom_area("boundary") / ((b["max_x"] - b["min_x"]) * (b["max_y"] - b["min_y"]))
+    sized = sites.withColumn("_batch", (F.ceil(F.lit(want) / F.greatest(
+        F.coalesce(ratio, F.lit(0.0)), F.lit(0.05)) * 1.3) + 16).cast("int"))
     found = None
-    first = 0
-    todo = sites
-    for _ in range(max_rounds):
-        got = cut_lineage(_inside(_candidates(todo, first, batch, seed), todo))
+    todo = sized
+    for round_no in range(max_rounds):
+        got = cut_lineage(_inside(_candidates(todo, round_no, seed), todo))
         found = got if found is None else cut_lineage(found.unionByName(got))
-        first += batch
         have = found.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
-        todo = sites.join(have.filter(F.col("_n") >= want), "site_id", "left_anti")
+        todo = sized.join(have.filter(F.col("_n") >= want), "site_id", "left_anti")
         if todo.isEmpty():
             break
-    return found
+    # Keep exactly the first `want` inside draws, so the pool does not depend on batch sizes.
+    w = Window.partitionBy("site_id").orderBy("k")
+    return found.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= want).drop("_r")
 
 
 def random_points(spark: SparkSession, data_dir: str, n: int = 300, seed: int = 42) -> DataFrame:
