@@ -491,7 +491,7 @@ def rasterize_features(spark: SparkSession, data_dir: str, cell_deg: float = 1.0
         F.col("_w.wdpa_pid").alias("wdpa_pid"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+# SQL statements (DuckDB, tables as views) stating what some of these jobs return.
 LATEST_RELEASE_SQL = """
 WITH dated AS (
   SELECT *, make_date(CAST(substr(trim(release), 4, 4) AS INTEGER),

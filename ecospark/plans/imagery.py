@@ -468,7 +468,7 @@ def trim_scene_edges(spark: SparkSession, data_dir: str, inset_m: float = 9000.0
             .select("scene_id", "site_id", "x", "y"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+# SQL statements (DuckDB, tables as views) stating what some of these jobs return.
 FILTER_CLOUDY_SCENES_SQL = """
 SELECT scene_id, sensor, site_id, acquired_at, cloud_cover, processed_at
 FROM scenes

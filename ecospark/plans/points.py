@@ -232,7 +232,7 @@ def profile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         profile(gcm, "gcm", True))
 
 
-# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+# SQL statements (DuckDB, tables as views) stating what some of these jobs return.
 OBJECTIVE_SCORES_SQL = """
 WITH r AS (SELECT min(rank1) AS lo1, max(rank1) AS hi1, min(rank2) AS lo2, max(rank2) AS hi2,
                   min(rank3) AS lo3, max(rank3) AS hi3 FROM objective_votes),

@@ -186,7 +186,7 @@ def anchor_projection(spark: SparkSession, data_dir: str) -> DataFrame:
                       "kind", value.alias("value"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+# SQL statements (DuckDB, tables as views) stating what some of these jobs return.
 CLEAN_GCM_SQL = """
 SELECT site_id, scenario, model, location, img_date AS date,
        arg_max(CASE WHEN (CAST(tasmin AS VARCHAR) ILIKE '%nan%') THEN NULL ELSE tasmin END - 273.15,

@@ -187,7 +187,7 @@ def _mode_smallest(c: str) -> F.Column:
     return F.mode(c, deterministic=True)
 
 
-# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+# SQL statements (DuckDB, tables as views) stating what some of these jobs return.
 CLEAN_OBSERVATIONS_SQL = """
 SELECT _SAMPLE_KEY AS loc_id,
        CAST(make_date(CAST(trim(split_part(trim(_IMG_DATE), ',', 1)) AS INTEGER), 1, 1)
