@@ -552,3 +552,13 @@ SELECT region, count(*) AS n_features, count(DISTINCT wdpaid) AS n_areas,
        coalesce(sum(rep_area), 0) AS area_km2, coalesce(sum(rep_area), 0) * 247.105 AS area_acres
 FROM rows GROUP BY ROLLUP (region)
 """
+
+COMPARE_RELEASES_SQL = """
+SELECT wdpaid, wdpa_pid,
+       max(CASE WHEN release = 'Jan2019' THEN rep_area END) AS area_jan2019,
+       max(CASE WHEN release = 'Jun2020' THEN rep_area END) AS area_jun2020,
+       max(CASE WHEN release = 'Mar2021' THEN rep_area END) AS area_mar2021,
+       max(CASE WHEN release = 'Nov2021' THEN rep_area END) AS area_nov2021,
+       count(DISTINCT release) AS n_releases
+FROM protected_areas GROUP BY wdpaid, wdpa_pid
+"""

@@ -225,3 +225,13 @@ SELECT site_id, scenario, model, CAST(year AS INTEGER) AS year, CAST(month AS IN
 FROM monthly SEMI JOIN kept USING (site_id, scenario, year, month)
 WHERE year BETWEEN 2006 AND 2100
 """
+
+GCM_MONTHLY_SQL = f"""
+WITH spatial AS ({GCM_SPATIAL_MEAN_SQL})
+SELECT site_id, scenario, model, CAST(year(date) AS INTEGER) AS year,
+       CAST(month(date) AS INTEGER) AS month,
+       avg(tasmin) AS tasmin, avg(tasmax) AS tasmax, coalesce(sum(pr), 0) AS pr
+FROM spatial
+WHERE year(date) BETWEEN 2006 AND 2100 AND month(date) BETWEEN 6 AND 8
+GROUP BY ALL
+"""

@@ -244,3 +244,35 @@ usable AS (SELECT DISTINCT site_id, year(date) AS year, month(date) AS month
 SELECT s.site_id, CAST(s.year AS INTEGER) AS year, CAST(s.month AS INTEGER) AS month
 FROM spine s ANTI JOIN usable u USING (site_id, year, month)
 """
+
+MINMAX_NORMALIZE_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+rng AS (SELECT loc_id, min(ndvi) AS lo, max(ndvi) AS hi FROM obs GROUP BY loc_id)
+SELECT loc_id, date, img_id, ndvi,
+       CASE WHEN hi = lo THEN NULL ELSE (ndvi - lo) / (hi - lo) END AS scaled
+FROM obs JOIN rng USING (loc_id)
+"""
+
+
+def _land_cover_mode_sql(k: int) -> str:
+    """Most frequent non-NULL class of scheme k per location, smallest on a tie."""
+    return f"""mode_{k} AS (
+  SELECT location, v AS mode_{k} FROM (
+    SELECT location, lc_type{k} AS v,
+           row_number() OVER (PARTITION BY location ORDER BY count(*) DESC, lc_type{k}) AS r
+    FROM lc WHERE lc_type{k} IS NOT NULL GROUP BY location, lc_type{k})
+  WHERE r = 1)"""
+
+
+LAND_COVER_SUMMARY_SQL = (
+    "WITH lc AS (SELECT DISTINCT * FROM land_cover),\n"
+    "base AS (SELECT location, count(DISTINCT img_date) AS n_years, "
+    + ", ".join(f"count(DISTINCT lc_type{k}) AS n_distinct_{k}" for k in range(1, 6))
+    + " FROM lc GROUP BY location),\n"
+    + ",\n".join(_land_cover_mode_sql(k) for k in range(1, 6))
+    + "\nSELECT b.location, p.elevation, b.n_years, "
+    + ", ".join(f"b.n_distinct_{k}, m{k}.mode_{k}" for k in range(1, 6))
+    + "\nFROM base b LEFT JOIN sample_plots p ON p.plot_key = b.location "
+    + " ".join(f"LEFT JOIN mode_{k} m{k} ON m{k}.location = b.location" for k in range(1, 6))
+    + "\n"
+)
