@@ -153,3 +153,45 @@ def climate_normals_job(spark: SparkSession, data_dir: str, offset_years: int =
     return merged.select("PlotKey", F.col("target_year").cast("int"), "variable", "n",
                          mean.alias("mean"),
                          F.sqrt(F.greatest(m2, F.lit(0.0)) / F.col("n")).alias("std_pop"))
+
+
+# SQL statements (DuckDB, tables as views) stating what some of these jobs return.
+SCALED_CLIMATE_SQL = """
+SELECT DISTINCT PlotKey, img_date,
+       CASE WHEN CAST(tmmn AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE tmmn END * 0.1 AS tmmn,
+       CASE WHEN CAST(tmmx AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE tmmx END * 0.1 AS tmmx,
+       CASE WHEN CAST(pr AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE pr END AS pr,
+       CASE WHEN CAST(pdsi AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE pdsi END * 0.01 AS pdsi
+FROM climate_exports
+"""
+
+CLIMATE_NORMALS_SQL = f"""
+WITH c AS ({SCALED_CLIMATE_SQL}),
+long AS (UNPIVOT c ON tmmn, tmmx, pr, pdsi INTO NAME variable VALUE value),
+targets AS (SELECT unnest(range(1990, 2023)) AS target_year)
+SELECT PlotKey, CAST(target_year AS INTEGER) AS target_year, variable, count(value) AS n,
+       avg(value) AS mean, stddev_pop(value) AS std_pop
+FROM long JOIN targets
+  ON img_date >= make_date(CAST(target_year AS INTEGER) - 29, 1, 1)
+ AND img_date < make_date(CAST(target_year AS INTEGER), 1, 1)
+WHERE value IS NOT NULL
+GROUP BY ALL
+"""
+
+HERD_WINTER_SQL = f"""
+WITH c AS ({SCALED_CLIMATE_SQL}),
+monthly AS (SELECT p.site_id, c.img_date, median(c.tmmn) AS tmmn
+            FROM c JOIN sample_plots p ON p.plot_key = c.PlotKey GROUP BY ALL),
+years AS (SELECT site_id, unnest(range(min(year(img_date)), max(year(img_date)))) AS winter_year
+          FROM monthly GROUP BY site_id),
+winters AS (SELECT y.site_id, y.winter_year, median(m.tmmn) AS winter_tmmn, count(m.tmmn) AS n_months
+            FROM years y LEFT JOIN monthly m
+              ON m.site_id = y.site_id
+             AND m.img_date > make_date(CAST(y.winter_year AS INTEGER), 10, 1)
+             AND m.img_date <= make_date(CAST(y.winter_year AS INTEGER) + 1, 4, 30)
+            GROUP BY ALL),
+herd AS (SELECT site_id, year, max(livestock) AS livestock FROM herd_counts GROUP BY ALL)
+SELECT w.site_id, CAST(w.winter_year AS INTEGER) AS winter_year, w.winter_tmmn, w.n_months,
+       h.livestock
+FROM winters w LEFT JOIN herd h ON h.site_id = w.site_id AND h.year = w.winter_year
+"""

@@ -505,3 +505,11 @@ SELECT scene_id, x, y, cloud,
        CASE WHEN cloud <= 20 THEN b7 END AS b7
 FROM (SELECT DISTINCT * FROM scene_pixels)
 """
+
+SCENE_INVENTORY_SQL = """
+WITH s AS (SELECT site_id, sensor, CAST(timezone('UTC', acquired_at) AS DATE) AS d FROM scenes),
+m AS (SELECT site_id, sensor, d, CAST(month(d) AS INTEGER) AS month FROM s)
+SELECT site_id, sensor, month, count(*) AS n_scenes, min(d) AS first_date, max(d) AS last_date,
+       list_sort(list(DISTINCT d)) AS dates
+FROM m GROUP BY GROUPING SETS ((site_id, sensor, month), (site_id, sensor))
+"""

@@ -276,3 +276,17 @@ LAND_COVER_SUMMARY_SQL = (
     + " ".join(f"LEFT JOIN mode_{k} m{k} ON m{k}.location = b.location" for k in range(1, 6))
     + "\n"
 )
+
+DECADE_FEATURES_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+f AS (SELECT loc_id, date, img_id, CAST(dayofyear(date) AS INTEGER) AS doy,
+             CAST(year(date) AS INTEGER) AS year,
+             CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade,
+             (dayofyear(date) - 1)
+               / CAST(make_date(year(date) + 1, 1, 1) - make_date(year(date), 1, 1) AS DOUBLE)
+               AS year_fraction
+      FROM obs)
+SELECT loc_id, date, img_id, doy, year, decade, year_fraction, year + year_fraction AS decimal_year,
+       year + year_fraction - decade AS decade_position
+FROM f
+"""

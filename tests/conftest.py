@@ -62,6 +62,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _text(v) -> str:
+    """One array element as text; dates and timestamps of either library alike."""
+    if isinstance(v, (np.datetime64, pd.Timestamp)):
+        v = pd.Timestamp(v)
+        return v.date().isoformat() if v == v.normalize() else v.isoformat()
+    return v.isoformat() if hasattr(v, "isoformat") else repr(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
@@ -70,7 +78,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(df[c]):
             df[c] = df[c].astype("datetime64[us]")
         elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: repr(list(v)) if isinstance(v, (list, np.ndarray)) else v)
+            df[c] = df[c].map(lambda v: repr([_text(x) for x in v])
+                              if isinstance(v, (list, np.ndarray)) else v)
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
 
 
