@@ -195,3 +195,82 @@ SELECT w.site_id, CAST(w.winter_year AS INTEGER) AS winter_year, w.winter_tmmn,
        h.livestock
 FROM winters w LEFT JOIN herd h ON h.site_id = w.site_id AND h.year = w.winter_year
 """
+
+MONTHLY_SITE_CLIMATE_SQL = f"""
+SELECT p.site_id, c.img_date, median(c.tmmn) AS tmmn, median(c.tmmx) AS tmmx, median(c.pr) AS pr,
+       median(c.pdsi) AS pdsi
+FROM ({SCALED_CLIMATE_SQL}) c JOIN sample_plots p ON p.plot_key = c.PlotKey
+GROUP BY ALL
+"""
+
+YEARLY_SITE_CLIMATE_SQL = f"""
+WITH monthly AS ({MONTHLY_SITE_CLIMATE_SQL}),
+spine AS (SELECT site_id, unnest(range(min(year(img_date)), max(year(img_date)) + 1)) AS yr
+          FROM monthly GROUP BY site_id),
+agg AS (SELECT site_id, year(img_date) AS yr, avg(tmmn) AS tmmn, avg(tmmx) AS tmmx, sum(pr) AS pr,
+               avg(pdsi) AS pdsi FROM monthly GROUP BY ALL)
+SELECT s.site_id, make_date(CAST(s.yr AS INTEGER), 12, 31) AS year_end, a.tmmn, a.tmmx,
+       (a.tmmn + a.tmmx) / 2 AS tmean, coalesce(a.pr, 0) AS pr, a.pdsi
+FROM spine s LEFT JOIN agg a USING (site_id, yr)
+"""
+
+# One row per site, year and variable, NULL values kept.
+_YEARLY_LONG_SQL = " UNION ALL ".join(
+    f"SELECT site_id, year_end, '{v}' AS variable, {v} AS value FROM y"
+    for v in ("tmmn", "tmmx", "tmean", "pr", "pdsi"))
+
+CLIMATE_ANOMALY_SQL = f"""
+WITH y AS ({YEARLY_SITE_CLIMATE_SQL}),
+long AS ({_YEARLY_LONG_SQL}),
+m AS (SELECT *, avg(value) OVER (PARTITION BY site_id, variable) AS mu FROM long)
+SELECT site_id, year_end, variable, value, mu, greatest(value, mu) AS abv, least(value, mu) AS bel
+FROM m
+"""
+
+STANDARDIZE_SQL = f"""
+WITH y AS ({YEARLY_SITE_CLIMATE_SQL}),
+long AS ({_YEARLY_LONG_SQL}),
+m AS (SELECT *, avg(value) OVER (PARTITION BY site_id, variable) AS mean,
+             stddev_pop(value) OVER (PARTITION BY site_id, variable) AS sd FROM long)
+SELECT site_id, year_end, variable, value,
+       CASE WHEN value IS NULL THEN NULL WHEN sd = 0 THEN 0.0 ELSE (value - mean) / sd END AS z
+FROM m
+"""
+
+SEASONAL_STATS_SQL = f"""
+WITH monthly AS ({MONTHLY_SITE_CLIMATE_SQL}),
+s AS (SELECT *, CAST(date_trunc('quarter', img_date + INTERVAL 1 MONTH) - INTERVAL 1 MONTH AS DATE)
+                AS season_start FROM monthly),
+long AS (UNPIVOT s ON tmmn, tmmx, pr, pdsi INTO NAME variable VALUE value)
+SELECT site_id,
+       CASE month(season_start) WHEN 12 THEN 'DJF' WHEN 3 THEN 'MAM' WHEN 6 THEN 'JJA' ELSE 'SON' END
+         AS season,
+       season_start, variable, median(value) AS median, avg(value) AS mean, min(value) AS min,
+       max(value) AS max, count(value) AS n
+FROM long GROUP BY ALL
+"""
+
+WARM_SEASON_MEDIAN_SQL = f"""
+WITH monthly AS ({MONTHLY_SITE_CLIMATE_SQL}),
+long AS (UNPIVOT (SELECT * FROM monthly WHERE month(img_date) BETWEEN 3 AND 11)
+         ON tmmn, tmmx, pr, pdsi INTO NAME variable VALUE value),
+yearly AS (SELECT site_id, CAST(year(img_date) AS INTEGER) AS year, variable,
+                  median(value) AS warm_median FROM long GROUP BY ALL)
+SELECT site_id, year, variable, warm_median,
+       avg(warm_median) OVER (PARTITION BY site_id, variable) AS long_run_mean
+FROM yearly
+"""
+
+RESAMPLE_BY_LOCATION_SQL = f"""
+WITH c AS ({SCALED_CLIMATE_SQL}),
+spine AS (SELECT PlotKey, unnest(range(min(year(img_date)), max(year(img_date)) + 1)) AS yr
+          FROM c GROUP BY PlotKey),
+agg AS (SELECT PlotKey, year(img_date) AS yr, avg(tmmn) AS tmmn, avg(tmmx) AS tmmx, sum(pr) AS pr,
+               avg(pdsi) AS pdsi,
+               count(*) FILTER (WHERE tmmn IS NOT NULL OR tmmx IS NOT NULL OR pr IS NOT NULL
+                                OR pdsi IS NOT NULL) AS n_months
+        FROM c GROUP BY ALL)
+SELECT s.PlotKey, make_date(CAST(s.yr AS INTEGER), 12, 31) AS year_end, a.tmmn, a.tmmx,
+       coalesce(a.pr, 0) AS pr, a.pdsi, coalesce(a.n_months, 0) AS n_months
+FROM spine s LEFT JOIN agg a USING (PlotKey, yr)
+"""
