@@ -290,3 +290,44 @@ SELECT loc_id, date, img_id, doy, year, decade, year_fraction, year + year_fract
        year + year_fraction - decade AS decade_position
 FROM f
 """
+
+RESAMPLE_MONTHLY_SQL = f"""
+WITH daily AS ({REGIONAL_MEDIAN_SQL}),
+bounds AS (SELECT site_id, date_trunc('month', min(date)) AS lo, date_trunc('month', max(date)) AS hi
+           FROM daily GROUP BY site_id),
+spine AS (SELECT site_id, last_day(CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE))
+                 AS period FROM bounds),
+agg AS (SELECT site_id, last_day(date) AS period, median(ndvi) AS median, avg(ndvi) AS mean,
+               sum(ndvi) AS sum, count(ndvi) AS n FROM daily GROUP BY ALL)
+SELECT s.site_id, s.period, a.median, a.mean, coalesce(a.sum, 0) AS sum, coalesce(a.n, 0) AS n
+FROM spine s LEFT JOIN agg a USING (site_id, period)
+"""
+
+TRIM_SERIES_SQL = f"""
+WITH a AS ({VEGETATION_ANOMALY_SQL}),
+e AS (SELECT site_id, min(period) AS lo, max(period) AS hi FROM a GROUP BY site_id)
+SELECT site_id, period, ndvi FROM a JOIN e USING (site_id)
+WHERE period > lo AND period < hi AND ndvi IS NOT NULL
+"""
+
+BASELINE_DEPARTURE_SQL = f"""
+WITH m AS ({RESAMPLE_MONTHLY_SQL}),
+yearly AS (SELECT site_id, CAST(year(period) AS INTEGER) AS year, median(median) AS value
+           FROM m GROUP BY ALL),
+obs AS ({CLEAN_OBSERVATIONS_SQL}),
+base AS (SELECT p.site_id, avg(o.ndvi) AS baseline
+         FROM obs o JOIN sample_plots p ON o.loc_id = p.plot_key GROUP BY p.site_id)
+SELECT y.site_id, y.year, y.value, b.baseline,
+       CASE WHEN y.value IS NULL THEN NULL ELSE y.value >= b.baseline END AS above,
+       greatest(y.value, b.baseline) AS abv, least(y.value, b.baseline) AS bel
+FROM yearly y LEFT JOIN base b USING (site_id)
+"""
+
+ENRICH_OBSERVATIONS_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+lc AS (SELECT DISTINCT * FROM land_cover)
+SELECT o.loc_id, o.date, o.img_id, o.ndvi, p.site_id, p.elevation, lc.lc_type1, lc.lc_type2,
+       lc.lc_type3, lc.lc_type4, lc.lc_type5
+FROM obs o LEFT JOIN sample_plots p ON p.plot_key = o.loc_id
+LEFT JOIN lc ON lc.location = o.loc_id AND year(lc.img_date) = year(o.date)
+"""
