@@ -235,3 +235,51 @@ FROM spatial
 WHERE year(date) BETWEEN 2006 AND 2100 AND month(date) BETWEEN 6 AND 8
 GROUP BY ALL
 """
+
+ALIGN_ENSEMBLE_SQL = f"""
+WITH spatial AS ({GCM_SPATIAL_MEAN_SQL}),
+models AS (SELECT site_id, scenario, count(DISTINCT model) AS n FROM spatial GROUP BY ALL),
+complete AS (SELECT site_id, scenario, year(date) AS year, month(date) AS month,
+                    count(DISTINCT model) AS n
+             FROM spatial WHERE tasmin IS NOT NULL AND tasmax IS NOT NULL AND pr IS NOT NULL
+             GROUP BY ALL)
+SELECT site_id, scenario, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       n AS n_models
+FROM complete JOIN models USING (site_id, scenario, n)
+"""
+
+GCM_SEASONAL_SQL = f"""
+WITH m AS ({GCM_SUMMARY_SQL}),
+seasons AS (
+  SELECT m.*, q.season
+  FROM m JOIN (VALUES ('JFM', 1, 3), ('AMJ', 4, 6), ('JAS', 7, 9), ('OND', 10, 12)) q(season, lo, hi)
+    ON m.month BETWEEN q.lo AND q.hi
+  UNION ALL
+  SELECT m.*, 'GS' AS season
+  FROM m JOIN study_sites st USING (site_id)
+  WHERE CASE WHEN st.season_start_month <= st.season_end_month
+             THEN m.month BETWEEN st.season_start_month AND st.season_end_month
+             ELSE m.month >= st.season_start_month OR m.month <= st.season_end_month END)
+SELECT site_id, scenario, model, year, season, avg(tasmin) AS tasmin, avg(tasmax) AS tasmax,
+       sum(pr) AS pr, count(*) AS n_months
+FROM seasons GROUP BY ALL
+"""
+
+ENSEMBLE_STATS_SQL = f"""
+WITH s AS ({GCM_SEASONAL_SQL}),
+long AS (UNPIVOT s ON tasmin, tasmax, pr INTO NAME variable VALUE value)
+SELECT site_id, scenario, season, variable, year, count(value) AS n_models, avg(value) AS mean,
+       min(value) AS min, max(value) AS max, stddev_samp(value) AS std_samp,
+       quantile_cont(value, 0.1) AS p10, quantile_cont(value, 0.9) AS p90
+FROM long GROUP BY site_id, scenario, season, variable, year
+"""
+
+GCM_TREND_SQL = f"""
+WITH s AS ({GCM_SEASONAL_SQL}),
+long AS (UNPIVOT s ON tasmin, tasmax, pr INTO NAME variable VALUE value),
+ens AS (SELECT site_id, scenario, season, variable, year, avg(value) AS mean FROM long GROUP BY ALL)
+SELECT site_id, scenario, season, variable,
+       CASE WHEN count(mean) >= 2 THEN regr_slope(mean, year) * 100 END AS slope_per_century,
+       count(mean) AS n_years
+FROM ens GROUP BY site_id, scenario, season, variable
+"""
