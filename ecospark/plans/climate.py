@@ -274,3 +274,21 @@ SELECT s.PlotKey, make_date(CAST(s.yr AS INTEGER), 12, 31) AS year_end, a.tmmn,
        coalesce(a.pr, 0) AS pr, a.pdsi, coalesce(a.n_months, 0) AS n_months
 FROM spine s LEFT JOIN agg a USING (PlotKey, yr)
 """
+
+SEASONAL_CLIMATE_BY_PLOT_SQL = f"""
+WITH c AS ({SCALED_CLIMATE_SQL}),
+r AS (SELECT c.*, month(c.img_date) AS m, CAST(year(c.img_date) AS INTEGER) AS year,
+             st.season_start_month AS gs0, st.season_end_month AS gs1
+      FROM c LEFT JOIN sample_plots p ON p.plot_key = c.PlotKey
+      LEFT JOIN study_sites st ON st.site_id = p.site_id),
+seasons AS (
+  SELECT r.*, q.season
+  FROM r JOIN (VALUES ('JFM', 1, 3), ('AMJ', 4, 6), ('JAS', 7, 9), ('OND', 10, 12)) q(season, lo, hi)
+    ON r.m BETWEEN q.lo AND q.hi
+  UNION ALL
+  SELECT r.*, 'GS' AS season FROM r
+  WHERE CASE WHEN gs0 <= gs1 THEN m BETWEEN gs0 AND gs1 ELSE m >= gs0 OR m <= gs1 END)
+SELECT PlotKey, season, year, avg(tmmn) AS tmmn, avg(tmmx) AS tmmx, sum(pr) AS pr,
+       avg(pdsi) AS pdsi, count(*) AS n_months
+FROM seasons GROUP BY PlotKey, season, year
+"""

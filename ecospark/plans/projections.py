@@ -283,3 +283,12 @@ SELECT site_id, scenario, season, variable,
        count(mean) AS n_years
 FROM ens GROUP BY site_id, scenario, season, variable
 """
+
+ENSEMBLE_BAND_SQL = f"""
+WITH e AS ({ENSEMBLE_STATS_SQL}),
+o AS (SELECT *, avg(mean) OVER (PARTITION BY site_id, scenario, season, variable) AS overall_mean
+      FROM e)
+SELECT site_id, scenario, season, variable, year, mean, mean + std_samp AS upper,
+       mean - std_samp AS lower, overall_mean
+FROM o WHERE year >= 2019
+"""
