@@ -492,13 +492,17 @@ def rasterize_features(spark: SparkSession, data_dir: str, cell_deg: float = 1.0
 
 
 # SQL statements (DuckDB, tables as views) stating what some of these jobs return.
-LATEST_RELEASE_SQL = """
-WITH dated AS (
-  SELECT *, make_date(CAST(substr(trim(release), 4, 4) AS INTEGER),
-                      CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep',
-                                          'oct','nov','dec'], lower(substr(trim(release), 1, 3)))
-                           AS INTEGER), 1) AS release_date
-  FROM protected_areas)
+# Rows of protected_areas with the first day of their release month ('MonYYYY').
+DATED_RELEASES_SQL = """
+SELECT *, make_date(CAST(substr(trim(release), 4, 4) AS INTEGER),
+                    CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep',
+                                        'oct','nov','dec'], lower(substr(trim(release), 1, 3)))
+                         AS INTEGER), 1) AS release_date
+FROM protected_areas
+"""
+
+LATEST_RELEASE_SQL = f"""
+WITH dated AS ({DATED_RELEASES_SQL})
 SELECT wdpaid, wdpa_pid, name, marine, iucn_cat, parent_iso, sub_loc, rep_area, status_yr, release,
        release_date
 FROM dated WHERE release_date = (SELECT max(release_date) FROM dated)
@@ -562,3 +566,24 @@ SELECT wdpaid, wdpa_pid,
        count(DISTINCT release) AS n_releases
 FROM protected_areas GROUP BY wdpaid, wdpa_pid
 """
+
+FEATURE_BOUNDS_SQL = f"""
+WITH dated AS ({DATED_RELEASES_SQL}),
+latest AS (SELECT * FROM dated WHERE release_date = (SELECT max(release_date) FROM dated)),
+v AS (SELECT wdpa_pid, wdpaid, flatten(flatten(geometry.parts)) AS pts FROM latest),
+b AS (SELECT wdpa_pid, wdpaid, list_min(list_transform(pts, lambda p: p.x)) AS min_x,
+             list_min(list_transform(pts, lambda p: p.y)) AS min_y,
+             list_max(list_transform(pts, lambda p: p.x)) AS max_x,
+             list_max(list_transform(pts, lambda p: p.y)) AS max_y FROM v)
+SELECT wdpa_pid, wdpaid, min_x, min_y, max_x, max_y,
+       min(min_x) OVER (PARTITION BY wdpaid) AS area_min_x,
+       min(min_y) OVER (PARTITION BY wdpaid) AS area_min_y,
+       max(max_x) OVER (PARTITION BY wdpaid) AS area_max_x,
+       max(max_y) OVER (PARTITION BY wdpaid) AS area_max_y
+FROM b
+"""
+
+SELECTED_POLYGONS_SQL = f"""
+SELECT wdpaid, wdpa_pid, name, rep_area FROM ({LATEST_RELEASE_SQL})
+WHERE wdpaid IN (SELECT wdpaid FROM ({STABLE_WEIGHTED_SAMPLE_SQL}))
+"""

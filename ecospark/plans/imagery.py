@@ -513,3 +513,23 @@ SELECT site_id, sensor, month, count(*) AS n_scenes, min(d) AS first_date, max(d
        list_sort(list(DISTINCT d)) AS dates
 FROM m GROUP BY GROUPING SETS ((site_id, sensor, month), (site_id, sensor))
 """
+
+COMPLETE_IMAGES_SQL = """
+WITH px AS (SELECT DISTINCT * FROM scene_pixels),
+h AS (SELECT px.site_id, px.x, px.y, year(timezone('UTC', s.acquired_at)) AS year,
+             month(timezone('UTC', s.acquired_at)) AS month,
+             CASE WHEN s.sensor = 'LC08' THEN b5 ELSE b4 END AS nir,
+             CASE WHEN s.sensor = 'LC08' THEN b4 ELSE b3 END AS red
+      FROM px JOIN scenes s USING (scene_id)),
+cell AS (SELECT site_id, year, month, x, y,
+                median(CASE WHEN nir + red <> 0 THEN (nir - red) / (nir + red)::DOUBLE END) AS ndvi
+         FROM h GROUP BY ALL),
+valid AS (SELECT site_id, year, month, count(ndvi) AS n_valid FROM cell GROUP BY ALL),
+months AS (SELECT DISTINCT site_id, year(timezone('UTC', acquired_at)) AS year,
+                  month(timezone('UTC', acquired_at)) AS month FROM scenes)
+SELECT m.site_id, CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month,
+       coalesce(v.n_valid, 0) AS n_valid, CAST(st.grid_width * st.grid_height AS BIGINT) AS n_cells,
+       coalesce(v.n_valid, 0) = CAST(st.grid_width * st.grid_height AS BIGINT) AS complete
+FROM months m LEFT JOIN valid v USING (site_id, year, month)
+LEFT JOIN study_sites st USING (site_id)
+"""
