@@ -587,3 +587,16 @@ SELECTED_POLYGONS_SQL = f"""
 SELECT wdpaid, wdpa_pid, name, rep_area FROM ({LATEST_RELEASE_SQL})
 WHERE wdpaid IN (SELECT wdpaid FROM ({STABLE_WEIGHTED_SAMPLE_SQL}))
 """
+
+# WGS 84: semi-major axis 6378137 m, flattening 1/298.257223563; half-side 30 m.
+BOX_BUFFERS_SQL = """
+WITH k AS (SELECT 6378137.0 AS a, (1 / 298.257223563) * (2 - 1 / 298.257223563) AS e2),
+p AS (SELECT plot_key, longitude, latitude,
+             pi() / 180 * a * (1 - e2) / pow(1 - e2 * pow(sin(radians(latitude)), 2), 1.5) AS m_lat,
+             pi() / 180 * a * cos(radians(latitude)) / sqrt(1 - e2 * pow(sin(radians(latitude)), 2))
+               AS m_lon
+      FROM sample_plots, k)
+SELECT plot_key, longitude - 30 / m_lon AS min_lon, latitude - 30 / m_lat AS min_lat,
+       longitude + 30 / m_lon AS max_lon, latitude + 30 / m_lat AS max_lat
+FROM p
+"""
