@@ -251,3 +251,17 @@ SELECT plot_key, site_id,
            / 4294967296.0, plot_key) - 1 AS point_id
 FROM sample_plots
 """
+
+# 200 grid points; Scott's bandwidth h = s n^(-1/5).
+KERNEL_DENSITY_SQL = """
+WITH v AS (SELECT site_id, elevation AS e FROM sample_plots WHERE elevation IS NOT NULL),
+st AS (SELECT site_id, count(*) AS n, stddev_samp(e) AS s, min(e) AS lo, max(e) AS hi
+       FROM v GROUP BY site_id HAVING count(*) >= 2 AND stddev_samp(e) > 0),
+bw AS (SELECT *, s * pow(n, -0.2) AS h FROM st),
+g AS (SELECT site_id, n, h, k, lo - 3 * h + k * ((hi - lo + 6 * h) / 199) AS grid
+      FROM bw, range(200) t(k))
+SELECT g.site_id, CAST(g.k AS INTEGER) AS k, g.grid,
+       sum(exp(-0.5 * pow((g.grid - v.e) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN v USING (site_id)
+GROUP BY g.site_id, g.k, g.grid, g.n, g.h
+"""
