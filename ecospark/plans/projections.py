@@ -292,3 +292,9 @@ SELECT site_id, scenario, season, variable, year, mean, mean + std_samp AS upper
        mean - std_samp AS lower, overall_mean
 FROM o WHERE year >= 2019
 """
+
+GCM_INGEST_SQL = f"""
+SELECT site_id, scenario, model, location, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(month(date) AS INTEGER) AS month, tasmin, tasmax, pr
+FROM ({CLEAN_GCM_SQL})
+"""

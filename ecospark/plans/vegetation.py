@@ -331,3 +331,14 @@ SELECT o.loc_id, o.date, o.img_id, o.ndvi, p.site_id, p.elevation, lc.lc_type1,
 FROM obs o LEFT JOIN sample_plots p ON p.plot_key = o.loc_id
 LEFT JOIN lc ON lc.location = o.loc_id AND year(lc.img_date) = year(o.date)
 """
+
+# 100 grid points on [-0.2, 0.5]; the density's constant factor cancels in the scaling.
+DENSITY_CURVES_SQL = f"""
+WITH f AS ({FIT_NORMAL_SQL}),
+g AS (SELECT f.loc_id, t.k, -0.2 + 0.7 * t.k / 99 AS grid, f.mean, f.sd
+      FROM f, range(100) t(k) WHERE f.sd IS NOT NULL AND f.sd > 0),
+z AS (SELECT *, pow((grid - mean) / sd, 2) AS z2 FROM g),
+p AS (SELECT *, exp(-0.5 * (z2 - min(z2) OVER (PARTITION BY loc_id))) AS pk FROM z)
+SELECT loc_id, CAST(k AS INTEGER) AS k, grid, pk / sqrt(sum(pk * pk) OVER (PARTITION BY loc_id)) AS density
+FROM p
+"""
