@@ -600,3 +600,15 @@ SELECT plot_key, longitude - 30 / m_lon AS min_lon, latitude - 30 / m_lat AS min
        longitude + 30 / m_lon AS max_lon, latitude + 30 / m_lat AS max_lat
 FROM p
 """
+
+# Seed 7; keys ln(u) / share (Efraimidis and Spirakis), the 10 largest drawn.
+WEIGHTED_SAMPLE_SQL = f"""
+WITH keyed AS (
+  SELECT wdpaid, share,
+         ln((CAST(('0x' || substr(md5('7:' || CAST(wdpaid AS VARCHAR)), 1, 8)) AS UBIGINT) + 0.5)
+            / 4294967296.0) / share AS key_value
+  FROM ({AREA_TOTALS_SQL}) WHERE share > 0)
+SELECT wdpaid, share, key_value,
+       CAST(row_number() OVER (ORDER BY key_value DESC, wdpaid) AS INTEGER) AS rank
+FROM keyed ORDER BY key_value DESC, wdpaid LIMIT 10
+"""

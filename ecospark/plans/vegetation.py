@@ -342,3 +342,23 @@ p AS (SELECT *, exp(-0.5 * (z2 - min(z2) OVER (PARTITION BY loc_id))) AS pk FROM
 SELECT loc_id, CAST(k AS INTEGER) AS k, grid, pk / sqrt(sum(pk * pk) OVER (PARTITION BY loc_id)) AS density
 FROM p
 """
+
+# Percentiles 5, 50 and 95; plots within 0.01 of each, the first two by loc_id.
+REPRESENTATIVE_POINTS_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+fits AS (SELECT loc_id, avg(ndvi) AS m, stddev_pop(ndvi) AS sd FROM obs GROUP BY loc_id
+         HAVING count(ndvi) > 0),
+sf AS (SELECT p.site_id, f.* FROM fits f JOIN sample_plots p ON p.plot_key = f.loc_id),
+pct AS (SELECT site_id, quantile_cont(m, 0.05) AS p5, quantile_cont(m, 0.5) AS p50,
+               quantile_cont(m, 0.95) AS p95, median(sd) AS median_sd FROM sf GROUP BY site_id),
+targets AS (SELECT site_id, 5 AS percentile, p5 AS target, median_sd FROM pct
+            UNION ALL SELECT site_id, 50, p50, median_sd FROM pct
+            UNION ALL SELECT site_id, 95, p95, median_sd FROM pct),
+cand AS (SELECT t.site_id, t.percentile, t.target, s.loc_id, s.m AS plot_mean, t.median_sd,
+                row_number() OVER (PARTITION BY t.site_id, t.percentile ORDER BY s.loc_id) AS r
+         FROM targets t JOIN sf s ON s.site_id = t.site_id AND abs(s.m - t.target) <= 0.01)
+SELECT c.site_id, CAST(c.percentile AS INTEGER) AS percentile, c.target, c.loc_id, c.plot_mean,
+       p.latitude, p.longitude, c.median_sd
+FROM cand c JOIN sample_plots p ON p.plot_key = c.loc_id
+WHERE c.r <= 2
+"""
