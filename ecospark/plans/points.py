@@ -13,7 +13,7 @@ from ecospark.functions.geodesy import utm_forward
 from ecospark.functions.geometry import geom_area, geom_bounds
 from ecospark.operators import spatial, stats
 from ecospark.operators.ensemble import clean_gcm_rows
-from ecospark.plans import common
+from ecospark.plans import common, projections, vegetation
 from ecospark.session import cut_lineage
 from ecospark.sources.tables import Tables
 
@@ -265,3 +265,28 @@ SELECT g.site_id, CAST(g.k AS INTEGER) AS k, g.grid,
 FROM g JOIN v USING (site_id)
 GROUP BY g.site_id, g.k, g.grid, g.n, g.h
 """
+
+PROFILE_OBSERVATIONS_SQL = f"""
+WITH obs AS ({vegetation.CLEAN_OBSERVATIONS_SQL}),
+clim AS (SELECT DISTINCT PlotKey, img_date,
+                CASE WHEN CAST(tmmx AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE tmmx END AS tmmx
+         FROM climate_exports),
+rows AS (
+  SELECT 'veg' AS source, p.site_id, o.loc_id AS loc, CAST(NULL AS VARCHAR) AS model, o.ndvi AS value
+  FROM obs o JOIN sample_plots p ON p.plot_key = o.loc_id
+  UNION ALL
+  SELECT 'climate', p.site_id, c.PlotKey, NULL, c.tmmx
+  FROM clim c JOIN sample_plots p ON p.plot_key = c.PlotKey
+  UNION ALL
+  SELECT 'gcm', site_id, location, model, tasmax FROM ({projections.CLEAN_GCM_SQL})),
+per_loc AS (SELECT source, site_id, loc, count(*) AS r FROM rows GROUP BY source, site_id, loc),
+counts AS (SELECT source, site_id, sum(r) AS n_rows, count(*) AS n_locations, min(r) AS min_rows,
+                  max(r) AS max_rows FROM per_loc GROUP BY source, site_id),
+vals AS (SELECT source, site_id,
+                CASE WHEN source = 'gcm' THEN count(DISTINCT model) END AS n_models,
+                min(value) AS min_value, max(value) AS max_value FROM rows
+         GROUP BY source, site_id)
+SELECT source, site_id, CAST(n_rows AS BIGINT) AS n_rows, n_locations, n_models, min_rows, max_rows,
+       min_value, max_value
+FROM counts JOIN vals USING (source, site_id)
+"""
