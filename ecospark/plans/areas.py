@@ -612,3 +612,46 @@ SELECT wdpaid, share, key_value,
        CAST(row_number() OVER (ORDER BY key_value DESC, wdpaid) AS INTEGER) AS rank
 FROM keyed ORDER BY key_value DESC, wdpaid LIMIT 10
 """
+
+FEATURE_VERTICES_SQL = f"""
+WITH dated AS ({DATED_RELEASES_SQL}),
+latest AS (SELECT * FROM dated WHERE release_date = (SELECT max(release_date) FROM dated))
+SELECT wdpa_pid,
+       CASE WHEN geometry.kind = 'MultiPolygon'
+            THEN flatten(list_transform(geometry.parts,
+                                        lambda p: list_append(list_transform(p[1], lambda v: v.x), NULL)))
+            ELSE flatten(list_transform(geometry.parts, lambda p: list_transform(p[1], lambda v: v.x)))
+       END AS xs,
+       CASE WHEN geometry.kind = 'MultiPolygon'
+            THEN flatten(list_transform(geometry.parts,
+                                        lambda p: list_append(list_transform(p[1], lambda v: v.y), NULL)))
+            ELSE flatten(list_transform(geometry.parts, lambda p: list_transform(p[1], lambda v: v.y)))
+       END AS ys
+FROM latest
+"""
+
+# Planar shoelace area; area on the authalic sphere (radius 6371007.2 m) with latitudes
+# mapped to authalic ones on WGS 84 (e2 = f (2 - f), f = 1/298.257223563).
+FEATURE_AREAS_SQL = f"""
+WITH dated AS ({DATED_RELEASES_SQL}),
+latest AS (SELECT * FROM dated WHERE release_date = (SELECT max(release_date) FROM dated)),
+k AS (SELECT (1 / 298.257223563) * (2 - 1 / 298.257223563) AS e2),
+parts AS (SELECT wdpa_pid, unnest(geometry.parts) AS part FROM latest),
+rings AS (SELECT wdpa_pid, generate_subscripts(part, 1) AS ri, unnest(part) AS r, e2, sqrt(e2) AS e
+          FROM parts, k),
+qv AS (SELECT *, list_transform(r, lambda v: (1 - e2) * (sin(radians(v.y)) / (1 - e2 * pow(sin(radians(v.y)), 2))
+                  - 1 / (2 * e) * ln((1 - e * sin(radians(v.y))) / (1 + e * sin(radians(v.y)))))) AS qs,
+              (1 - e2) * (1 / (1 - e2) - 1 / (2 * e) * ln((1 - e) / (1 + e))) AS q_pole
+       FROM rings),
+q AS (SELECT wdpa_pid, ri,
+             abs(list_sum(list_transform(range(1, len(r)),
+                 lambda j: (r[j].x - r[1].x) * (r[j + 1].y - r[1].y)
+                           - (r[j + 1].x - r[1].x) * (r[j].y - r[1].y)))) / 2 AS planar,
+             abs(list_sum(list_transform(range(1, len(r)),
+                 lambda j: radians(r[j + 1].x - r[j].x) * (qs[j] + qs[j + 1]) / q_pole))) / 2
+               * 6371007.2 * 6371007.2 AS geo
+      FROM qv)
+SELECT wdpa_pid, sum(CASE WHEN ri = 1 THEN planar ELSE -planar END) AS planar_area,
+       sum(CASE WHEN ri = 1 THEN geo ELSE -geo END) AS geo_area_m2
+FROM q GROUP BY wdpa_pid
+"""

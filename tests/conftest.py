@@ -63,7 +63,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _text(v) -> str:
-    """One array element as text; dates and timestamps of either library alike."""
+    """One array element as text; dates, timestamps and missing values of
+    either library alike."""
+    if v is None or v is np.ma.masked or (isinstance(v, (float, np.floating)) and v != v):
+        return "NULL"
+    if isinstance(v, (float, np.floating)):
+        return repr(float(v))
     if isinstance(v, (np.datetime64, pd.Timestamp)):
         v = pd.Timestamp(v)
         return v.date().isoformat() if v == v.normalize() else v.isoformat()
