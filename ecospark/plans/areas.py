@@ -655,3 +655,19 @@ SELECT wdpa_pid, sum(CASE WHEN ri = 1 THEN planar ELSE -planar END) AS planar_ar
        sum(CASE WHEN ri = 1 THEN geo ELSE -geo END) AS geo_area_m2
 FROM q GROUP BY wdpa_pid
 """
+
+LARGEST_FEATURE_SQL = f"""
+WITH dated AS ({DATED_RELEASES_SQL}),
+latest AS (SELECT * FROM dated WHERE release_date = (SELECT max(release_date) FROM dated)),
+parts AS (SELECT wdpaid, wdpa_pid, generate_subscripts(geometry.parts, 1) AS pi,
+                 unnest(geometry.parts)[1] AS r FROM latest),
+a AS (SELECT *, abs(list_sum(list_transform(range(1, len(r)),
+                 lambda j: (r[j].x - r[1].x) * (r[j + 1].y - r[1].y)
+                           - (r[j + 1].x - r[1].x) * (r[j].y - r[1].y)))) / 2 AS ring_area
+      FROM parts),
+b AS (SELECT *, row_number() OVER (PARTITION BY wdpaid ORDER BY ring_area DESC, wdpa_pid, pi) AS rn
+      FROM a)
+SELECT wdpaid, wdpa_pid, CAST(pi - 1 AS INTEGER) AS part_index, ring_area,
+       list_transform(r, lambda v: v.x) AS xs, list_transform(r, lambda v: v.y) AS ys
+FROM b WHERE rn = 1
+"""
