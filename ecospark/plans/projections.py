@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ecospark.operators import ensemble as ens
 from ecospark.operators import timeseries as ts
-from ecospark.plans import common
+from ecospark.plans import climate, common
 from ecospark.sources.tables import Tables
 
 SERIES = list(ens.SERIES)
@@ -298,3 +298,41 @@ SELECT site_id, scenario, model, location, date, CAST(year(date) AS INTEGER) AS
        CAST(month(date) AS INTEGER) AS month, tasmin, tasmax, pr
 FROM ({CLEAN_GCM_SQL})
 """
+
+# History up to 2018, projections 2019-2050.
+SPLICE_HISTORY_SQL = f"""
+WITH m AS ({GCM_SUMMARY_SQL}),
+per_model AS (SELECT site_id, scenario, model AS source, year, avg(tasmax) AS tmmx, avg(tasmin) AS tmmn
+              FROM m WHERE year BETWEEN 2019 AND 2050 GROUP BY ALL),
+ens AS (SELECT site_id, scenario, 'ensemble' AS source, year, avg(tmmx) AS tmmx, avg(tmmn) AS tmmn
+        FROM per_model GROUP BY ALL),
+proj AS (SELECT * FROM per_model UNION ALL SELECT * FROM ens),
+sources AS (SELECT DISTINCT site_id, scenario, source FROM proj),
+hist AS (SELECT site_id, CAST(year(year_end) AS INTEGER) AS year, tmmx, tmmn
+         FROM ({climate.YEARLY_SITE_CLIMATE_SQL}) WHERE year(year_end) <= 2018),
+obs AS (SELECT s.site_id, s.scenario, s.source, h.year, 'observed' AS kind, h.tmmx, h.tmmn
+        FROM sources s JOIN hist h USING (site_id)),
+rows AS (SELECT site_id, scenario, source, year, 'projected' AS kind, tmmx, tmmn FROM proj
+         UNION ALL SELECT * FROM obs)
+SELECT site_id, scenario, source, CAST(year AS INTEGER) AS year, 'tmmx' AS variable, kind, tmmx AS value
+FROM rows
+UNION ALL
+SELECT site_id, scenario, source, CAST(year AS INTEGER) AS year, 'tmmn' AS variable, kind, tmmn AS value
+FROM rows
+"""
+
+
+ANCHOR_PROJECTION_SQL = f"""
+WITH s AS ({SPLICE_HISTORY_SQL}),
+first_proj AS (SELECT site_id, scenario, source, variable, min(year) AS year FROM s
+               WHERE kind = 'projected' GROUP BY ALL),
+last_obs AS (SELECT site_id, variable, arg_max(value, year) AS value
+             FROM (SELECT DISTINCT site_id, year, variable, value FROM s WHERE kind = 'observed')
+             GROUP BY ALL)
+SELECT s.site_id, s.scenario, s.source, s.year, s.variable, s.kind,
+       CASE WHEN f.year IS NOT NULL THEN l.value ELSE s.value END AS value
+FROM s LEFT JOIN first_proj f
+  ON f.site_id = s.site_id AND f.scenario = s.scenario AND f.source = s.source
+ AND f.variable = s.variable AND f.year = s.year AND s.kind = 'projected'
+LEFT JOIN last_obs l ON l.site_id = s.site_id AND l.variable = s.variable
+"""
