@@ -336,3 +336,6 @@ FROM s LEFT JOIN first_proj f
  AND f.variable = s.variable AND f.year = s.year AND s.kind = 'projected'
 LEFT JOIN last_obs l ON l.site_id = s.site_id AND l.variable = s.variable
 """
+
+# The ensemble-mean slope per century; the same result as the trend job.
+SEASONAL_TRENDS_SQL = GCM_TREND_SQL
