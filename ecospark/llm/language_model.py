@@ -83,10 +83,12 @@ class AttentionModel:
 
     def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.015, seed: int = 2) -> None:
         """Adam on random windows of ``ids``, a run of ranks in which texts are
-        joined by their ends. Windows may reach into the text before."""
+        joined by their ends. Windows may reach into the text before. A short run
+        is gone through four times at most, lest it be learnt by heart."""
         r, p, width = np.random.default_rng(seed), self.p, self.context + self.step
         if len(ids) <= width + 1:
             return
+        steps = min(steps, 4 * len(ids) // (batch * self.step) + 1)
         moment, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
         for t in range(1, steps + 1):
             at = r.integers(0, len(ids) - width, batch)[:, None] + np.arange(width + 1)

@@ -168,9 +168,9 @@ def train_span_classifier(docs: DataFrame) -> dict[str, float]:
     judged = counts.withColumn("yes", F.col("n") * _posterior(F.col("votes"), model))
     sums = judged.select("n", "yes", F.explode(F.array_append("traits", "")).alias("trait")).groupBy("trait").agg(
         F.sum("yes").alias("yes"), (F.sum("n") - F.sum("yes")).alias("no")).collect()
-    total = next(((r["yes"] + 1, r["no"] + 1) for r in sums if not r["trait"]), (1.0, 1.0))
-    odds = {r["trait"]: math.log((r["yes"] + 1) / (r["no"] + 1) * total[1] / total[0]) for r in sums if r["trait"]}
-    return odds | {"": math.log(total[0] / total[1])}
+    yes, no = next(((r["yes"], r["no"]) for r in sums if not r["trait"]), (0.0, 0.0))
+    odds = {r["trait"]: math.log((r["yes"] + 1) / (yes + 2) * (no + 2) / (r["no"] + 1)) for r in sums if r["trait"]}
+    return odds | {"": math.log((yes + 1) / (no + 1))}
 
 
 def personal_spans(text: Column, odds: dict[str, float], min_probability: float = 0.9) -> dict[str, tuple[Column, Column]]:

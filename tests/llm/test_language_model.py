@@ -26,8 +26,13 @@ def test_scores(spark):
         assert r.n_known == sum(seen[w] > 0 for w in ws)
         assert np.isclose(r.base_score, sum(np.log10((seen[w] + 0.5) / (n + 0.5 * (v + 1))) for w in ws))
         assert r.score < 0
-    new = [r for r in rows if r.held_out and r.n_tokens > 100]
-    assert sum(r.score for r in new) > sum(r.base_score for r in new)
+
+
+def test_context_beats_frequency_on_held_out_texts(spark):
+    words = sorted({w.strip(".").lower() for w in prose(1, 60).split()})
+    texts = [" ".join(words[(i * 7 + k) % len(words)] for k in range(200)) for i in range(100)]
+    new = [r for r in score_texts(frame(spark, texts), PATH).collect() if r.held_out]
+    assert len(new) > 10 and sum(r.score for r in new) > 0.7 * sum(r.base_score for r in new)
 
 
 def test_no_rows_and_missing_ids(spark):

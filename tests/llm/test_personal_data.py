@@ -45,12 +45,12 @@ def test_strict_spans(spark):
 
 def test_votes_add_what_patterns_miss(spark):
     texts = [f"{prose(i, 30)} Contact jo{i}@mail{i}.example.com or call +1 555 010 {1000 + i}." for i in range(60)]
-    hidden = "Please write an e-mail to jane.doe (at) example (dot) com today"
-    docs = frame(spark, [*texts, hidden, prose(99, 50)])
+    hidden = [f"Please write an e-mail to jane{i} (at) example (dot) com today" for i in range(30)]
+    docs = frame(spark, [*texts, prose(99, 50), *hidden])
     rows = {r.doc_id: r for r in find_personal_data(docs, train_span_classifier(docs)).collect()}
-    at = hidden.index("jane")
-    assert rows[60].n_email == 0 and rows[60].spans == f"email:{at}:{at + len('jane.doe (at) example (dot) com')}"
-    assert rows[61].spans == ""
+    assert rows[60].spans == ""
+    for i, text in enumerate(hidden, 61):
+        assert rows[i].n_email == 0 and rows[i].spans == f"email:{text.index('jane')}:{text.index(' today')}"
 
 
 def test_reliabilities_follow_the_votes(spark):
