@@ -53,7 +53,7 @@ CONTEXT = {
 }
 LABELERS = ("pattern", "listed", "context")
 #: Before any data: share of true candidates, and how often each labeler votes for true and for false ones.
-PRIOR = {"true": 0.5, "hits": (0.9, 0.8, 0.3), "slips": (0.1, 0.4, 0.05)}
+PRIOR = {"true": 0.5, "hits": (0.8, 0.8, 0.3), "slips": (0.1, 0.4, 0.02)}
 
 
 def _digits(value: Column) -> Column:
@@ -132,7 +132,7 @@ def _posterior(votes: Column, model: Column) -> Column:
     return yes / (yes + no)
 
 
-def estimate_reliabilities(pattern_counts: Column, rounds: int = 50, strength: float = 20.0) -> Column:
+def estimate_reliabilities(pattern_counts: Column, rounds: int = 50, strength: float = 100.0) -> Column:
     """Expectation-maximisation over an array of (votes, n) structs.
 
     The prior counts as ``strength`` observations of either class, so few
