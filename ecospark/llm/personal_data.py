@@ -173,7 +173,7 @@ def train_span_classifier(docs: DataFrame) -> dict[str, float]:
     return odds | {"": math.log((yes + 1) / (no + 1))}
 
 
-def personal_spans(text: Column, odds: dict[str, float], min_probability: float = 0.9) -> dict[str, tuple[Column, Column]]:
+def personal_spans(text: Column, odds: dict[str, float], min_probability: float = 0.6) -> dict[str, tuple[Column, Column]]:
     """Per kind, the strict spans and all spans of a text column.
 
     A candidate joins them if no strict span overlaps it and the classifier
