@@ -78,14 +78,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_word
     found = (texts.select("doc_id", F.explode(template_windows(marked_words(F.col("text")), width, min_words - width + 1)).alias("window"))
              .join(broadcast_if_small(anchors), "window").select("doc_id", "item_id").distinct())
     found = cut_lineage(found)
-    pairs = (texts.join(broadcast_if_small(found), "doc_id").join(broadcast_if_small(items, 20_000), "item_id")
-             .withColumn("words", marked_words(F.col("text")))
-             .withColumn("windows", template_windows(F.col("words"), width))
-             .withColumn("slots", _slots(F.col("item_words"), F.col("item_windows"), F.col("words"), F.col("windows"), width))
-             .select("doc_id", "item_id", "slots",
-                     (F.size(F.array_intersect("item_windows", "windows")) / F.size(F.array_distinct("item_windows"))).alias("matched_share")))
+    # Written out, the word and window arrays are built once per text, not once per use.
+    named = cut_lineage(texts.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id")
+                        .select("doc_id", marked_words(F.col("text")).alias("words"))
+                        .withColumn("windows", template_windows(F.col("words"), width)))
+    share = F.size(F.array_intersect("item_windows", "windows")) / F.size(F.array_distinct("item_windows"))
+    pairs = (named.join(broadcast_if_small(found), "doc_id").join(broadcast_if_small(items, 20_000), "item_id")
+             .withColumn("matched_share", share).where(F.col("matched_share") >= min_share)
+             .withColumn("slots", _slots(F.col("item_words"), F.col("item_windows"), F.col("words"), F.col("windows"), width)))
     values = F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
-    return (pairs.where((F.col("matched_share") >= min_share) & (values == F.size("slots")))
+    return (pairs.where(values == F.size("slots"))
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched_share").alias("matched_share"), F.max(F.size("slots")).alias("n_slots"),
                  F.bool_or(F.forall("slots", lambda p: p["item"] == p["doc"])).alias("verbatim")))
