@@ -152,7 +152,6 @@ def hillshade(cells: DataFrame, sites: DataFrame, azimuth: float = 225.0,
     z = math.radians(360 - azimuth)
     hh = math.radians(altitude)
     shade = 255 * (math.sin(hh) * F.sin(s) + math.cos(hh) * F.cos(s) * F.cos(z - math.pi / 2 - a) + 1) / 2
-    shade = F.when(F.col("_c").isNotNull(), shade)
     return nb.select("site_id", F.col("x").cast("int"), F.col("y").cast("int"), shade.alias("shade"))
 
 

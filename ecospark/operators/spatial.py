@@ -138,7 +138,7 @@ def _cell_pairs(probe: DataFrame, base: DataFrame, group: Sequence[str], pid: st
 
 
 def nearest_distance(points: DataFrame, group: Sequence[str], pid: str, e: str, n: str,
-                     start_cell: float, max_rounds: int = 24) -> DataFrame:
+                     start_cell: float) -> DataFrame:
     """Planar distance from each point to its nearest other point of the same group.
 
     Points sharing a position are resolved first (distance 0) and the search
@@ -158,7 +158,7 @@ def nearest_distance(points: DataFrame, group: Sequence[str], pid: str, e: str,
     todo = positions
     found = None
     cell = start_cell
-    for _ in range(max_rounds):
+    while True:
         cands = _cell_pairs(todo, positions, group, pid, cell)
         best = cands.groupBy(*group, "_p").agg(F.min("_d").alias("nearest")).filter(
             F.col("nearest") <= cell)

@@ -37,8 +37,8 @@ def month_spine(bounds: DataFrame, keys: Sequence[str], first: str, last: str,
 
 def year_spine(bounds: DataFrame, keys: Sequence[str], first: str, last: str,
                out: str = "year") -> DataFrame:
-    """Every year from ``first`` to ``last`` (ints) per key."""
-    return bounds.select(*keys, F.explode(F.sequence(F.col(first), F.col(last))).alias(out))
+    """Every year from ``first`` to ``last`` (ints) per key; none if ``last`` is earlier."""
+    return bounds.filter(F.col(first) <= F.col(last)).select(*keys, F.explode(F.sequence(F.col(first), F.col(last))).alias(out))
 
 
 def resample(df: DataFrame, keys: Sequence[str], date_col: str, aggs: dict[str, Column],

@@ -465,7 +465,7 @@ def rasterize_features(spark: SparkSession, data_dir: str, cell_deg: float = 1.0
     ``cell_deg`` lon/lat tiles."""
     from ecospark.plans.imagery import _pixel_centres
     t = Tables(spark, data_dir)
-    sites = t.study_sites
+    sites = t.site_grids
     cells = sites.select("site_id", F.explode(F.sequence(F.lit(0), F.col("grid_width") - 1)).alias("x"),
                          "grid_height")
     cells = cells.select("site_id", "x", F.explode(F.sequence(F.lit(0), F.col("grid_height") - 1))

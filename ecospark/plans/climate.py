@@ -131,7 +131,7 @@ def climate_normals_job(spark: SparkSession, data_dir: str, offset_years: int =
 
     Monthly rows are first reduced to yearly moments (n, mean, M2); each year's
     moments are then sent to the target years whose window holds it and merged
-    (Chan et al.), so the data is copied ``offset_years`` times per year rather
+    about the joint mean, which keeps constant series at zero, so the data is copied ``offset_years`` times per year rather
     than per month.
     """
     rows = common.climate_rows(Tables(spark, data_dir))
@@ -146,13 +146,14 @@ def climate_normals_job(spark: SparkSession, data_dir: str, offset_years: int =
         "PlotKey", "variable", "_n", "_m", "_m2",
         F.explode(F.sequence(lo, hi)).alias("target_year"))
     merged = spread.groupBy("PlotKey", "target_year", "variable").agg(
-        F.sum("_n").alias("n"), F.sum(F.col("_n") * F.col("_m")).alias("_s"),
-        F.sum("_m2").alias("_m2"), F.sum(F.col("_n") * F.col("_m") * F.col("_m")).alias("_q"))
-    mean = F.col("_s") / F.col("n")
-    m2 = F.col("_m2") + F.col("_q") - F.col("n") * mean * mean
+        F.sum("_n").alias("n"), (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_mean"),
+        F.collect_list(F.struct("_n", "_m", "_m2")).alias("_years"))
+    mean = F.col("_mean")
+    m2 = F.aggregate("_years", F.lit(0.0), lambda acc, y: (
+        acc + y["_m2"] + y["_n"] * (y["_m"] - mean) * (y["_m"] - mean)))
     return merged.select("PlotKey", F.col("target_year").cast("int"), "variable", "n",
                          mean.alias("mean"),
-                         F.sqrt(F.greatest(m2, F.lit(0.0)) / F.col("n")).alias("std_pop"))
+                         F.sqrt(m2 / F.col("n")).alias("std_pop"))
 
 
 # SQL statements (DuckDB, tables as views) stating what some of these jobs return.

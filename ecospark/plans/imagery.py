@@ -453,14 +453,20 @@ def trim_scene_edges(spark: SparkSession, data_dir: str, inset_m: float = 9000.0
         det = n1x * n2y - n1y * n2x
         return F.struct(((c1 * n2y - c2 * n1y) / det).alias("x"), ((n1x * c2 - n2x * c1) / det).alias("y"))
     verts = F.transform(F.sequence(F.lit(0), F.col("_k") - 1), inset_vertex)
-    boxes = sc.select("scene_id", "site_id", verts.alias("_v")).select(
+
+    def inside(p, i):
+        nx, ny, c = normal(i)
+        return nx * p["x"] + ny * p["y"] >= c - 1e-3
+    # A footprint narrower than twice the inset turns inside out: nothing of it is left.
+    left = F.forall(verts, lambda p: F.forall(F.sequence(F.lit(0), F.col("_k") - 1), lambda i: inside(p, i)))
+    boxes = sc.filter(left).select("scene_id", "site_id", verts.alias("_v")).select(
         "scene_id", "site_id",
         F.array_min(F.transform("_v", lambda p: p["x"])).alias("_x0"),
         F.array_max(F.transform("_v", lambda p: p["x"])).alias("_x1"),
         F.array_min(F.transform("_v", lambda p: p["y"])).alias("_y0"),
         F.array_max(F.transform("_v", lambda p: p["y"])).alias("_y1"))
     px = _pixels(t).select("scene_id", "site_id", "x", "y")
-    grid = t.study_sites.select("site_id", "grid_x0", "grid_y0", "cell_size")
+    grid = t.site_grids.select("site_id", "grid_x0", "grid_y0", "cell_size")
     e = F.col("grid_x0") + (F.col("x") + 0.5) * F.col("cell_size")
     n = F.col("grid_y0") - (F.col("y") + 0.5) * F.col("cell_size")
     return (px.join(grid, "site_id").join(boxes, ["scene_id", "site_id"])

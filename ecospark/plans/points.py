@@ -4,6 +4,8 @@ scores and a profile of the observation tables."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -71,21 +73,21 @@ def _inside(cands: DataFrame, sites: DataFrame) -> DataFrame:
     return cands.join(located.filter("inside").select("site_id", "k"), ["site_id", "k"], "left_semi")
 
 
-def random_points_in_sites(sites: DataFrame, n: int, seed: int = 42, max_rounds: int = 20,
+def random_points_in_sites(sites: DataFrame, n: int, seed: int = 42,
                            spare: float = 1.0) -> DataFrame:
     """The first ``n * (1 + spare)`` draws of each site (in draw order k) that
     fall inside its boundary, by rejection from its box; rows are
     (site_id, k, lon, lat, utm_epsg). Each site draws batches sized from its
-    own ratio of boundary area to box area, topped up in further rounds; a site
-    still short after ``max_rounds`` keeps what it found."""
+    own ratio of boundary area to box area, topped up in further rounds until
+    it has all. Sites whose boundary has no area have no rows."""
     want = int(n * (1 + spare))
     b = geom_bounds("boundary")
     ratio = geom_area("boundary") / ((b["max_x"] - b["min_x"]) * (b["max_y"] - b["min_y"]))
-    sized = sites.withColumn("_batch", (F.ceil(F.lit(want) / F.greatest(
-        F.coalesce(ratio, F.lit(0.0)), F.lit(0.05)) * 1.3) + 16).cast("int"))
+    sized = sites.filter(ratio > 0).withColumn("_batch", (F.ceil(F.lit(want) / F.greatest(
+        ratio, F.lit(0.001)) * 1.3) + 16).cast("int"))
     found = None
     todo = sized
-    for round_no in range(max_rounds):
+    for round_no in count():
         got = cut_lineage(_inside(_candidates(todo, round_no, seed), todo))
         found = got if found is None else cut_lineage(found.unionByName(got))
         have = found.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))

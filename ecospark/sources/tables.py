@@ -35,6 +35,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("center_lon", D), ("center_lat", D), ("boundary", GEOM), ("utm_epsg", I),
         ("grid_x0", D), ("grid_y0", D), ("cell_size", D), ("grid_width", I),
         ("grid_height", I)),
+    "site_grids": _schema(
+        ("site_id", L), ("utm_epsg", I), ("grid_x0", D), ("grid_y0", D), ("cell_size", D),
+        ("grid_width", I), ("grid_height", I)),
     "terrain_cells": _schema(("site_id", L), ("x", I), ("y", I), ("elevation", D)),
     "herd_counts": _schema(("site_id", L), ("year", I), ("livestock", L), ("source", S)),
     "objective_votes": _schema(("objective", S), ("rank1", L), ("rank2", L), ("rank3", L)),
