@@ -31,7 +31,7 @@ class TextEncoder:
 
     joined_space = re.compile(r"\s ")
 
-    def __init__(self, path: str, keep: int = 400_000) -> None:
+    def __init__(self, path: str, keep: int = 150_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keep = keep
@@ -101,7 +101,7 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[tuple[int, int,
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
-                   pool_tokens: int = 4_000_000) -> DataFrame:
+                   pool_tokens: int = 2_000_000) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of ``capacity`` tokens.
 
     A document is its text's ids and a closing id 0, which is all that a null

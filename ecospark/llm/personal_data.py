@@ -112,7 +112,6 @@ def candidates(text: Column, kind: str) -> Column:
         size = F.least(F.length(_digits(s["value"])), F.lit(20)).cast("string")
         traits = [F.concat(F.lit(f"{kind} {name} "), v.cast("string")) for name, v in zip(LABELERS, votes)]
         traits.append(F.concat(F.lit(f"{kind} digits "), size))
-        traits.append(F.concat(F.lit(f"{kind} parted "), s["value"].rlike("[ ()-]").cast("string")))
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"),
                         F.array(*(v.cast("int") for v in votes)).alias("votes"), F.array(*traits).alias("traits"))
 
