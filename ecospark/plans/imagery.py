@@ -14,7 +14,6 @@ from ecospark.operators import raster as ras
 from ecospark.operators import spatial
 from ecospark.operators import stats
 from ecospark.operators import timeseries as ts
-from ecospark.session import cut_lineage
 from ecospark.sources.tables import Tables
 
 INDEX_VARS = ("ndvi", "evi")
@@ -31,6 +30,17 @@ def _pixels(t: Tables) -> DataFrame:
     return t.scene_pixels.dropDuplicates(list(PIXEL_KEY))
 
 
+def _pixels_of(t: Tables, scenes: DataFrame) -> DataFrame:
+    """Band values of the pixels of ``scenes``, exact repeats once. Only these
+    scenes' pixels reach the dedupe shuffle."""
+    mine = t.scene_pixels.join(scenes.select("scene_id"), "scene_id", "left_semi")
+    return mine.select(*PIXEL_KEY, *RAW_BANDS).dropDuplicates(list(PIXEL_KEY))
+
+
+def _acquired_in(first_year: int, last_year: int):
+    return F.year("acquired_at").between(first_year, last_year)
+
+
 def _with_scene(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     return pixels.join(scenes.select(*SCENE_META), "scene_id")
 
@@ -79,36 +89,34 @@ def scenes_for_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pixels of each scene filled with the mean of the valid pixels of
     the 5 x 5 square around them, band by band."""
-    # Gap filling reads its input three times: materialise the deduplicated pixels once.
-    filled = ras.fill_gaps(cut_lineage(_pixels(Tables(spark, data_dir))), RAW_BANDS)
+    # Gap filling uses its input three times, each with the same columns, so the
+    # dedupe shuffle runs once and is reused.
+    pixels = Tables(spark, data_dir).scene_pixels.select(*PIXEL_KEY, *RAW_BANDS)
+    filled = ras.fill_gaps(pixels.dropDuplicates(list(PIXEL_KEY)), RAW_BANDS)
     return filled.select("scene_id", "x", "y", *RAW_BANDS)
 
 
 def collection(t: Tables, limits: dict[str, float] = ras.DEFAULT_CLOUD_LIMITS,
                le07_years: tuple[int, int] | None = (2012, 2013),
-               fill_le07: bool = True) -> DataFrame:
+               scenes: DataFrame | None = None) -> DataFrame:
     """One collection from all sensors: cloud filter, footprint meets the site,
     Landsat 7 limited to ``le07_years`` with its gaps filled, harmonised bands
-    and NDVI/EVI per scene."""
-    scenes = ras.filter_cloudy_scenes(t.scenes, limits)
-    if le07_years:
-        scenes = scenes.filter((F.col("sensor") != "LE07")
-                               | F.year("acquired_at").between(*le07_years))
-    scenes = _scenes_meeting_sites(scenes, t.study_sites)
-    # Join to the kept scenes first, so only their pixels reach the dedupe shuffle.
-    px = _with_scene(t.scene_pixels, scenes).dropDuplicates(list(PIXEL_KEY))
-    bands = [F.col(b).cast("double").alias(b) for b in RAW_BANDS]
-    keep = ["scene_id", "sensor", "site_id", "acquired_at", "x", "y"]
-    if fill_le07:
-        # Gap filling reads its input three times; materialise the Landsat 7
-        # subset once instead of scanning the pixel table again each time.
-        le07 = cut_lineage(px.filter(F.col("sensor") == "LE07").select(*keep, *bands))
-        le07 = ras.fill_gaps(le07, RAW_BANDS)
-        rest = px.filter(F.col("sensor") != "LE07").select(*keep, *bands)
-        px = rest.unionByName(le07.select(*keep, *RAW_BANDS))
-    else:
-        px = px.select(*keep, *bands)
-    return ras.with_indices(ras.harmonise(px, keep))
+    and NDVI/EVI per scene. ``scenes`` limits the catalogue beforehand, so the
+    pixels of other scenes are never shuffled."""
+    scenes = ras.filter_cloudy_scenes(t.scenes if scenes is None else scenes, limits)
+    striped = F.col("sensor") == "LE07"
+    le07 = scenes.filter(striped & _acquired_in(*le07_years)) if le07_years else scenes.filter(striped)
+
+    def pixels(some: DataFrame, fill: bool) -> DataFrame:
+        some = _scenes_meeting_sites(some, t.study_sites)
+        px = _pixels_of(t, some)
+        if fill:
+            px = ras.fill_gaps(px, RAW_BANDS)
+        return px.join(some.select(*SCENE_META, "site_id"), "scene_id").select(
+            *SCENE_META, "site_id", "x", "y", *[F.col(b).cast("double").alias(b) for b in RAW_BANDS])
+
+    px = pixels(scenes.filter(~striped), False).unionByName(pixels(le07, True))
+    return ras.with_indices(ras.harmonise(px, [*SCENE_META, "site_id", "x", "y"]))
 
 
 def merge_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +127,10 @@ def merge_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_composites(t: Tables, years: tuple[int, int] = (1986, 2020)) -> DataFrame:
     """Per site, year and pixel: growing-season median of every band and index."""
-    coll = collection(t)
     season = t.study_sites.select("site_id", "season_start_month", "season_end_month")
-    kept = coll.join(season, "site_id").filter(
-        in_month_range(F.month("acquired_at"), "season_start_month", "season_end_month")
-        & (F.col("acquired_at") >= F.make_timestamp(F.lit(years[0]), F.lit(1), F.lit(1),
-                                                    F.lit(0), F.lit(0), F.lit(0)))
-        & (F.col("acquired_at") < F.make_timestamp(F.lit(years[1] + 1), F.lit(1), F.lit(1),
-                                                   F.lit(0), F.lit(0), F.lit(0))))
-    kept = kept.withColumn("year", F.year("acquired_at"))
+    in_season = t.scenes.filter(_acquired_in(*years)).join(season, "site_id").filter(
+        in_month_range(F.month("acquired_at"), "season_start_month", "season_end_month"))
+    kept = collection(t, scenes=in_season).withColumn("year", F.year("acquired_at"))
     return ras.median_composite(kept, ["site_id", "year", "x", "y"], COMPOSITE_VARS)
 
 
@@ -219,19 +222,20 @@ def pixel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(ok, F.col("_my") - slope * F.col("_mt")).alias("offset"), "n")
 
 
-def _stack_rows(t: Tables, cloud_limit: float = 20.0, years_back: int = 2) -> DataFrame:
-    """Harmonised pixel rows of clear scenes, each sent to target years Y..Y+years_back."""
+def monthly_stack(t: Tables, cloud_limit: float = 20.0, years_back: int = 2,
+                  target_year: int | None = None) -> DataFrame:
+    """Monthly medians per target year; with ``target_year`` only that year's
+    scenes and those of ``years_back`` years before it are read."""
     scenes = ras.filter_cloudy_scenes(t.scenes, cloud_limit)
-    px = ras.harmonise(_with_scene(_pixels(t), scenes),
-                       ["site_id", "scene_id", "x", "y", "acquired_at"])
+    if target_year is not None:
+        scenes = scenes.filter(_acquired_in(target_year - years_back, target_year))
     y = F.year("acquired_at")
-    return px.select("site_id", "scene_id", "x", "y", F.month("acquired_at").alias("month"),
-                     *HARMONISED_BANDS,
-                     F.explode(F.sequence(y, y + years_back)).alias("target_year"))
-
-
-def monthly_stack(t: Tables, cloud_limit: float = 20.0, years_back: int = 2) -> DataFrame:
-    rows = _stack_rows(t, cloud_limit, years_back)
+    rows = ras.harmonise(
+        _pixels_of(t, scenes).join(scenes.select(*SCENE_META, "site_id"), "scene_id"),
+        ["site_id", "x", "y", F.month("acquired_at").alias("month"),
+         F.explode(F.sequence(y, y + years_back)).alias("target_year")])
+    if target_year is not None:
+        rows = rows.filter(F.col("target_year") == target_year)
     return rows.groupBy("site_id", "target_year", "month", "x", "y").agg(
         *[F.median(b).alias(b) for b in HARMONISED_BANDS])
 
@@ -257,13 +261,21 @@ def monthly_stack_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def completeness(t: Tables, cloud_limit: float = 20.0, years_back: int = 2,
                  years: tuple[int, int] = (1984, 2023)) -> DataFrame:
-    rows = _stack_rows(t, cloud_limit, years_back)
-    per_month = rows.groupBy("site_id", "target_year", "month").agg(
-        *[F.max(F.col(b).isNotNull()).alias(b) for b in HARMONISED_BANDS])
-    layers = per_month.groupBy("site_id", "target_year").agg(F.sum(sum(
-        (F.col(b).cast("int") for b in HARMONISED_BANDS), F.lit(0))).alias("n_layers"))
     scenes = ras.filter_cloudy_scenes(t.scenes, cloud_limit)
     y = F.year("acquired_at")
+    # Pixels shrink to one row of flags per scene, year and month before they
+    # spread over target years; repeated pixels don't change a flag.
+    def present(df: DataFrame, *keys, flag=lambda b: F.col(b)) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.max(flag(b)).alias(b) for b in HARMONISED_BANDS])
+
+    px = ras.harmonise(t.scene_pixels.join(scenes.select("scene_id", "sensor"), "scene_id"), ["scene_id"])
+    flags = present(px, "scene_id", flag=lambda b: F.col(b).isNotNull()).join(
+        scenes.select("scene_id", "site_id", "acquired_at"), "scene_id")
+    monthly = present(flags, "site_id", y.alias("year"), F.month("acquired_at").alias("month"))
+    spread = monthly.withColumn("target_year", F.explode(F.sequence("year", F.col("year") + years_back)))
+    per_month = present(spread, "site_id", "target_year", "month")
+    layers = per_month.groupBy("site_id", "target_year").agg(F.sum(sum(
+        (F.col(b).cast("int") for b in HARMONISED_BANDS), F.lit(0))).alias("n_layers"))
     contributing = scenes.select("site_id", F.explode(F.sequence(y, y + years_back))
                                  .alias("target_year")).distinct().withColumn("_has", F.lit(True))
     spine = t.scenes.select("site_id").distinct().select(
@@ -289,37 +301,40 @@ def mosaic(spark: SparkSession, data_dir: str, offset_years: int = 2,
     """Per site, target year and pixel: the most recent unmasked value of each
     band within the target year and ``offset_years`` before it."""
     t = Tables(spark, data_dir)
-    px = ras.harmonise(_with_scene(_pixels(t), t.scenes),
-                       ["site_id", "scene_id", "x", "y", "acquired_at"])
     y = F.year("acquired_at")
     lo, hi = F.greatest(y, F.lit(years[0])), F.least(y + offset_years, F.lit(years[1]))
-    spread = px.filter(lo <= hi).withColumn("target_year", F.explode(F.sequence(lo, hi)))
-    out = ras.latest_valid(spread, ["site_id", "target_year", "x", "y"], HARMONISED_BANDS,
-                           ["acquired_at", "scene_id"])
+    scenes = t.scenes.filter(lo <= hi)
+    px = ras.harmonise(t.scene_pixels.drop("site_id").join(scenes.select(*SCENE_META, "site_id"), "scene_id"),
+                       ["site_id", "scene_id", "x", "y", "acquired_at"])
+    # The latest value of each year first (repeated pixels don't change it), then of all years in reach.
+    dated = [F.max(F.when(F.col(b).isNotNull(), F.struct("acquired_at", "scene_id", b))).alias(b)
+             for b in HARMONISED_BANDS]
+    yearly = px.groupBy("site_id", y.alias("year"), "x", "y").agg(*dated)
+    lo, hi = F.greatest("year", F.lit(years[0])), F.least(F.col("year") + offset_years, F.lit(years[1]))
+    out = yearly.withColumn("target_year", F.explode(F.sequence(lo, hi))).groupBy(
+        "site_id", "target_year", "x", "y").agg(*[F.max(b)[b].alias(b) for b in HARMONISED_BANDS])
     return out.select("site_id", F.col("target_year").cast("int"), "x", "y", *HARMONISED_BANDS)
 
 
 def window_composite(spark: SparkSession, data_dir: str, month: int = 7, day: int = 15,
                      years: tuple[int, int] = (1985, 2023), monthwindow: int = 1,
-                     cloud_limit: float = 5.0) -> DataFrame:
+                     cloud_limit: float = 5.0, statistic: str = "min") -> DataFrame:
     """Per site, target date (``day``/``month`` of every year) and pixel: the
-    minimum of each band over clear scenes acquired in
-    [target - monthwindow months, target + monthwindow months)."""
+    minimum (or ``statistic``: "median", "mean") of each band over clear scenes
+    acquired in [target - monthwindow months, target + monthwindow months)."""
+    combine = {"min": F.min, "median": F.median, "mean": F.avg}[statistic]
     t = Tables(spark, data_dir)
-    scenes = ras.filter_cloudy_scenes(t.scenes, cloud_limit)
-    px = ras.harmonise(_with_scene(_pixels(t), scenes),
-                       ["site_id", "scene_id", "x", "y", "acquired_at"])
     d = F.to_date("acquired_at")
     reach = monthwindow // 12 + 1
-    cands = px.withColumn("_ty", F.explode(F.sequence(F.year(d) - reach, F.year(d) + reach)))
+    near = ras.filter_cloudy_scenes(t.scenes, cloud_limit).select(
+        *SCENE_META, "site_id", F.explode(F.sequence(F.year(d) - reach, F.year(d) + reach)).alias("_ty"))
     target = F.make_date(F.col("_ty"), F.lit(month), F.lit(day))
-    hit = cands.withColumn("target_date", target).filter(
-        F.col("_ty").between(*years)
-        & (d >= F.add_months("target_date", -monthwindow))
-        & (d < F.add_months("target_date", monthwindow)))
-    return hit.groupBy("site_id", "target_date", "x", "y").agg(
-        *[F.min(b).alias(b) for b in HARMONISED_BANDS],
-        F.count_distinct("scene_id").alias("n_scenes"))
+    hits = near.filter(F.col("_ty").between(*years)).withColumn("target_date", target).filter(
+        (d >= F.add_months("target_date", -monthwindow)) & (d < F.add_months("target_date", monthwindow)))
+    px = ras.harmonise(_pixels_of(t, hits).join(hits, "scene_id"), ["site_id", "scene_id", "target_date", "x", "y"])
+    # A scene has one row for each pixel and target date, so rows count scenes.
+    return px.groupBy("site_id", "target_date", "x", "y").agg(
+        *[combine(b).alias(b) for b in HARMONISED_BANDS], F.count("scene_id").alias("n_scenes"))
 
 
 def complete_images(spark: SparkSession, data_dir: str) -> DataFrame:
