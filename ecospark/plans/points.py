@@ -110,8 +110,7 @@ def random_points(spark: SparkSession, data_dir: str, n: int = 300, seed: int =
 
 
 def spaced_points_in_sites(sites: DataFrame, n: int = 300, min_distance: float = 1000.0,
-                           seed: int = 42, pool_factor: float = 10.0, max_rounds: int = 200
-                           ) -> DataFrame:
+                           seed: int = 42, pool_factor: float = 10.0) -> DataFrame:
     """Per site, the first n candidates (in draw order) that are more than
     ``min_distance`` metres (site UTM) from every earlier accepted candidate.
 
@@ -140,7 +139,7 @@ def spaced_points_in_sites(sites: DataFrame, n: int = 300, min_distance: float =
     ).select("site_id", "a", F.col("k").alias("earlier"))
     edges = cut_lineage(edges)
     state = cut_lineage(pts.select("site_id", "k", F.lit(None).cast("boolean").alias("accepted")))
-    for _ in range(max_rounds):
+    while True:  # each round decides at least the earliest undecided candidate of every site
         undecided = state.filter(F.col("accepted").isNull()).select("site_id", "k")
         if undecided.isEmpty():
             break
