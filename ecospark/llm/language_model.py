@@ -1,6 +1,7 @@
 """Text scores of a small causal self-attention model, beside word frequencies.
 
-The model is trained in numpy on subword ids. Texts are scored in overlapping
+The model is trained in numpy on the subwords of all training texts: in each
+round every share of them trains a copy, and the copies are averaged. Texts are scored in overlapping
 windows: each window brings the tokens before it as context and scores its own
 tokens once, many windows in one batch of masked attention.
 """
@@ -9,7 +10,8 @@ from __future__ import annotations
 
 import base64
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from copy import deepcopy
 from itertools import pairwise
 
 import numpy as np
@@ -68,6 +70,8 @@ class AttentionModel:
         self.p = {"embed": w(self.head + 2, size) * 2, "query": w(size, 16), "key": w(size, 16), "value": w(size, size), "near": zeros(2 * step),
                   "in": w(2 * size, hidden), "in_bias": zeros(hidden), "group": w(hidden, groups + 1) * 0.3, "group_bias": zeros(groups + 1),
                   "member": w(groups, hidden, members) * 0.3, "member_bias": zeros(groups, members)}
+        self.moment, self.square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        self.trained = 0.0  # steps
         i, j = np.arange(step)[:, None] + step, np.arange(2 * step)[None]
         self.distance, self.later = np.clip(i - j, 0, None), np.where(j > i, np.float32(-1e9), np.float32(0))
 
@@ -81,20 +85,41 @@ class AttentionModel:
         s /= s.sum(-1, keepdims=True)
         return q, k, v, s, s @ v
 
-    def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.015, seed: int = 2) -> None:
-        """Adam on random windows of ``ids``, a run of ranks in which texts are
-        joined by their ends. Windows may reach into the text before. A short run
-        is gone through four times at most, lest it be learnt by heart."""
+    def state(self) -> np.ndarray:
+        """All that training changes, as one row of numbers."""
+        return np.concatenate([*(v.ravel() for d in (self.p, self.moment, self.square) for v in d.values()), [self.trained]])
+
+    def restore(self, state: np.ndarray) -> None:
+        at = 0
+        for d in (self.p, self.moment, self.square):
+            for k, v in d.items():
+                d[k] = state[at:at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
+        self.trained = float(state[-1])
+
+    def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.015, seed: int = 2, part: int = 0, parts: int = 1) -> int:
+        """Adam with each of ``ids`` as a goal once, in windows in random order;
+        ``ids`` is a run of ranks in which texts are joined by their ends. Windows
+        may reach into the text before. A short run is gone through again until
+        ``steps`` are done, four times at most, lest it be learnt by heart. Of
+        ``parts`` equal parts of this, only ``part`` is done. Returns its number of steps."""
         r, p, width = np.random.default_rng(seed), self.p, self.context + self.step
-        if len(ids) <= width + 1:
-            return
-        steps = min(steps, 4 * len(ids) // (batch * self.step) + 1)
-        moment, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-        for t in range(1, steps + 1):
-            at = r.integers(0, len(ids) - width, batch)[:, None] + np.arange(width + 1)
+        if len(ids) < self.step:
+            return 0
+        starts = np.minimum(np.arange(0, len(ids), self.step), len(ids) - self.step)
+        passes = min(4, max(1, -(-steps * batch // len(starts))))
+        order = np.concatenate([r.permutation(starts) for _ in range(passes)])
+        ids = np.concatenate([np.zeros(self.context + 1, np.int64), ids])
+        order = order[len(order) * part // parts:len(order) * (part + 1) // parts]
+        moment, square = self.moment, self.square
+        todo = -(-len(order) // batch)
+        for done in range(todo):
+            at = order[done * batch:(done + 1) * batch, None] + np.arange(width + 1)
+            self.trained += 1
+            t = self.trained
             x_ids, y = ids[at[:, :-1]], ids[at[:, self.context + 1:]].ravel()
             x = p["embed"][x_ids]
-            q, k, v, s, a = self._attend(x, np.zeros((batch, width), np.float32))
+            q, k, v, s, a = self._attend(x, np.zeros(x_ids.shape, np.float32))
             joined = np.concatenate([x[:, self.context:], a], -1).reshape(-1, 2 * self.size)
             h = np.maximum(joined @ p["in"] + p["in_bias"], 0)
             group, n = np.minimum(y // self.members, self.groups), len(y)
@@ -111,7 +136,7 @@ class AttentionModel:
                 dh[rows] += m_out @ p["member"][c].T
             dh *= (h > 0) / np.float32(n)
             grad["in"], grad["in_bias"] = joined.T @ dh, dh.sum(0)
-            d_joined = (dh @ p["in"].T).reshape(batch, self.step, 2 * self.size)
+            d_joined = (dh @ p["in"].T).reshape(-1, self.step, 2 * self.size)
             da, dx = d_joined[..., self.size:], np.zeros_like(x)
             dx[:, self.context:] = d_joined[..., :self.size]
             dv, ds = s.transpose(0, 2, 1) @ da, da @ v.transpose(0, 2, 1)
@@ -124,11 +149,12 @@ class AttentionModel:
             dx[:, self.context:] += dq @ p["query"].T
             grad["embed"] = np.zeros_like(p["embed"])
             np.add.at(grad["embed"], x_ids.ravel(), flat(dx))
-            now = rate * min(1, t / 50) * (1 - 0.95 * t / steps)
+            now = rate * min(1, t / 50) * (1 - 0.95 * (part + done / todo) / parts)
             for name, g in grad.items():
                 moment[name] = 0.9 * moment[name] + 0.1 * g
                 square[name] = 0.99 * square[name] + 0.01 * g * g
                 p[name] -= (now / (1 - 0.9 ** t) * moment[name] / (np.sqrt(square[name] / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
+        return todo
 
     def scorer(self) -> Scorer:
         return Scorer(self)
@@ -216,37 +242,90 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 1
 
 
-def count_words(docs: DataFrame, flush: int = 300_000) -> DataFrame:
-    """(word, n): how often each word, by its hash, and each text's end occur in ``docs``."""
+def count_words(docs: DataFrame, tokenizer_file: str, flush: int = 300_000) -> DataFrame:
+    """(subword, word, n): how often each word, by its hash, each text's end and
+    each subword, by its id, occur in ``docs``. Only ``subword`` tells ids from hashes."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(tokenizer_file)
         seen: Counter = Counter()
 
-        def rows() -> pd.DataFrame:
-            frame = pd.DataFrame({"word": np.fromiter(map(word_hash, seen), np.int64, len(seen)), "n": np.fromiter(seen.values(), np.int64, len(seen))})
+        def rows() -> Iterator[pd.DataFrame]:
+            yield pd.DataFrame({"subword": False, "word": np.fromiter(map(word_hash, seen), np.int64, len(seen)), "n": np.fromiter(seen.values(), np.int64, len(seen))})
+            found = np.zeros(encoding.n_vocab, np.int64)
+            seen.pop(END_WORD, None)
+            for word, n in seen.items():
+                for i in subwords(encoding, word):
+                    found[i] += n
             seen.clear()
-            return frame
+            yield pd.DataFrame({"subword": True, "word": np.flatnonzero(found), "n": found[found > 0]})
 
         for batch in batches:
             for text in batch["text"]:
                 seen.update(words_of(text))
                 seen[END_WORD] += 1
                 if len(seen) > flush:
-                    yield rows()
-        yield rows()
+                    yield from rows()
+        yield from rows()
+
+    return docs.select("text").mapInPandas(count, "subword boolean, word long, n long").groupBy("subword", "word").agg(F.sum("n").alias("n"))
 
-    return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def subwords(encoding: tiktoken.Encoding, word: bytes) -> list[int]:
+    return encoding.encode_ordinary(" " + word.decode())
 
-def subwords(encoding: tiktoken.Encoding, words: Iterable[bytes]) -> np.ndarray:
-    return np.array(encoding.encode_ordinary("".join(f" {w.decode()}" for w in words)), np.int64)
 
+def rank_runs(docs: DataFrame, tokenizer_file: str, rank: np.ndarray, length: int = 1 << 14) -> DataFrame:
+    """The ranks of all texts, each with its end, in runs of ``length`` and shorter last ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank)
 
-def train_model(docs: DataFrame, encoding: tiktoken.Encoding, sample_docs: int = 1500) -> AttentionModel:
-    """Fit the model on at most ``sample_docs`` documents, drawn by the hash of their ids."""
-    drawn = docs.where("text IS NOT NULL").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs)
-    texts = [subwords(encoding, words_of(r["text"])) for r in drawn.collect()]
-    model = AttentionModel(Counter(np.concatenate([*texts, np.zeros(0, np.int64)]).tolist()), encoding.n_vocab)
-    model.train(np.concatenate([np.zeros(1, np.int64), *(np.append(model.rank[t], 0).astype(np.int64) for t in texts)]))
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding, rank = load_encoding(tokenizer_file), shared.value
+        known: dict[bytes, bytes] = {}
+        end, size = rank[-1:].tobytes(), length * rank.itemsize
+        left = b""
+        for batch in batches:
+            parts = [left]
+            for text in batch["text"]:
+                words = words_of(text)
+                if len(known) > 400_000:
+                    known.clear()
+                for w in set(words) - known.keys():
+                    known[w] = rank[subwords(encoding, w)].tobytes()
+                parts += [*map(known.__getitem__, words), end]
+            joined = b"".join(parts)
+            whole = len(joined) // size * size
+            left = joined[whole:]
+            yield pd.DataFrame({"ranks": [joined[at:at + size] for at in range(0, whole, size)]}, dtype=object)
+        yield pd.DataFrame({"ranks": [left] if left else []}, dtype=object)
+
+    return docs.select("text").mapInPandas(runs, "ranks binary")
+
+
+def train_model(docs: DataFrame, counts: DataFrame, tokenizer_file: str, share: int = 2_000_000, rounds: int = 8) -> AttentionModel:
+    """Fit the model on all of ``docs``, whose subwords are in ``counts``.
+
+    The texts are dealt out in shares of ``share`` subwords or somewhat more. In
+    each round every share trains a copy of the model on its next part, and the
+    copies are averaged, weighted by their steps."""
+    found = {r["word"]: r["n"] for r in counts.where("subword").collect()}
+    model = AttentionModel(Counter(found), load_encoding(tokenizer_file).n_vocab)
+    shares = max(1, sum(found.values()) // share)
+    rounds = rounds if shares > 1 else 1
+    context = docs.sparkSession.sparkContext
+    runs = cut_lineage(rank_runs(docs, tokenizer_file, model.rank).repartition(shares)).rdd
+    for part in range(rounds):
+        shared = context.broadcast(model)
+
+        def train(rows: Iterator) -> Iterator[np.ndarray]:
+            copy = deepcopy(shared.value)  # tasks of one worker get the same object
+            ids = np.frombuffer(b"".join(r["ranks"] for r in rows), copy.rank.dtype)
+            steps = copy.train(ids, part=part, parts=rounds)
+            yield np.append(copy.state(), 1) * steps
+
+        total = runs.mapPartitions(train).treeReduce(np.add)
+        if total[-1]:
+            model.restore(total[:-1] / total[-1])
+        shared.unpersist()
     return model
 
 
@@ -255,16 +334,17 @@ def score_texts(docs: DataFrame, tokenizer_file: str, common_words: int = 200_00
 
     Returns doc_id, held_out, n_tokens (words and the end), n_known (seen in
     training), train_tokens, base_score (log10 probability by smoothed word
-    frequency) and score (the model's). Word counts cover all training texts.
+    frequency) and score (the model's). Both learn from all training texts.
     Counts of the ``common_words`` most frequent words go to every task; the
     others are joined by hash, so both are exact for a corpus of any size. Null
     and empty texts hold only their end; repeated rows are scored alike.
     """
     training = docs.where(~held_out(F.col("doc_id")))
-    counts = cut_lineage(count_words(training))
+    both = cut_lineage(count_words(training, tokenizer_file))
+    counts = both.where("NOT subword").drop("subword")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(common_words).collect()}
-    scorer = train_model(training, load_encoding(tokenizer_file)).scorer()
+    scorer = train_model(training, both, tokenizer_file).scorer()
     shared = docs.sparkSession.sparkContext.broadcast((scorer, common))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -280,7 +360,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, common_words: int = 200_00
                     ids.clear()
                     weight.clear()
                 for w in {w for words in texts for w in words} - ids.keys():
-                    ids[w] = np.array(encoding.encode_ordinary(" " + w.decode()), np.int32).tobytes()
+                    ids[w] = np.array(subwords(encoding, w), np.int32).tobytes()
                     weight[w] = np.log10(known.get(word_hash(w), np.nan) + 0.5)
                 weight[END_WORD] = np.log10(known.get(word_hash(END_WORD), np.nan) + 0.5)
                 scores = scorer.log10([np.frombuffer(b"".join(map(ids.__getitem__, words)), np.int32) for words in texts])

@@ -6,7 +6,8 @@ from collections import Counter
 
 import numpy as np
 
-from ecospark.llm.language_model import AttentionModel, score_texts
+from ecospark.llm.language_model import AttentionModel, count_words, score_texts, train_model
+from pyspark.sql import functions as F
 from texts import frame, odd_texts, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -35,6 +36,27 @@ def test_context_beats_frequency_on_held_out_texts(spark):
     assert len(new) > 10 and sum(r.score for r in new) > 0.7 * sum(r.base_score for r in new)
 
 
+def test_words_of_few_documents_are_learnt_from_a_large_corpus(spark):
+    order = [r.id for r in spark.range(2500).orderBy(F.xxhash64("id")).collect()]
+    texts = dict.fromkeys(order, "the sun is up and we go out") | dict.fromkeys(order[-200:], "zebra quartz")
+    new = [i for i in range(2500, 2600) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    texts |= dict(zip(new, ("zebra quartz", "violin marble")))
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), PATH).collect()}
+    assert score[new[0]] > score[new[1]] + 3
+
+
+def test_shares_train_one_model(spark):
+    docs = frame(spark, ["one two three four five six seven eight nine ten " * 20] * 200)
+    counts = count_words(docs, PATH)
+    model = train_model(docs, counts, PATH, share=10_000, rounds=3)
+    assert model.trained > 20
+    counts = Counter({r.word: r.n for r in counts.where("subword").collect()})
+    text = np.array([i for i, _ in counts.most_common()][:1] * 2)
+    assert sum(counts.values()) == 200 * 200 and np.isfinite(model.scorer().log10([text])[0])
+    seen = count_words(docs.limit(1), PATH)
+    assert train_model(docs.limit(0), seen.limit(0), PATH).trained == 0
+
+
 def test_no_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, None), (None, "a b"), (3, ""), (3, "")], "doc_id long, text string")
     assert sorted(r.n_tokens for r in score_texts(docs, PATH).collect()) == [1, 1, 1, 3]
