@@ -2,12 +2,14 @@
 
 Texts become templates: numbers, names and units give way to typed
 placeholders. Template windows are joined by hash, and a match counts only if
-each value of the question was exchanged for the same value throughout.
+each value of the question was exchanged for the same value throughout one place.
 Column functions only; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,61 +38,97 @@ def marked_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(numbered, UNIT_AFTER_NUMBER, "$1 " + UNIT + "$2")), " ")
 
 
-def template_windows(words: Column, width: int, step: int = 1) -> Column:
+def template_windows(words: Column, width: int | Column, step: int = 1) -> Column:
     """Hashes of the ``width``-word template windows at every ``step``-th word."""
-    template = F.transform(words, lambda w: F.when(w.between(NUMBER, UNIT + "\uffff"), F.left(w, F.lit(1))).otherwise(w))
+    template = F.transform(words, lambda w: F.when(_placeholder(w), F.left(w, F.lit(1))).otherwise(w))
     # The array is bound to a lambda variable, so it is built once and not per window.
     return F.flatten(F.transform(F.array(template), lambda t: F.when(
         F.size(t) >= width, F.transform(F.sequence(F.lit(0), F.size(t) - width, F.lit(step)),
                                         lambda i: F.xxhash64(F.slice(t, i + 1, width)))).otherwise(F.array().cast("array<bigint>"))))
 
 
-def _slots(item_words: Column, item_windows: Column, doc_words: Column, doc_windows: Column, width: int) -> Column:
-    """Distinct (question value, document value) of the placeholders in matching windows."""
-    def pairs(window: Column, i: Column) -> Column:
-        at = F.array_position(doc_windows, window).cast("int")
-        both = F.arrays_zip(F.slice(item_words, i + 1, width).alias("item"), F.slice(doc_words, F.greatest(at, F.lit(1)), width).alias("doc"))
-        return F.when(at > 0, F.filter(both, lambda p: p["item"].between(NUMBER, UNIT + "\uffff"))).otherwise(F.slice(both, 1, 0))
+def _placeholder(word: Column) -> Column:
+    return word.between(NUMBER, UNIT + "\uffff")
 
-    return F.array_distinct(F.flatten(F.transform(item_windows, pairs)))
 
+def _slots(item_words: Column, i: Column, doc_words: Column, at: Column, width: int) -> Column:
+    """(question value, document value) of the placeholders in the windows at words ``i`` and ``at``, from 0."""
+    both = F.arrays_zip(F.slice(item_words, i + 1, width).alias("item"), F.slice(doc_words, at + 1, width).alias("doc"))
+    return F.filter(both, lambda p: _placeholder(p["item"]))
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_words: int = 8,
-                 min_share: float = 0.5) -> DataFrame:
-    """Documents (doc_id, text) that hold a question of ``benchmark`` (item_id, text).
 
-    Every run of ``min_words`` template words that a document shares with a
-    question holds an anchor, a ``width``-word window at one of the anchor
-    steps, so no such run is missed. Each pair found by anchors is then
-    compared in full: at least ``min_share`` of the question's windows must be
-    in the document, with consistent values. Returns doc_id, item_id,
-    matched_share, n_slots and verbatim (no value was exchanged), one row per
-    pair. Questions of under ``min_words`` words are too short to tell from
-    chance and are left out, as are null texts and rows without an id;
-    repeated rows count once.
-    """
-    items = cut_lineage(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
-                        .select("item_id", marked_words(F.col("text")).alias("item_words"))
-                        .where(F.size("item_words") >= min_words)
-                        .withColumn("item_windows", template_windows(F.col("item_words"), width)))
+def _first_slots(pairs: DataFrame, width: int) -> DataFrame:
+    """``pairs`` with the slots of each question window at its first place in the document."""
+    def slots(window: Column, i: Column) -> Column:
+        at = F.array_position("windows", window).cast("int")
+        found = _slots(F.col("item_words"), i, F.col("words"), F.greatest(at, F.lit(1)) - 1, width)
+        return F.when(at > 0, found).otherwise(F.slice(found, 1, 0))
+
+    return pairs.select("doc_id", "item_id", "matched_share", F.array_distinct(F.flatten(F.transform("item_windows", slots))).alias("slots"))
+
+
+def _place_slots(pairs: DataFrame, width: int, min_share: float) -> DataFrame:
+    """``pairs`` with the slots of each place that holds ``min_share`` of the question's windows.
+
+    A place is a document position minus a question position."""
+    hits = F.filter(F.transform("windows", lambda w, at: F.struct(w.alias("window"), at.alias("at"))),
+                    lambda h: F.array_contains("item_windows", h["window"]))
+    of_item = F.transform("item_windows", lambda w, i: F.struct(w.alias("window"), i.alias("i")))
+    distinct = F.size(F.array_distinct("item_windows"))
+    return (pairs.select("*", distinct.alias("n_windows"), F.explode(hits).alias("hit"))
+            .select("*", F.explode(F.filter(of_item, lambda w: w["window"] == F.col("hit.window"))).alias("of"))
+            .select("row", "doc_id", "item_id", "matched_share", "n_windows", "of.window", (F.col("hit.at") - F.col("of.i")).alias("place"),
+                    _slots(F.col("item_words"), F.col("of.i"), F.col("words"), F.col("hit.at"), width).alias("slots"))
+            .groupBy("row", "doc_id", "item_id", "matched_share", "n_windows", "place")
+            .agg(F.size(F.collect_set("window")).alias("n_here"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
+            .where(F.col("n_here") >= min_share * F.col("n_windows")).select("doc_id", "item_id", "matched_share", "slots"))
+
+
+def _matches(texts: DataFrame, items: DataFrame, width: int, min_share: float, step: int) -> DataFrame:
+    """(doc_id, item_id, matched_share, slots) of the questions found by windows of ``width`` words."""
     anchors = cut_lineage(items.select("item_id", F.explode("item_windows").alias("window")).distinct())
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    found = (texts.select("doc_id", F.explode(template_windows(marked_words(F.col("text")), width, min_words - width + 1)).alias("window"))
+    found = (texts.select("doc_id", F.explode(template_windows(marked_words(F.col("text")), width, step)).alias("window"))
              .join(broadcast_if_small(anchors), "window").select("doc_id", "item_id").distinct())
     found = cut_lineage(found)
     # Written out, the word and window arrays are built once per text, not once per use.
     named = cut_lineage(texts.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id")
                         .select("doc_id", marked_words(F.col("text")).alias("words"))
-                        .withColumn("windows", template_windows(F.col("words"), width)))
+                        .withColumn("windows", template_windows(F.col("words"), width))
+                        .withColumn("row", F.monotonically_increasing_id()))
     share = F.size(F.array_intersect("item_windows", "windows")) / F.size(F.array_distinct("item_windows"))
-    pairs = (named.join(broadcast_if_small(found), "doc_id").join(broadcast_if_small(items, 20_000), "item_id")
-             .withColumn("matched_share", share).where(F.col("matched_share") >= min_share)
-             .withColumn("slots", _slots(F.col("item_words"), F.col("item_windows"), F.col("words"), F.col("windows"), width)))
+    pairs = cut_lineage(named.join(broadcast_if_small(found), "doc_id").join(broadcast_if_small(items, 20_000), "item_id")
+                        .withColumn("matched_share", share).where(F.col("matched_share") >= min_share))
+    return _first_slots(pairs, width).unionByName(_place_slots(pairs, width, min_share))
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_words: int = 8,
+                 min_share: float = 0.5) -> DataFrame:
+    """Documents (doc_id, text) that hold a question of ``benchmark`` (item_id, text).
+
+    Each pair that shares a ``width``-word template window is compared in full:
+    at least ``min_share`` of the question's windows must be in the document,
+    with consistent values at one place, or at the first place of each window,
+    as in a copy with words put in. Questions of under ``min_words`` words are
+    left out; those of values alone must have the same values. Returns doc_id, item_id, matched_share, n_slots and verbatim (no
+    value was exchanged), one row per pair. Null texts, questions without words
+    and rows without an id are left out; repeated rows count once.
+    """
+    size = F.size("item_words")
+    items = cut_lineage(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+                        .select("item_id", marked_words(F.col("text")).alias("item_words"))
+                        .where(size >= min_words)
+                        .withColumn("width", F.when(size >= min_words, width).otherwise(size))
+                        .withColumn("item_windows", template_windows(F.col("item_words"), F.col("width")))
+                        .withColumn("values_only", F.forall("item_words", _placeholder)))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect()) or [width]
+    found = reduce(DataFrame.unionByName, (_matches(texts, items.where(F.col("width") == w), w, min_share, min_words - width + 1) for w in widths))
+    alone = items.where("values_only").select("item_id").distinct().withColumn("alone", F.lit(True))
     values = F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
-    return (pairs.where(values == F.size("slots"))
+    same = F.forall("slots", lambda p: p["item"] == p["doc"])
+    return (found.where(values == F.size("slots")).join(broadcast_if_small(alone), "item_id", "left").where(F.col("alone").isNull() | same)
             .groupBy("doc_id", "item_id")
-            .agg(F.max("matched_share").alias("matched_share"), F.max(F.size("slots")).alias("n_slots"),
-                 F.bool_or(F.forall("slots", lambda p: p["item"] == p["doc"])).alias("verbatim")))
+            .agg(F.max("matched_share").alias("matched_share"), F.max(F.size("slots")).alias("n_slots"), F.bool_or(same).alias("verbatim")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

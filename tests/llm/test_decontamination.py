@@ -33,3 +33,10 @@ def test_repeated_rows_and_no_rows(spark):
     assert [(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()] == [(1, 9)]
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
     assert without_benchmark(docs, items).count() == 1
+
+
+def test_copies_after_a_like_template_are_found(spark):
+    numbers = "Which number comes next in the row 2, 4, 6, 8, 10, 12 if it goes on like this?"
+    docs = frame(spark, [f"{prose(3, 30)} {numbers}", f"{QUESTION.replace('120', '80').replace('Alice', 'Carla').split('.')[0]}. {prose(4, 30)} {QUESTION}"])
+    items = spark.createDataFrame([(1, numbers), (2, QUESTION)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in contaminated(docs, items).collect()} == {(0, 1, True), (1, 2, True)}
