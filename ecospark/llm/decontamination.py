@@ -38,12 +38,12 @@ def marked_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(numbered, UNIT_AFTER_NUMBER, "$1 " + UNIT + "$2")), " ")
 
 
-def template_windows(words: Column, width: int | Column, step: int = 1) -> Column:
-    """Hashes of the ``width``-word template windows at every ``step``-th word."""
+def template_windows(words: Column, width: int | Column) -> Column:
+    """Hashes of the ``width``-word template windows at every word."""
     template = F.transform(words, lambda w: F.when(_placeholder(w), F.left(w, F.lit(1))).otherwise(w))
     # The array is bound to a lambda variable, so it is built once and not per window.
     return F.flatten(F.transform(F.array(template), lambda t: F.when(
-        F.size(t) >= width, F.transform(F.sequence(F.lit(0), F.size(t) - width, F.lit(step)),
+        F.size(t) >= width, F.transform(F.sequence(F.lit(0), F.size(t) - width),
                                         lambda i: F.xxhash64(F.slice(t, i + 1, width)))).otherwise(F.array().cast("array<bigint>"))))
 
 
@@ -84,10 +84,10 @@ def _place_slots(pairs: DataFrame, width: int, min_share: float) -> DataFrame:
             .where(F.col("n_here") >= min_share * F.col("n_windows")).select("doc_id", "item_id", "matched_share", "slots"))
 
 
-def _matches(texts: DataFrame, items: DataFrame, width: int, min_share: float, step: int) -> DataFrame:
+def _matches(texts: DataFrame, items: DataFrame, width: int, min_share: float) -> DataFrame:
     """(doc_id, item_id, matched_share, slots) of the questions found by windows of ``width`` words."""
     anchors = cut_lineage(items.select("item_id", F.explode("item_windows").alias("window")).distinct())
-    found = (texts.select("doc_id", F.explode(template_windows(marked_words(F.col("text")), width, step)).alias("window"))
+    found = (texts.select("doc_id", F.explode(template_windows(marked_words(F.col("text")), width)).alias("window"))
              .join(broadcast_if_small(anchors), "window").select("doc_id", "item_id").distinct())
     found = cut_lineage(found)
     # Written out, the word and window arrays are built once per text, not once per use.
@@ -109,20 +109,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_word
     at least ``min_share`` of the question's windows must be in the document,
     with consistent values at one place, or at the first place of each window,
     as in a copy with words put in. Questions of under ``min_words`` words are
-    left out; those of values alone must have the same values. Returns doc_id, item_id, matched_share, n_slots and verbatim (no
+    looked for as one whole window; those of values alone must have the same
+    values. Returns doc_id, item_id, matched_share, n_slots and verbatim (no
     value was exchanged), one row per pair. Null texts, questions without words
     and rows without an id are left out; repeated rows count once.
     """
     size = F.size("item_words")
     items = cut_lineage(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
                         .select("item_id", marked_words(F.col("text")).alias("item_words"))
-                        .where(size >= min_words)
+                        .where(F.col("item_words") != F.array(F.lit("")))
                         .withColumn("width", F.when(size >= min_words, width).otherwise(size))
                         .withColumn("item_windows", template_windows(F.col("item_words"), F.col("width")))
                         .withColumn("values_only", F.forall("item_words", _placeholder)))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     widths = sorted(r["width"] for r in items.select("width").distinct().collect()) or [width]
-    found = reduce(DataFrame.unionByName, (_matches(texts, items.where(F.col("width") == w), w, min_share, min_words - width + 1) for w in widths))
+    found = reduce(DataFrame.unionByName, (_matches(texts, items.where(F.col("width") == w), w, min_share) for w in widths))
     alone = items.where("values_only").select("item_id").distinct().withColumn("alone", F.lit(True))
     values = F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
     same = F.forall("slots", lambda p: p["item"] == p["doc"])

@@ -40,3 +40,10 @@ def test_copies_after_a_like_template_are_found(spark):
     docs = frame(spark, [f"{prose(3, 30)} {numbers}", f"{QUESTION.replace('120', '80').replace('Alice', 'Carla').split('.')[0]}. {prose(4, 30)} {QUESTION}"])
     items = spark.createDataFrame([(1, numbers), (2, QUESTION)], "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.verbatim) for r in contaminated(docs, items).collect()} == {(0, 1, True), (1, 2, True)}
+
+
+def test_each_position_and_short_questions(spark):
+    question = "why do small green birds sing so loudly when morning light falls over quiet hills"
+    docs = frame(spark, [f"{'so ' * k}{question.replace('loudly', 'softly')} today" for k in range(4)] + ["Well, who wrote this old book? We had 5 6 of them."])
+    items = spark.createDataFrame([(1, question), (2, "Who wrote this old book?"), (3, "7 8"), (4, "5 6")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (4, 4)}
