@@ -9,7 +9,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from urllib.parse import unquote_to_bytes
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2}|[!-$&-~])*%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2}|[!-$&-~])*")
 ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}(?![A-Za-z0-9+/_=-])")
+UNREADABLE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\ufffd]+")
 
 FOUND = ("n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
          "n_layers long, n_oversized long")
@@ -44,12 +45,9 @@ def plain_matches(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _readable(data: bytes) -> str | None:
-    """``data`` as text when it is UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+    """``data`` as UTF-8 text, None if over a quarter of it is control characters or no UTF-8."""
+    text = data.decode(errors="replace")
+    return text if 4 * (len(text) - len(UNREADABLE.sub("", text))) <= len(text) else None
 
 
 def _inflated(data: bytes, most: int) -> tuple[bytes | None, bool]:
@@ -89,7 +87,7 @@ def _unescape(text: str) -> str:
 def _decoded(layer: Layer, most: int) -> Iterator[tuple[Layer | None, bool]]:
     """The layers one decoding step below ``layer``; (None, True) for one over ``most`` characters."""
     text = layer.text
-    for pattern, decode in ((PERCENT, lambda s: _readable(unquote_to_bytes(s))), (ESCAPED, _unescape)):
+    for pattern, decode in ((PERCENT, unquote), (ESCAPED, _unescape)):
         if ("%" if pattern is PERCENT else "\\") not in text:
             continue
         parts, starts, origins, at, length = [], [], [], 0, 0
@@ -105,7 +103,7 @@ def _decoded(layer: Layer, most: int) -> Iterator[tuple[Layer | None, bool]]:
         plain = len(layer.starts) == 1 and layer.origins[0][2]
         for m in pattern.finditer(text):
             new = decode(m[0])
-            if new is not None and new != m[0]:
+            if new != m[0]:
                 add(text[at:m.start()], at, m.start(), plain)
                 add(new, m.start(), m.end(), False)
                 at = m.end()

@@ -54,3 +54,10 @@ def test_cycles_end_and_bombs_are_bounded():
     assert scan("%2525252541")[4] == ""
     bomb = base64.b64encode(gzip.compress(b"a" * 1_000_000)).decode()
     assert scan(bomb, most=1000)[6] == 1
+
+
+def test_odd_characters_do_not_hide_secrets():
+    assert "assign:" in scan("q=caf%E9&password%3DhunterSecret1234")[4]
+    for odd in ("\u00a0", "\u3000", "\u200b", "\ufeff", "\x00"):
+        assert "assign:" in scan(base64.b64encode(f"{odd}{ASSIGNED}".encode()).decode())[4], odd
+    assert "assign:" in scan(base64.b64encode(f"café {ASSIGNED}".encode("latin-1")).decode())[4]
