@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -25,6 +24,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2}|[!-$&-~])*%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2}|[!-$&-~])*")
 ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}(?![A-Za-z0-9+/_=-])")
+#: Base64 in a path or over several lines.
+JOINED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+PLAIN = str.maketrans("-_", "+/", "\r\n\t ")
+BREAK = re.compile(r"/|\r?\n[ \t]*")
 UNREADABLE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\ufffd]+")
 
 FOUND = ("n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
@@ -110,18 +113,60 @@ def _decoded(layer: Layer, most: int) -> Iterator[tuple[Layer | None, bool]]:
         if at:
             add(text[at:], at, len(text), plain)
             yield Layer("".join(parts), starts, origins), False
-    for m in BASE64.finditer(text):
-        raw = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(raw + "=" * (-len(raw) % 4))
-        except binascii.Error:
-            continue
+    for start, end, data in _base64(text):
         unpacked, over = _inflated(data, most)
         if over:
             yield None, True
         new = _readable(data if unpacked is None else unpacked)
         if new:
-            yield Layer(new, [0], [(*layer.origin(m.start(), m.end()), False)]), False
+            yield Layer(new, [0], [(*layer.origin(start, end), False)]), False
+
+
+def _bytes_of(run: str) -> bytes:
+    """What ``run`` encodes; a last character that is no whole byte is left out."""
+    raw = run.rstrip("=").translate(PLAIN)
+    raw = raw[:len(raw) - (len(raw) % 4 == 1)]
+    return base64.b64decode(raw + "=" * (-len(raw) % 4))
+
+
+def _base64(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, bytes) of what may be Base64 in ``text``: each run, each part
+    of it between slashes, and what starts at a slash or line and goes on over
+    the next ones. The last is tried only where its start can be read or unpacked."""
+    runs = set()
+    for m in BASE64.finditer(text):
+        runs.add(m.span())
+        yield m.start(), m.end(), _bytes_of(m[0])
+    for m in JOINED.finditer(text):
+        breaks = [(b.start(), b.end()) for b in BREAK.finditer(text, m.start(), m.end())]
+        if not breaks:
+            continue
+        joined, removed, at = [], 0, m.start()
+        starts = [(m.start(), 0)]
+        for a, b in breaks:
+            if text[a] != "/":
+                joined.append(text[at:a])
+                removed += b - a
+                at = b
+            starts.append((b, b - m.start() - removed))
+        run = "".join([*joined, text[at:m.end()]])
+        done = set()  # a later start in step with one that was read gives the end of the same bytes
+        for (start, offset), (end, _) in zip(starts, [*breaks, (m.end(), 0)]):
+            if offset % 4 in done:
+                continue
+            whole = False
+            if len(run) - offset >= 16:
+                head = _bytes_of(run[offset:offset + 24])
+                if _readable(head) or _inflated(head, 1)[0] is not None:
+                    data = _bytes_of(run[offset:])
+                    packed = _inflated(data, 1)[0] is not None
+                    whole = packed or _readable(data) is not None
+                    if whole and not packed:
+                        done.add(offset % 4)
+                    if whole and (start, m.end()) not in runs:
+                        yield start, m.end(), data
+            if not whole and end - start >= 16 and (start, end) not in runs:
+                yield start, end, _bytes_of(text[start:end])
 
 
 def scan(text: str | None, most: int = 1 << 26) -> tuple:

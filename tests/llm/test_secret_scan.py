@@ -61,3 +61,14 @@ def test_odd_characters_do_not_hide_secrets():
     for odd in ("\u00a0", "\u3000", "\u200b", "\ufeff", "\x00"):
         assert "assign:" in scan(base64.b64encode(f"{odd}{ASSIGNED}".encode()).decode())[4], odd
     assert "assign:" in scan(base64.b64encode(f"café {ASSIGNED}".encode("latin-1")).decode())[4]
+
+
+def test_base64_in_paths_and_over_lines():
+    packed = base64.b64encode(gzip.compress((ASSIGNED + quote("".join(map(chr, range(32, 400))))).encode())).decode()
+    for inner in (base64.b64encode(f"??? {ASSIGNED}".encode()).decode(), packed):
+        for path in ("https://example.org/files/", "https://example.org/my-files/a/"):
+            assert "assign:" in scan(f"see {path}{inner} there")[4], path
+    long = base64.encodebytes(f"{'some words ' * 4}{ASSIGNED} {'more words ' * 20}".encode()).decode()
+    wrapped = "\n".join(packed[i:i + 64] for i in range(0, len(packed), 64))
+    for lines in (long, long.replace("\n", "\r\n"), wrapped, f"-----BEGIN CERTIFICATE-----\n{wrapped}"):
+        assert "assign:" in scan(f"Mail:\n\n{lines}\n")[4], lines
