@@ -36,6 +36,8 @@ FURNITURE = frozenset(("aside", "footer", "form", "head", "nav"))
 FURNITURE_LABEL = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notification|popup|modal
     |nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|respond|replies|share|sharing|social|related|recommended
     |newsletter|subscribe|signup|login|search|toolbar|widget|pagination|pager|complementary|contentinfo)(?:$|[\s_-])""", re.I | re.X)
+#: A label that only states a layout, as no-sidebar.
+LAYOUT_LABEL = re.compile(r"(?<!\S)(?:no|has|with)[-_]\S+", re.I)
 
 ELEMENTS = "host string, role long, parent long, page long, times int, chars long, linked long, content long, furniture boolean, in_content boolean"
 
@@ -85,7 +87,8 @@ def runs_of(page: str) -> Iterator[Run | None]:
                 open_ = [e for e in open_ if e[0] != "head"]
             label = " ".join(a or b or c for a, b, c in LABEL.findall(m["attributes"]))
             inside = any(content for _, (_, _, content) in open_)
-            furniture = name in FURNITURE or name == "header" and not inside or bool(FURNITURE_LABEL.search(label))
+            furniture = name in FURNITURE or name == "header" and not inside or (
+                name not in CONTENT and name != "body" and bool(FURNITURE_LABEL.search(LAYOUT_LABEL.sub("", label))))
             role = xxhash.xxh64_intdigest(f"{open_[-1][1][0] if open_ else 0} {name} {label}".encode()) >> 1
             open_.append((name, (role, furniture, name in CONTENT and not furniture)))
         around = tuple(e for _, e in open_)

@@ -50,3 +50,8 @@ def test_small_parts():
     assert host_of("https://user@Host.example:80/p") == "host.example" and host_of(None) == ""
     assert text_of("<main>a<!-- b --></main><p>c</p>") == "a"
     assert text_of("<p title='a>b'>x</p><td>1</td><td>2</td>") == "x\n1 2"
+
+
+def test_layout_labels_are_no_furniture():
+    for start in ('<body class="home no-sidebar">', '<body class="sidebar">', '<body><div class="has-sidebar">', '<body><main class="with-banner widget">'):
+        assert text_of(f'{start}<p>Main words</p><div class="sidebar">Links</div>') == "Main words", start
