@@ -123,16 +123,16 @@ def failed_filters(docs: DataFrame, part: str, rules: Mapping[str, Callable] = R
     parts are the empty string. Rows that share an id are one document, so none
     of them is a copy of the other; rows without an id are never copies and make
     none. ``docs`` must be a table or checkpoint, which a lost task reads again
-    in the same order. ``sample`` texts at most, of ``head_chars`` characters
+    in the same order. About ``sample`` texts, of ``head_chars`` characters
     each, only decide where the ranges are cut; a trie holds about ``trie_bytes``.
     """
     docs = docs.select("doc_id", F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
                        F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text").cast("long") + 100
-    total = docs.agg(F.sum(size)).first()[0] or 0
+    rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
     buckets = max(total // trie_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    heads = (docs.select("doc_id", F.left("text", F.lit(head_chars)).alias("head"), size.alias("weight"))
-             .orderBy(F.xxhash64("doc_id")).limit(sample).collect())
+    heads = (docs.select(F.left("text", F.lit(head_chars)).alias("head"), size.alias("weight"))
+             .sample(min(1.0, sample / max(rows, 1)), seed=1).collect())
     points = split_points([(row["head"], row["weight"]) for row in heads], buckets)
 
     def batch(rows: list[tuple], *fields: tuple[str, pa.DataType]) -> pa.RecordBatch:
