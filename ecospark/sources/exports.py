@@ -65,12 +65,14 @@ def clean_exports(raw: DataFrame, bands: tuple[str, ...] = ("NDVI", "EVI")) -> D
 def best_export_row(bands: tuple[str, ...] = ("NDVI", "EVI")) -> tuple[Column, list[str]]:
     """The aggregate that picks one row per key of cleaned exports, and the
     fields it carries: the larger first band (NULL last), then the larger
-    second band. Exact repeats therefore collapse to one row."""
+    second band, then the smaller lon and lat. Exact repeats therefore collapse
+    to one row, and the order of rows doesn't matter."""
     names = [b.lower() for b in bands]
     order = []
     for i, n in enumerate(names):
         order += [F.col(n).isNotNull().alias(f"_has{i}"),
                   F.coalesce(F.col(n), F.lit(0.0)).alias(f"_val{i}")]
+    order += [(-F.col(c)).alias(f"_less_{c}") for c in ("lon", "lat")]
     fields = names + ["lon", "lat"]
     return F.max(F.struct(*order, *[F.col(f) for f in fields])), fields
 

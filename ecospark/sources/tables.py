@@ -48,6 +48,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("system_index", S), ("_SAMPLE_KEY", L), ("_IMG_ID", S), ("_IMG_DATE", S),
         ("NDVI_0_0", D), ("EVI_0_0", D), ("_SAMPLE_COORDS", S), ("_SAMPLE_PIXELSIZE", D),
         ("_SAMPLE_ID", S), ("_SAMPLE_PROPERTIES", S), ("_IMG_PROJ", S), ("geo", S)),
+    "export_shards": _schema(
+        ("shard", S), ("turn", I), ("system_index", S), ("_SAMPLE_KEY", L), ("_IMG_ID", S),
+        ("_IMG_DATE", S), ("NDVI_0_0", D), ("EVI_0_0", D), ("_SAMPLE_COORDS", S),
+        ("_SAMPLE_PIXELSIZE", D), ("_SAMPLE_ID", S), ("_SAMPLE_PROPERTIES", S), ("_IMG_PROJ", S),
+        ("geo", S)),
     "climate_exports": _schema(
         ("PlotKey", L), ("id", S), ("img_date", DATE), ("tmmn", D), ("tmmx", D),
         ("pr", D), ("pdsi", D)),
