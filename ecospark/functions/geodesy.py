@@ -99,6 +99,12 @@ def utm_inverse(easting: str | Column, northing: str | Column,
     return lon, F.degrees(phi)
 
 
+def web_mercator(lon: str | Column, lat: str | Column) -> tuple[Column, Column]:
+    """(x, y) in metres of a WGS 84 point in the spherical map projection EPSG:3857."""
+    return (F.lit(A_AXIS) * F.radians(col(lon)),
+            F.lit(A_AXIS) * F.ln(F.tan(F.lit(math.pi / 4) + F.radians(col(lat)) / 2)))
+
+
 def meridian_degree_m(lat: str | Column) -> Column:
     """Metres in one degree of latitude at ``lat``."""
     s = F.sin(F.radians(col(lat)))

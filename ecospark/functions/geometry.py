@@ -79,6 +79,16 @@ def all_vertices(geom: str | Column) -> Column:
     return F.flatten(F.flatten(col(geom)["parts"]))
 
 
+def project_geometry(geom: str | Column, project, epsg: int) -> Column:
+    """The geometry with every vertex moved by ``project(x, y)`` -> (x, y)."""
+    def vertex(p):
+        x, y = project(p["x"], p["y"])
+        return F.struct(x.alias("x"), y.alias("y"))
+    g = col(geom)
+    parts = F.transform(g["parts"], lambda part: F.transform(part, lambda ring: F.transform(ring, vertex)))
+    return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), F.lit(epsg).alias("epsg"), parts.alias("parts")))
+
+
 def geom_bounds(geom: str | Column) -> dict[str, Column]:
     v = all_vertices(geom)
     return {

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecospark.functions.geodesy import utm_forward, utm_inverse
 from ecospark.functions.geometry import geom_edges, orientation
 
 EDGE_ENDS = ("x1", "y1", "x2", "y2")
@@ -57,6 +58,65 @@ def lattice_spans(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "row", "run.first", "run.last").where("first < last"))
 
 
+def _short_pieces(edges: DataFrame, longest: float) -> DataFrame:
+    """Edges cut into pieces of at most ``longest`` on either axis; neighbours
+    keep exactly the same ends."""
+    x1, y1, x2, y2 = (F.col(c) for c in EDGE_ENDS)
+    n = F.greatest(F.lit(1), F.ceil(F.greatest(F.abs(x2 - x1), F.abs(y2 - y1)) / longest))
+    cut = edges.withColumn("_n", n).withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+
+    def at(i: Column, start: Column, end: Column) -> Column:
+        return F.when(i == F.col("_n"), end).otherwise(start + (end - start) * i / F.col("_n"))
+    i = F.col("_i")
+    return cut.withColumns({"x1": at(i - 1, x1, x2), "y1": at(i - 1, y1, y2), "x2": at(i, x1, x2), "y2": at(i, y1, y2)}
+                           ).drop("_n", "_i")
+
+
+def grid_windows(grids: DataFrame, margin: float = 0.1) -> DataFrame:
+    """``grids`` with the box in longitude and latitude (west, south, east, north)
+    that holds the whole grid and ``margin`` degrees around it."""
+    rim = F.array(*(F.struct(F.lit(a).alias("across"), F.lit(d).alias("down"))
+                    for a in (0.0, 0.5, 1.0) for d in (0.0, 0.5, 1.0) if (a, d) != (0.5, 0.5)))
+    spots = grids.select("site_id", "utm_epsg", "grid_x0", "grid_y0", "grid_width", "grid_height", "cell_size",
+                         F.explode(rim).alias("_r"))
+    lon, lat = utm_inverse(F.col("grid_x0") + F.col("_r.across") * F.col("grid_width") * F.col("cell_size"),
+                           F.col("grid_y0") - F.col("_r.down") * F.col("grid_height") * F.col("cell_size"), F.col("utm_epsg"))
+    boxes = spots.select("site_id", lon.alias("lon"), lat.alias("lat")).groupBy("site_id").agg(
+        (F.min("lon") - margin).alias("west"), (F.min("lat") - margin).alias("south"),
+        (F.max("lon") + margin).alias("east"), (F.max("lat") + margin).alias("north"))
+    return grids.join(boxes, "site_id")
+
+
+def covered_cells(grids: DataFrame, polygons: DataFrame, poly_ids: Sequence[str], geom: str,
+                  longest: float = 0.01) -> DataFrame:
+    """Cells (x, y) of each site's grid whose centre lies in a polygon of the same
+    ``site_id``, by the even-odd rule over all its rings.
+
+    ``grids`` has the columns of site_grids. Edges are straight in longitude and
+    latitude; cut into pieces of ``longest`` degrees, they stay within decimetres
+    of that in the grid's own plane. What lies outside the grid is moved to its
+    surroundings, where it can't change which side a cell is on.
+    """
+    site = grid_windows(grids).select("site_id", "utm_epsg", "grid_x0", "grid_y0", "cell_size", "grid_width",
+                                      "grid_height", "west", "south", "east", "north")
+    edges = polygons.select("site_id", *poly_ids, F.explode(geom_edges(geom)).alias("_e")).select(
+        "site_id", *poly_ids, *[f"_e.{c}" for c in EDGE_ENDS])
+    pieces = _short_pieces(edges, longest).join(site, "site_id")
+
+    def lattice(x: str, y: str) -> tuple[Column, Column]:
+        lon = F.greatest("west", F.least("east", F.col(x)))
+        lat = F.greatest("south", F.least("north", F.col(y)))
+        e, n = utm_forward(lon, lat, F.col("utm_epsg"))
+        return ((e - F.col("grid_x0")) / F.col("cell_size") - 0.5, (F.col("grid_y0") - n) / F.col("cell_size") - 0.5)
+    (x1, y1), (x2, y2) = lattice("x1", "y1"), lattice("x2", "y2")
+    placed = pieces.select("site_id", *poly_ids, x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
+    runs = lattice_spans(placed, ["site_id", *poly_ids]).join(site.select("site_id", "grid_width", "grid_height"), "site_id")
+    runs = runs.where(F.col("row").between(0, F.col("grid_height") - 1)).withColumns({
+        "first": F.greatest("first", F.lit(0)), "last": F.least("last", F.col("grid_width"))}).where("first < last")
+    columns = F.sequence(F.col("first").cast("int"), F.col("last").cast("int") - 1)
+    return runs.select("site_id", *poly_ids, F.explode(columns).alias("x"), F.col("row").cast("int").alias("y"))
+
+
 def _aligned_blocks(first: Column, last: Column, levels: int) -> Column:
     """[first, last) as few blocks (level, block), each the ``block``-th run of
     2 ** level columns: two a level at most, however long the range."""

@@ -18,12 +18,12 @@ from pyspark.sql.window import Window
 
 from ecospark.functions.columns import seeded_uniform
 from ecospark.functions.geodesy import (geodesic_distance_m, meridian_degree_m,
-                                        parallel_degree_m, utm_forward)
-from ecospark.functions.geometry import (geom_area, geom_bounds, geom_centroid, geom_geo_area,
-                                         part_area, ring_area)
-from ecospark.operators import spatial
-from ecospark.session import ship_by_value
-from ecospark.sources.features import write_features
+                                        parallel_degree_m, utm_forward, web_mercator)
+from ecospark.functions.geometry import (all_vertices, geom_area, geom_bounds, geom_centroid,
+                                         geom_geo_area, part_area, project_geometry, ring_area)
+from ecospark.operators import coverage, spatial
+from ecospark.session import cut_lineage, ship_by_value
+from ecospark.sources.features import point_geometry, scan_features, write_features
 from ecospark.sources.tables import Tables
 
 # The simplification UDF runs in executor Python processes; ship it by value.
@@ -458,37 +458,71 @@ def check_spacing(spark: SparkSession, data_dir: str, min_distance: float = 1000
                        (F.col("nearest").isNull() | (F.col("nearest") > min_distance)).alias("spaced"))
 
 
-def rasterize_features(spark: SparkSession, data_dir: str, cell_deg: float = 1.0) -> DataFrame:
+def _areas_near_grids(areas: DataFrame, grids: DataFrame, tile: float = 1.0) -> DataFrame:
+    """Pairs (site_id, wdpa_pid) of a site grid and a polygon whose boxes meet,
+    found through shared tiles of ``tile`` degrees; only ids and boxes travel."""
+    def tiles(df: DataFrame, west: str, south: str, east: str, north: str) -> DataFrame:
+        across = F.sequence(*[F.floor(F.col(c) / tile) for c in (west, east)])
+        down = F.sequence(*[F.floor(F.col(c) / tile) for c in (south, north)])
+        return df.withColumn("_tx", F.explode(across)).withColumn("_ty", F.explode(down))
+
+    boxes = areas.select("wdpa_pid", *[v.alias(k) for k, v in geom_bounds("geometry").items()])
+    windows = coverage.grid_windows(grids).select("site_id", "west", "south", "east", "north")
+    pairs = tiles(boxes, "min_x", "min_y", "max_x", "max_y").join(
+        tiles(windows, "west", "south", "east", "north"), ["_tx", "_ty"])
+    meet = ((F.col("min_x") <= F.col("east")) & (F.col("max_x") >= F.col("west"))
+            & (F.col("min_y") <= F.col("north")) & (F.col("max_y") >= F.col("south")))
+    return pairs.where(meet).select("site_id", "wdpa_pid").distinct()
+
+
+def rasterize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paint the id of protected areas (newest release) into the cells of each
     site grid whose centre they cover; the later feature (greater wdpaid, then
-    wdpa_pid) wins. Candidate pairs come from an equi-join on coarse
-    ``cell_deg`` lon/lat tiles."""
-    from ecospark.plans.imagery import _pixel_centres
+    wdpa_pid) wins. Each grid row is filled between its crossings with the edges."""
     t = Tables(spark, data_dir)
-    sites = t.site_grids
-    cells = sites.select("site_id", F.explode(F.sequence(F.lit(0), F.col("grid_width") - 1)).alias("x"),
-                         "grid_height")
-    cells = cells.select("site_id", "x", F.explode(F.sequence(F.lit(0), F.col("grid_height") - 1))
-                         .alias("y"))
-    centres = _pixel_centres(cells, sites).select(
-        "site_id", "x", "y", "lon", "lat",
-        F.floor(F.col("lon") / cell_deg).cast("long").alias("_tx"),
-        F.floor(F.col("lat") / cell_deg).cast("long").alias("_ty"))
-    b = geom_bounds("geometry")
-    polys = _latest(t).select("wdpaid", "wdpa_pid", "geometry", *[v.alias(k) for k, v in b.items()])
-    tiles = polys.select("wdpaid", "wdpa_pid", "geometry", "min_y", "max_y", F.explode(F.sequence(
-        F.floor(F.col("min_x") / cell_deg).cast("long"),
-        F.floor(F.col("max_x") / cell_deg).cast("long"))).alias("_tx"))
-    tiles = tiles.select("wdpaid", "wdpa_pid", "geometry", "_tx", F.explode(F.sequence(
-        F.floor(F.col("min_y") / cell_deg).cast("long"),
-        F.floor(F.col("max_y") / cell_deg).cast("long"))).alias("_ty"))
-    located = spatial.locate_points(centres, tiles, ["_tx", "_ty"], ["site_id", "x", "y"],
-                                    ["wdpaid", "wdpa_pid"], "lon", "lat", "geometry")
-    hit = located.filter(F.col("inside") | F.col("on_boundary"))
-    return hit.groupBy("site_id", "x", "y").agg(
-        F.max(F.struct("wdpaid", "wdpa_pid")).alias("_w")).select(
-        "site_id", F.col("x").cast("int"), F.col("y").cast("int"), F.col("_w.wdpaid").alias("wdpaid"),
-        F.col("_w.wdpa_pid").alias("wdpa_pid"))
+    areas = _latest(t).select("wdpaid", "wdpa_pid", "geometry")
+    near = areas.join(_areas_near_grids(areas, t.site_grids), "wdpa_pid")
+    hit = coverage.covered_cells(t.site_grids, near, ["wdpaid", "wdpa_pid"], "geometry")
+    return hit.groupBy("site_id", "x", "y").agg(F.max(F.struct("wdpaid", "wdpa_pid")).alias("_w")).select(
+        "site_id", "x", "y", "_w.wdpaid", "_w.wdpa_pid")
+
+
+def plot_protection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many protected areas of the newest release cover each sample plot,
+    marine ones and other sites' included, and since when.
+
+    Polygons of one area count once; a plot on an edge is covered. With
+    ``out_dir`` the plots are written there as GeoJSON points with their key as id.
+    """
+    t = Tables(spark, data_dir)
+    plots = t.sample_plots.select("plot_key", "site_id", F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+    covered = coverage.covering_polygons(plots, _latest(t), ["plot_key"], ["wdpaid", "wdpa_pid", "status_yr"],
+                                         "lon", "lat", "geometry")
+    per_plot = covered.groupBy("plot_key").agg(F.count_distinct("wdpaid").alias("n_areas"),
+                                               F.min("status_yr").alias("since_year"))
+    out = plots.join(per_plot, "plot_key", "left").select(
+        "plot_key", "site_id", "lon", "lat", F.coalesce("n_areas", F.lit(0)).cast("long").alias("n_areas"), "since_year")
+    if out_dir:
+        out = cut_lineage(out)
+        write_features(out.withColumn("_point", point_geometry("lon", "lat")), out_dir, "_point",
+                       ["plot_key", "site_id", "n_areas", "since_year"], feature_id="plot_key")
+    return out
+
+
+def area_file_job(spark: SparkSession, feature_file: str, out_dir: str | None = None, country: str = "USA") -> DataFrame:
+    """Terrestrial protected areas of one country from a GeoJSON feature file in
+    WGS 84, in Web Mercator: attributes, size of the geometry and bounding box.
+    With ``out_dir`` the features are written there as GeoJSON in EPSG:3857."""
+    areas = scan_features(spark, feature_file, "wdpa_pid string, wdpaid long, name string, rep_area double, "
+                                               "marine string, parent_iso string")
+    kept = areas.where((F.col("marine") == "0") & (F.col("parent_iso") == country)).withColumn(
+        "geometry", project_geometry("geometry", web_mercator, 3857))
+    if out_dir:
+        kept = cut_lineage(kept)
+        write_features(kept, out_dir, "geometry", ["wdpa_pid", "wdpaid", "name", "rep_area"])
+    return kept.select("wdpa_pid", "wdpaid", "name", "rep_area", F.size("geometry.parts").cast("long").alias("n_parts"),
+                       F.size(all_vertices("geometry")).cast("long").alias("n_vertices"),
+                       *[v.alias(k) for k, v in geom_bounds("geometry").items()])
 
 
 # SQL statements (DuckDB, tables as views) stating what some of these jobs return.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ecospark.functions.columns import in_month_range, years_since_1970
 from ecospark.functions.geodesy import utm_forward, utm_inverse
 from ecospark.functions.indices import HARMONISED_BANDS, RAW_BANDS
+from ecospark.operators import coverage
 from ecospark.operators import raster as ras
 from ecospark.operators import spatial
 from ecospark.operators import stats
@@ -153,6 +154,21 @@ def _spatial_means(t: Tables, variables, name: str = "variable") -> DataFrame:
         F.avg("value").alias("mean"), F.count("value").alias("n_pixels"))
 
 
+def protection_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and year: mean growing-season NDVI of the yearly composite inside
+    the site's protected boundary, outside it, and the difference. Pixels are
+    placed by site_grids and belong to the side that holds their centre."""
+    t = Tables(spark, data_dir)
+    comp = yearly_composites(t).select("site_id", "year", "x", "y", "ndvi")
+    inside = coverage.covered_cells(t.site_grids, t.study_sites, [], "boundary").withColumn("inside", F.lit(True))
+    inner = F.coalesce("inside", F.lit(False))
+    out = comp.join(inside, ["site_id", "x", "y"], "left").groupBy("site_id", "year").agg(
+        F.avg(F.when(inner, F.col("ndvi"))).alias("ndvi_inside"), F.avg(F.when(~inner, F.col("ndvi"))).alias("ndvi_outside"),
+        F.count(F.when(inner, F.col("ndvi"))).alias("n_inside"), F.count(F.when(~inner, F.col("ndvi"))).alias("n_outside"))
+    return out.select("site_id", "year", "ndvi_inside", "ndvi_outside",
+                      (F.col("ndvi_inside") - F.col("ndvi_outside")).alias("difference"), "n_inside", "n_outside")
+
+
 def extreme_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and index: spatial mean of each yearly composite, and the years
     with the highest and lowest mean (earliest year on a tie)."""

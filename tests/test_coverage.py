@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from ecospark.operators.coverage import covering_polygons, lattice_spans
+from ecospark.operators.coverage import covered_cells, covering_polygons, lattice_spans
+from ecospark.plans.imagery import _pixel_centres
 from ecospark.sources.tables import GEOM
 
 
@@ -80,3 +81,25 @@ def test_lattice_points_inside_match_a_point_test(spark):
             for y in range(-30, 50):
                 covered, on_edge = _covers(scaled, x, y)
                 assert on_edge or ((name, x, y) in got) == covered
+
+
+def _grid(spark, *rows):
+    return spark.createDataFrame(rows, "site_id long, utm_epsg int, grid_x0 double, grid_y0 double, cell_size double, "
+                                       "grid_width int, grid_height int")
+
+
+def test_grid_cells_match_a_test_of_every_centre(spark):
+    grids = _grid(spark, (1, 32631, 480_000.0, 100_000.0, 1500.0, 60, 70), (2, 32733, 300_000.0, 9_000_000.0, 900.0, 20, 30))
+    ring = _ring((2.85, 0.1), (3.6, 0.3), (3.2, 0.9), (2.9, 0.85))
+    hole = _ring((3.0, 0.4), (3.2, 0.45), (3.1, 0.7))
+    far = _ring((-170.0, -80.0), (170.0, -80.0), (170.0, 80.0), (-170.0, 80.0))
+    polygons = spark.createDataFrame([(1, "park", ("Polygon", 4326, [[ring, hole]])), (1, "far", ("Polygon", 4326, [[far]])),
+                                      (2, "far", ("Polygon", 4326, [[far]])), (2, "park", ("Polygon", 4326, [[ring]]))],
+                                     f"site_id long, name string, geom {GEOM.simpleString()}")
+    got = {tuple(r) for r in covered_cells(grids, polygons, ["name"], "geom").collect()}
+    cells = grids.selectExpr("site_id", "explode(sequence(0, grid_width - 1)) AS x", "grid_height").selectExpr(
+        "site_id", "x", "explode(sequence(0, grid_height - 1)) AS y")
+    centres = _pixel_centres(cells, grids).collect()
+    expected = {(c.site_id, name, c.x, c.y) for c in centres for name, parts in (("park", [[ring, hole]]), ("far", [[far]]))
+                if _covers(parts if c.site_id == 1 or name == "far" else [[ring]], c.lon, c.lat)[0]}
+    assert got == expected and len(got) > 4200 + 600
