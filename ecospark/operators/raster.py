@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecospark.functions.indices import HARMONISED_BANDS, RAW_BANDS, evi, harmonised_band, ndvi
+from ecospark.session import deal_over_tasks
 
 # Scene cloud-cover limits in percent, per sensor.
 DEFAULT_CLOUD_LIMITS = {"LT05": 20.0, "LE07": 20.0, "LC08": 10.0}
@@ -177,7 +178,7 @@ def gaussian_pass(cells: DataFrame, keys: Sequence[str], value: str, axis: str,
     other = "y" if axis == "x" else "x"
     n, t = F.col(size_col), F.col(axis)
     line = Window.partitionBy(*keys, other).orderBy(t).rangeBetween(-radius, radius)
-    framed = cells.select(*keys, axis, other, size_col, F.collect_list(
+    framed = deal_over_tasks(cells, *keys, other).select(*keys, axis, other, size_col, F.collect_list(
         F.struct(t.alias("i"), F.col(value).alias("v"))).over(line).alias("_near"))
     taps = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(wt / total).alias("w"))
                      for k, wt in zip(range(-radius, radius + 1), weights)])

@@ -60,6 +60,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def deal_over_tasks(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hashed by ``keys`` over as many tasks as shuffles have. Adaptive
+    execution joins small partitions into one task, which is wrong for steps
+    that are work for the processor rather than for the disk."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def ship_by_value(module: ModuleType) -> None:
     """Pickle the functions of ``module`` by value when they are sent to
     executors (pandas UDFs), so executors need not have the package installed."""

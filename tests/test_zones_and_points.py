@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ecospark.functions.geodesy import utm_forward
-from ecospark.operators.zones import ward_zones
+from ecospark.operators.zones import merge_regions, ward_zones
 from ecospark.plans import points
-from ecospark.sources.tables import Tables
+from ecospark.plans import terrain as terrain_jobs
+from ecospark.sources.tables import SCHEMAS, Tables
 
 
 def test_ward_zones_split_two_plateaus(spark):
@@ -51,6 +52,52 @@ def test_ward_zones_are_connected(spark):
     assert list(means.sort_values().index) == [0, 1, 2]
 
 
+def _terrain(width: int, height: int, seed: int = 14) -> dict[tuple[int, int], float]:
+    rng = np.random.default_rng(seed)
+    return {(x, y): float(300 * np.sin(x / 9) * np.cos(y / 7) + 3 * x + rng.normal(scale=4))
+            for x in range(width) for y in range(height)}
+
+
+def test_zones_in_pieces_are_about_as_pure_as_one_merge(spark):
+    terrain = _terrain(50, 40)
+    ids = {place: i for i, place in enumerate(terrain)}
+    near = {i: {ids[n] for n in ((x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)) if n in ids} for (x, y), i in ids.items()}
+    root = merge_regions({ids[p]: [1.0, v] for p, v in terrain.items()}, near, 3)
+
+    def within(zone_of):
+        values = pd.Series(terrain).groupby(zone_of)
+        return float((values.var(ddof=0) * values.count()).sum())
+    cells = spark.createDataFrame([(1, *p, v) for p, v in terrain.items()], "site_id long, x int, y int, value double")
+    # Small tiles and few regions, so that merging takes three rounds.
+    out = ward_zones(cells, "value", k=3, finish_at=12, tile=4).toPandas().set_index(["x", "y"])["zone"]
+    assert within(out.to_dict()) <= 1.25 * within({p: root[i] for p, i in ids.items()})
+
+
+def test_islands_use_up_zones(spark):
+    rows = [(1, x, y, float(x)) for x in range(6) for y in range(5)] + [(1, 30, 30, 500.0), (1, 40, 2, 900.0)]
+    rows += [(2, 3 * i, 0, float(i)) for i in range(5)] + [(3, 0, 0, None)]
+    cells = spark.createDataFrame(rows, "site_id long, x int, y int, value double")
+    zones = ward_zones(cells, "value", k=4, tile=4).groupBy("site_id").agg(F.count_distinct("zone").alias("n")).collect()
+    assert {r.site_id: r.n for r in zones} == {1: 4, 2: 5}
+    assert ward_zones(cells.limit(0), "value").count() == 0
+
+
+def test_zone_shares_add_up(spark, tmp_path):
+    rows = [(site, x, y, None if x == y == 3 else 100.0 if site == 2 else v) for site in (1, 2) for (x, y), v in _terrain(20, 18).items()]
+    spark.createDataFrame(rows, SCHEMAS["terrain_cells"]).write.parquet(str(tmp_path / "terrain_cells.parquet"))
+    sites = [tuple({"site_id": i, "grid_width": 20, "grid_height": 18}.get(c) for c in SCHEMAS["study_sites"].names) for i in (1, 2)]
+    spark.createDataFrame(sites, SCHEMAS["study_sites"]).write.parquet(str(tmp_path / "study_sites.parquet"))
+    got = terrain_jobs.zone_purity(spark, str(tmp_path)).toPandas()
+    # Smoothing leaves out the cells around the void, so they belong to no zone.
+    zoned = {(r.x, r.y) for r in terrain_jobs.elevation_zones(spark, str(tmp_path)).collect()}
+    values = pd.Series([r[3] for r in rows if r[0] == 1 and r[1:3] in zoned])
+    one, flat = got[got.site_id == 1], got[got.site_id == 2]
+    assert one.n_cells.sum() == len(values) and np.allclose(one.site_variance, values.var(ddof=0))
+    between = (one.n_cells * (one.mean_elevation - values.mean()) ** 2).sum() / (len(values) * values.var(ddof=0))
+    assert np.isclose(one.within_share.sum() + between, 1) and one.within_share.between(0, 1).all()
+    assert flat.within_share.isna().all() and (flat.site_variance == 0).all()
+
+
 def test_rank_within_groups_matches_pandas(spark):
     rng = np.random.default_rng(13)
     pdf = pd.DataFrame({"g": rng.integers(0, 4, 500), "u": rng.random(500), "id": np.arange(500)})
