@@ -27,6 +27,11 @@ def decode_ordinal_date(text: str | Column) -> Column:
     return F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1)
 
 
+def utc(ts: str | Column) -> Column:
+    """A timestamp whose date parts are those of UTC in any session time zone."""
+    return F.to_utc_timestamp(col(ts), F.current_timezone())
+
+
 def month_end(d: str | Column) -> Column:
     return F.last_day(col(d))
 

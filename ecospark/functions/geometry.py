@@ -79,6 +79,13 @@ def all_vertices(geom: str | Column) -> Column:
     return F.flatten(F.flatten(col(geom)["parts"]))
 
 
+def box_geometry(west: str, south: str, east: str, north: str) -> Column:
+    """The Polygon of a box given by four columns in longitude and latitude."""
+    ring = F.array(*[F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (
+        (west, south), (east, south), (east, north), (west, north), (west, south))])
+    return F.struct(F.lit("Polygon").alias("kind"), F.lit(4326).alias("epsg"), F.array(F.array(ring)).alias("parts"))
+
+
 def project_geometry(geom: str | Column, project, epsg: int) -> Column:
     """The geometry with every vertex moved by ``project(x, y)`` -> (x, y)."""
     def vertex(p):

@@ -58,7 +58,7 @@ def lattice_spans(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "row", "run.first", "run.last").where("first < last"))
 
 
-def _short_pieces(edges: DataFrame, longest: float) -> DataFrame:
+def short_pieces(edges: DataFrame, longest: float) -> DataFrame:
     """Edges cut into pieces of at most ``longest`` on either axis; neighbours
     keep exactly the same ends."""
     x1, y1, x2, y2 = (F.col(c) for c in EDGE_ENDS)
@@ -101,7 +101,7 @@ def covered_cells(grids: DataFrame, polygons: DataFrame, poly_ids: Sequence[str]
                                       "grid_height", "west", "south", "east", "north")
     edges = polygons.select("site_id", *poly_ids, F.explode(geom_edges(geom)).alias("_e")).select(
         "site_id", *poly_ids, *[f"_e.{c}" for c in EDGE_ENDS])
-    pieces = _short_pieces(edges, longest).join(site, "site_id")
+    pieces = short_pieces(edges, longest).join(site, "site_id")
 
     def lattice(x: str, y: str) -> tuple[Column, Column]:
         lon = F.greatest("west", F.least("east", F.col(x)))

@@ -93,17 +93,15 @@ def polygons_meet(a: DataFrame, b: DataFrame, on: Sequence[str], a_ids: Sequence
                     F.col(geom_a)["parts"][0][0][0].alias("_a0"),
                     *[v.alias(f"a_{k}") for k, v in ab.items()])
     right = b.select(*on, geom_edges(geom_b).alias("_be"),
-                     F.col(geom_b)["parts"][0][0][0].alias("_b0"),
+                     F.transform(F.col(geom_b)["parts"], lambda part: part[0][0]).alias("_b0"),
                      *[v.alias(f"b_{k}") for k, v in bb.items()])
     pairs = left.join(right, list(on)).filter(
         (F.col("a_min_x") <= F.col("b_max_x")) & (F.col("b_min_x") <= F.col("a_max_x"))
         & (F.col("a_min_y") <= F.col("b_max_y")) & (F.col("b_min_y") <= F.col("a_max_y")))
-    # b's first vertex inside a (even-odd over a's few edges, in the row).
-    b0x, b0y = F.col("_b0")["x"], F.col("_b0")["y"]
-    b0_in_a = F.aggregate("_ae", F.lit(0), lambda acc, e: acc + F.when(
-        ((e["y1"] > b0y) != (e["y2"] > b0y))
-        & (b0x < e["x1"] + (b0y - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])), 1)
-        .otherwise(0)) % 2 == 1
+    # The first vertex of any part of b inside a (even-odd over a's few edges, in the row).
+    b0_in_a = F.exists("_b0", lambda v: F.size(F.filter("_ae", lambda e: (
+        (e["y1"] > v["y"]) != (e["y2"] > v["y"]))
+        & (v["x"] < e["x1"] + (v["y"] - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])))) % 2 == 1)
     rows = pairs.select(*on, *a_ids, "_ae", "_a0", b0_in_a.alias("_b0_in_a"),
                         F.explode("_be").alias("_e"))
     ex1, ey1, ex2, ey2 = (F.col(f"_e.{c}") for c in ("x1", "y1", "x2", "y2"))

@@ -16,12 +16,12 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType
 from pyspark.sql.window import Window
 
-from ecospark.functions.columns import seeded_uniform
+from ecospark.functions.columns import seeded_uniform, utc
 from ecospark.functions.geodesy import (geodesic_distance_m, meridian_degree_m,
                                         parallel_degree_m, utm_forward, web_mercator)
-from ecospark.functions.geometry import (all_vertices, geom_area, geom_bounds, geom_centroid,
+from ecospark.functions.geometry import (all_vertices, box_geometry, geom_area, geom_bounds, geom_centroid,
                                          geom_geo_area, part_area, project_geometry, ring_area)
-from ecospark.operators import coverage, spatial
+from ecospark.operators import coverage, raster, spatial
 from ecospark.session import cut_lineage, ship_by_value
 from ecospark.sources.features import point_geometry, scan_features, write_features
 from ecospark.sources.tables import Tables
@@ -301,6 +301,30 @@ def box_buffers(spark: SparkSession, data_dir: str, r: float = 30.0) -> DataFram
                         (F.col("latitude") + dlat).alias("max_lat"))
 
 
+def download_regions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, margin: float = 1000.0,
+                         cloud_limit: float = 20.0, years: tuple[int, int] = (1986, 2020)) -> DataFrame:
+    """Per site: the square that covers its boundary with ``margin`` metres to spare,
+    and how many clear scenes of ``years`` a download for it would fetch. With
+    ``out_dir`` the squares are written there as GeoJSON."""
+    t = Tables(spark, data_dir)
+    box = t.study_sites.select("site_id", *[v.alias(k) for k, v in geom_bounds("boundary").items()])
+    half = (F.ceil("longest_m") + margin) / 2
+    square = box_edge_lengths(spark, data_dir).join(box, "site_id").select(
+        "site_id", half.alias("half_side"), ((F.col("min_x") + F.col("max_x")) / 2).alias("_lon"),
+        ((F.col("min_y") + F.col("max_y")) / 2).alias("_lat"))
+    dlon, dlat = F.col("half_side") / parallel_degree_m("_lat"), F.col("half_side") / meridian_degree_m("_lat")
+    regions = cut_lineage(square.select(
+        "site_id", "half_side", (F.col("_lon") - dlon).alias("min_lon"), (F.col("_lat") - dlat).alias("min_lat"),
+        (F.col("_lon") + dlon).alias("max_lon"), (F.col("_lat") + dlat).alias("max_lat"))
+        .withColumn("region", box_geometry("min_lon", "min_lat", "max_lon", "max_lat")))
+    if out_dir:
+        write_features(regions, out_dir, "region", ["site_id", "half_side"])
+    clear = raster.filter_cloudy_scenes(t.scenes, cloud_limit).where(F.year(utc("acquired_at")).between(*years))
+    counts = spatial.polygons_meet(clear, regions, ["site_id"], ["scene_id"], "footprint", "region").groupBy(
+        "site_id").agg(F.count(F.lit(1)).alias("n_scenes"))
+    return regions.drop("region").join(counts, "site_id", "left").fillna(0, ["n_scenes"])
+
+
 @pandas_udf(ArrayType(BooleanType()))
 def _douglas_peucker_mask(xs: pd.Series, ys: pd.Series, tol: pd.Series) -> pd.Series:
     """Kept-vertex mask of the Douglas-Peucker simplification of each closed ring."""
@@ -419,11 +443,7 @@ def write_area_sample(t: Tables, pts: DataFrame, out_dir: str) -> None:
                 "loc_id").repartition("wdpaid")
      .write.mode("overwrite").partitionBy("wdpaid").option("header", True)
      .csv(f"{out_dir}/points"))
-    boxes = _area_boxes(t).select("wdpaid", F.struct(
-        F.lit("Polygon").alias("kind"), F.lit(4326).alias("epsg"), F.array(F.array(F.array(*[
-            F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in (
-                ("min_x", "min_y"), ("max_x", "min_y"), ("max_x", "max_y"), ("min_x", "max_y"),
-                ("min_x", "min_y"))]))).alias("parts")).alias("box"))
+    boxes = _area_boxes(t).select("wdpaid", box_geometry("min_x", "min_y", "max_x", "max_y").alias("box"))
     write_features(boxes, f"{out_dir}/boxes", "box", ["wdpaid"])
 
 

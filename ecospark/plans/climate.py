@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ecospark.functions.columns import (in_month_range, meteorological_season_name,
                                         meteorological_season_start, season_of_quarter)
+from ecospark.operators import stats
 from ecospark.operators import timeseries as ts
 from ecospark.plans import common
 from ecospark.sources.tables import Tables
@@ -94,6 +95,29 @@ def herd_winter_job(spark: SparkSession, data_dir: str, closed: str = "right") -
                     F.coalesce("n_months", F.lit(0)).alias("n_months"), "livestock"))
 
 
+def winter_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: does the herd shrink after cold winters, and which winter cost most?
+
+    A winter counts when its temperature and the livestock of its year and the
+    next are known. r and slope (per degree C) relate the relative change of the
+    herd to the winter's median minimum temperature.
+    """
+    winters = herd_winter_job(spark, data_dir).where("winter_tmmn IS NOT NULL AND livestock <> 0")
+    after = Tables(spark, data_dir).herd_counts.groupBy("site_id", (F.col("year") - 1).alias("winter_year")).agg(
+        F.max("livestock").alias("_next")).where("_next IS NOT NULL")
+    rows = winters.join(after, ["site_id", "winter_year"]).select(
+        "site_id", "winter_year", "winter_tmmn", (F.col("_next") / F.col("livestock") - 1).alias("change"))
+    warm, change = F.col("winter_tmmn"), F.col("change")
+    varied = F.min(warm) < F.max(warm)
+    worst = F.min(F.struct(change.alias("change"), "winter_year"))
+    return rows.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("n_winters"),
+        F.when(varied & (F.min(change) < F.max(change)), stats.pearson("winter_tmmn", "change")).alias("r"),
+        F.when(varied, F.try_divide(F.covar_pop(warm, change), F.var_pop(warm))).alias("slope"), worst.alias("_w")
+    ).select("site_id", "n_winters", "r", "slope", F.col("_w.winter_year").alias("worst_winter"),
+             F.col("_w.change").alias("worst_change"))
+
+
 def resample_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plot and year over the plot's own span: mean temperatures and drought
     index, summed precipitation (0 for none) and months with any value."""

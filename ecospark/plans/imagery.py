@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ecospark.functions.columns import in_month_range, years_since_1970
+from ecospark.functions.columns import in_month_range, utc, years_since_1970
 from ecospark.functions.geodesy import utm_forward, utm_inverse
 from ecospark.functions.indices import HARMONISED_BANDS, RAW_BANDS
 from ecospark.operators import coverage
@@ -15,6 +16,8 @@ from ecospark.operators import raster as ras
 from ecospark.operators import spatial
 from ecospark.operators import stats
 from ecospark.operators import timeseries as ts
+from ecospark.session import cut_lineage
+from ecospark.sources.exports import write_observations
 from ecospark.sources.tables import Tables
 
 INDEX_VARS = ("ndvi", "evi")
@@ -39,7 +42,7 @@ def _pixels_of(t: Tables, scenes: DataFrame) -> DataFrame:
 
 
 def _acquired_in(first_year: int, last_year: int):
-    return F.year("acquired_at").between(first_year, last_year)
+    return F.year(utc("acquired_at")).between(first_year, last_year)
 
 
 def _with_scene(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -130,8 +133,8 @@ def yearly_composites(t: Tables, years: tuple[int, int] = (1986, 2020)) -> DataF
     """Per site, year and pixel: growing-season median of every band and index."""
     season = t.study_sites.select("site_id", "season_start_month", "season_end_month")
     in_season = t.scenes.filter(_acquired_in(*years)).join(season, "site_id").filter(
-        in_month_range(F.month("acquired_at"), "season_start_month", "season_end_month"))
-    kept = collection(t, scenes=in_season).withColumn("year", F.year("acquired_at"))
+        in_month_range(F.month(utc("acquired_at")), "season_start_month", "season_end_month"))
+    kept = collection(t, scenes=in_season).withColumn("year", F.year(utc("acquired_at")))
     return ras.median_composite(kept, ["site_id", "year", "x", "y"], COMPOSITE_VARS)
 
 
@@ -219,7 +222,7 @@ def true_color(spark: SparkSession, data_dir: str, gamma: float = 1.0,
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, pixel and calendar month: median NDVI over all years."""
     coll = collection(Tables(spark, data_dir), ras.SCRIPT_CLOUD_LIMITS, le07_years=None)
-    out = coll.groupBy("site_id", F.month("acquired_at").alias("month"), "x", "y").agg(
+    out = coll.groupBy("site_id", F.month(utc("acquired_at")).alias("month"), "x", "y").agg(
         F.median("ndvi").alias("ndvi"), F.count("ndvi").alias("n"))
     return out.filter(F.col("n") > 0).select("site_id", "month", "x", "y", "ndvi", "n")
 
@@ -245,10 +248,10 @@ def monthly_stack(t: Tables, cloud_limit: float = 20.0, years_back: int = 2,
     scenes = ras.filter_cloudy_scenes(t.scenes, cloud_limit)
     if target_year is not None:
         scenes = scenes.filter(_acquired_in(target_year - years_back, target_year))
-    y = F.year("acquired_at")
+    y = F.year(utc("acquired_at"))
     rows = ras.harmonise(
         _pixels_of(t, scenes).join(scenes.select(*SCENE_META, "site_id"), "scene_id"),
-        ["site_id", "x", "y", F.month("acquired_at").alias("month"),
+        ["site_id", "x", "y", F.month(utc("acquired_at")).alias("month"),
          F.explode(F.sequence(y, y + years_back)).alias("target_year")])
     if target_year is not None:
         rows = rows.filter(F.col("target_year") == target_year)
@@ -278,7 +281,7 @@ def monthly_stack_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def completeness(t: Tables, cloud_limit: float = 20.0, years_back: int = 2,
                  years: tuple[int, int] = (1984, 2023)) -> DataFrame:
     scenes = ras.filter_cloudy_scenes(t.scenes, cloud_limit)
-    y = F.year("acquired_at")
+    y = F.year(utc("acquired_at"))
     # Pixels shrink to one row of flags per scene, year and month before they
     # spread over target years; repeated pixels don't change a flag.
     def present(df: DataFrame, *keys, flag=lambda b: F.col(b)) -> DataFrame:
@@ -287,7 +290,7 @@ def completeness(t: Tables, cloud_limit: float = 20.0, years_back: int = 2,
     px = ras.harmonise(t.scene_pixels.join(scenes.select("scene_id", "sensor"), "scene_id"), ["scene_id"])
     flags = present(px, "scene_id", flag=lambda b: F.col(b).isNotNull()).join(
         scenes.select("scene_id", "site_id", "acquired_at"), "scene_id")
-    monthly = present(flags, "site_id", y.alias("year"), F.month("acquired_at").alias("month"))
+    monthly = present(flags, "site_id", y.alias("year"), F.month(utc("acquired_at")).alias("month"))
     spread = monthly.withColumn("target_year", F.explode(F.sequence("year", F.col("year") + years_back)))
     per_month = present(spread, "site_id", "target_year", "month")
     layers = per_month.groupBy("site_id", "target_year").agg(F.sum(sum(
@@ -317,7 +320,7 @@ def mosaic(spark: SparkSession, data_dir: str, offset_years: int = 2,
     """Per site, target year and pixel: the most recent unmasked value of each
     band within the target year and ``offset_years`` before it."""
     t = Tables(spark, data_dir)
-    y = F.year("acquired_at")
+    y = F.year(utc("acquired_at"))
     lo, hi = F.greatest(y, F.lit(years[0])), F.least(y + offset_years, F.lit(years[1]))
     scenes = t.scenes.filter(lo <= hi)
     px = ras.harmonise(t.scene_pixels.drop("site_id").join(scenes.select(*SCENE_META, "site_id"), "scene_id"),
@@ -332,6 +335,85 @@ def mosaic(spark: SparkSession, data_dir: str, offset_years: int = 2,
     return out.select("site_id", F.col("target_year").cast("int"), "x", "y", *HARMONISED_BANDS)
 
 
+def fine_mosaic_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, cell: float = 10.0,
+                    offset_years: int = 2) -> DataFrame:
+    """Each site's newest mosaic in cells of ``cell`` metres, by nearest pixel.
+
+    The mosaic is that of the year of the site's latest scene: per band, the most
+    recent unmasked value of that year and ``offset_years`` before it. Each pixel is
+    spread over the cells whose centre it holds. With ``out_dir`` it is written by site.
+    """
+    t = Tables(spark, data_dir)
+    y = F.year(utc("acquired_at"))
+    newest = t.scenes.groupBy("site_id").agg(F.max(y).alias("target_year"))
+    scenes = t.scenes.join(newest, "site_id").where(y >= F.col("target_year") - offset_years)
+    px = ras.harmonise(t.scene_pixels.drop("site_id").join(scenes.select(*SCENE_META, "site_id", "target_year"), "scene_id"),
+                       ["site_id", "target_year", "scene_id", "x", "y", "acquired_at"])
+    latest = px.groupBy("site_id", "target_year", "x", "y").agg(*[
+        F.max(F.when(F.col(b).isNotNull(), F.struct("acquired_at", "scene_id", b)))[b].alias(b) for b in HARMONISED_BANDS])
+    sized = latest.join(t.study_sites.select("site_id", "cell_size"), "site_id")
+
+    def source(fine: F.Column) -> F.Column:
+        return F.floor((fine + 0.5) * cell / F.col("cell_size"))
+
+    def targets(axis: str) -> F.Column:
+        # A cell more on either side, so that rounding can't lose one; the rule itself decides.
+        first = F.greatest(F.lit(0), F.floor(F.col(axis) * F.col("cell_size") / cell) - 1).cast("int")
+        last = F.ceil((F.col(axis) + 1) * F.col("cell_size") / cell).cast("int")
+        return F.filter(F.sequence(first, last), lambda fine: source(fine) == F.col(axis))
+    out = sized.withColumn("fine_x", F.explode(targets("x"))).withColumn("fine_y", F.explode(targets("y"))).select(
+        "site_id", "target_year", "fine_x", "fine_y", *HARMONISED_BANDS)
+    if out_dir:
+        out = cut_lineage(out)
+        (out.repartition("site_id", F.floor(F.col("fine_y") / 1024)).write.mode("overwrite")
+         .partitionBy("site_id").parquet(out_dir))
+    return out
+
+
+def peak_change_job(spark: SparkSession, data_dir: str, cloud_limit: float = 31.0) -> DataFrame:
+    """Per site, pixel and decade: median and mean NDVI from 15 June to 15 August,
+    and the change of the median since the decade before."""
+    t = Tables(spark, data_dir)
+    day = F.date_format(utc("acquired_at"), "MMdd")
+    scenes = ras.filter_cloudy_scenes(t.scenes, cloud_limit).where(day.between("0615", "0815"))
+    px = ras.with_indices(ras.harmonise(
+        _pixels_of(t, scenes).join(scenes.select(*SCENE_META, "site_id"), "scene_id"),
+        ["site_id", "x", "y", (F.floor(F.year(utc("acquired_at")) / 10) * 10).cast("int").alias("decade")]))
+    out = px.where("ndvi IS NOT NULL").groupBy("site_id", "x", "y", "decade").agg(
+        F.median("ndvi").alias("ndvi_median"), F.avg("ndvi").alias("ndvi_mean"), F.count("ndvi").alias("n_values"))
+    before = Window.partitionBy("site_id", "x", "y").orderBy("decade").rangeBetween(-10, -10)
+    return out.withColumn("change", F.col("ndvi_median") - F.max("ndvi_median").over(before))
+
+
+def plot_observations_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          threshold: int = 20) -> DataFrame:
+    """Sample every scene at every plot: the clean vegetation observations that
+    ``normalize_veg_exports`` gives, taken from the pixels themselves.
+
+    A plot has a row for each scene of its site with a pixel there; NDVI and EVI
+    are NULL under clouds (score unknown or above ``threshold``). With ``out_dir``
+    the table is written there by year.
+    """
+    t = Tables(spark, data_dir)
+    e, n = utm_forward("longitude", "latitude", F.col("utm_epsg"))
+    plots = t.sample_plots.join(t.site_grids, "site_id").select(
+        "site_id", F.col("plot_key").alias("loc_id"), F.col("longitude").alias("lon"), F.col("latitude").alias("lat"),
+        F.floor((e - F.col("grid_x0")) / F.col("cell_size")).alias("x"),
+        F.floor((F.col("grid_y0") - n) / F.col("cell_size")).alias("y"))
+    # Only pixels that hold a plot reach the dedupe shuffle.
+    held = t.scene_pixels.join(plots.select("site_id", "x", "y").distinct(), ["site_id", "x", "y"], "left_semi")
+    px = held.drop("site_id").dropDuplicates(list(PIXEL_KEY)).join(t.scenes.select(*SCENE_META, "site_id"), "scene_id")
+    px = ras.with_indices(ras.harmonise(px, ["site_id", "x", "y", "scene_id", "acquired_at", "cloud"]))
+    clear = F.col("cloud") <= threshold
+    out = plots.join(px, ["site_id", "x", "y"]).select(
+        "loc_id", F.to_date(utc("acquired_at")).alias("date"), F.col("scene_id").alias("img_id"),
+        *[F.when(clear, F.col(v)).alias(v) for v in INDEX_VARS], "lon", "lat")
+    if out_dir:
+        out = cut_lineage(out)
+        write_observations(out, out_dir)
+    return out
+
+
 def window_composite(spark: SparkSession, data_dir: str, month: int = 7, day: int = 15,
                      years: tuple[int, int] = (1985, 2023), monthwindow: int = 1,
                      cloud_limit: float = 5.0, statistic: str = "min") -> DataFrame:
@@ -340,7 +422,7 @@ def window_composite(spark: SparkSession, data_dir: str, month: int = 7, day: in
     acquired in [target - monthwindow months, target + monthwindow months)."""
     combine = {"min": F.min, "median": F.median, "mean": F.avg}[statistic]
     t = Tables(spark, data_dir)
-    d = F.to_date("acquired_at")
+    d = F.to_date(utc("acquired_at"))
     reach = monthwindow // 12 + 1
     near = ras.filter_cloudy_scenes(t.scenes, cloud_limit).select(
         *SCENE_META, "site_id", F.explode(F.sequence(F.year(d) - reach, F.year(d) + reach)).alias("_ty"))
@@ -358,12 +440,12 @@ def complete_images(spark: SparkSession, data_dir: str) -> DataFrame:
     covers every cell of the site grid."""
     t = Tables(spark, data_dir)
     idx = ras.with_indices(_harmonised(t))
-    per_cell = idx.groupBy("site_id", F.year("acquired_at").alias("year"),
-                           F.month("acquired_at").alias("month"), "x", "y").agg(
+    per_cell = idx.groupBy("site_id", F.year(utc("acquired_at")).alias("year"),
+                           F.month(utc("acquired_at")).alias("month"), "x", "y").agg(
         F.median("ndvi").alias("ndvi"))
     valid = per_cell.groupBy("site_id", "year", "month").agg(F.count("ndvi").alias("n_valid"))
-    months = t.scenes.select("site_id", F.year("acquired_at").alias("year"),
-                             F.month("acquired_at").alias("month")).distinct()
+    months = t.scenes.select("site_id", F.year(utc("acquired_at")).alias("year"),
+                             F.month(utc("acquired_at")).alias("month")).distinct()
     grid = t.study_sites.select("site_id", (F.col("grid_width") * F.col("grid_height"))
                                 .cast("long").alias("n_cells"))
     out = months.join(valid, ["site_id", "year", "month"], "left").join(grid, "site_id", "left")
@@ -376,7 +458,7 @@ def scene_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and sensor, scene counts overall (month NULL) and per month,
     first and last date and the sorted distinct dates."""
     sc = Tables(spark, data_dir).scenes.select(
-        "site_id", "sensor", F.to_date("acquired_at").alias("date"))
+        "site_id", "sensor", F.to_date(utc("acquired_at")).alias("date"))
     sc = sc.withColumn("month", F.month("date"))
     out = sc.rollup("site_id", "sensor", "month").agg(
         F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_scenes"),

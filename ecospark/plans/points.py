@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ecospark.functions.columns import seeded_uniform
-from ecospark.functions.geodesy import utm_forward
-from ecospark.functions.geometry import geom_area, geom_bounds
-from ecospark.operators import spatial, stats
+from ecospark.functions.geodesy import utm_forward, utm_inverse
+from ecospark.functions.geometry import geom_area, geom_bounds, geom_edges
+from ecospark.operators import coverage, spacing, spatial, stats
 from ecospark.operators.ensemble import clean_gcm_rows
 from ecospark.plans import common, projections, vegetation
 from ecospark.session import cut_lineage
@@ -79,7 +79,8 @@ def random_points_in_sites(sites: DataFrame, n: int, seed: int = 42,
     fall inside its boundary, by rejection from its box; rows are
     (site_id, k, lon, lat, utm_epsg). Each site draws batches sized from its
     own ratio of boundary area to box area, topped up in further rounds until
-    it has all. Sites whose boundary has no area have no rows."""
+    it has all. A site drops out when a whole batch misses, so boundaries without
+    area have no rows and slivers may have fewer."""
     want = int(n * (1 + spare))
     b = geom_bounds("boundary")
     ratio = geom_area("boundary") / ((b["max_x"] - b["min_x"]) * (b["max_y"] - b["min_y"]))
@@ -91,7 +92,8 @@ def random_points_in_sites(sites: DataFrame, n: int, seed: int = 42,
         got = cut_lineage(_inside(_candidates(todo, round_no, seed), todo))
         found = got if found is None else cut_lineage(found.unionByName(got))
         have = found.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
-        todo = sized.join(have.filter(F.col("_n") >= want), "site_id", "left_anti")
+        todo = todo.join(got.select("site_id").distinct(), "site_id", "left_semi").join(
+            have.filter(F.col("_n") >= want), "site_id", "left_anti")
         if todo.isEmpty():
             break
     # Keep exactly the first `want` inside draws, so the pool does not depend on batch sizes.
@@ -111,55 +113,26 @@ def random_points(spark: SparkSession, data_dir: str, n: int = 300, seed: int =
 
 def spaced_points_in_sites(sites: DataFrame, n: int = 300, min_distance: float = 1000.0,
                            seed: int = 42, pool_factor: float = 10.0) -> DataFrame:
-    """Per site, the first n candidates (in draw order) that are more than
-    ``min_distance`` metres (site UTM) from every earlier accepted candidate.
-
-    Equal to the sequential rule: conflict edges join candidates closer than
-    the limit (grid-cell equi-join), then rounds accept every undecided
-    candidate with no undecided earlier neighbour and reject the neighbours of
-    accepted ones (Blelloch, Fineman and Shun 2012). The pool holds
-    ``pool_factor * n`` inside candidates; a site that cannot fit n points in
-    it reports the shortfall.
+    """Per site, n random points that are more than ``min_distance`` metres (site
+    UTM) from every earlier one.
+
+    The first ``pool_factor * n`` draws inside a site are tried in order; where they
+    don't suffice, further points are drawn in the room that is left. A shortfall
+    means that the site is full. A site without any point has one row without it.
     """
     pool = random_points_in_sites(sites, n, seed, spare=pool_factor - 1)
     e, nn = utm_forward("lon", "lat", F.col("utm_epsg"))
-    pts = cut_lineage(pool.select("site_id", "k", "lon", "lat", e.alias("_e"), nn.alias("_n")))
-    cell = F.lit(min_distance)
-    cells = pts.select("site_id", "k", "_e", "_n", F.floor(F.col("_e") / cell).cast("long").alias("_cx"),
-                       F.floor(F.col("_n") / cell).cast("long").alias("_cy"))
-    offs = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
-                     for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    probe = cells.select("site_id", F.col("k").alias("a"), F.col("_e").alias("_ae"),
-                         F.col("_n").alias("_an"), F.explode(offs).alias("_o"), "_cx", "_cy").select(
-        "site_id", "a", "_ae", "_an", (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
-        (F.col("_cy") + F.col("_o.dy")).alias("_cy"))
-    edges = probe.join(cells, ["site_id", "_cx", "_cy"]).filter(
-        (F.col("k") < F.col("a"))
-        & (F.hypot(F.col("_ae") - F.col("_e"), F.col("_an") - F.col("_n")) <= min_distance)
-    ).select("site_id", "a", F.col("k").alias("earlier"))
-    edges = cut_lineage(edges)
-    state = cut_lineage(pts.select("site_id", "k", F.lit(None).cast("boolean").alias("accepted")))
-    while True:  # each round decides at least the earliest undecided candidate of every site
-        undecided = state.filter(F.col("accepted").isNull()).select("site_id", "k")
-        if undecided.isEmpty():
-            break
-        live_earlier = edges.join(undecided.select("site_id", F.col("k").alias("earlier")),
-                                  ["site_id", "earlier"], "left_semi")
-        blocked = live_earlier.select("site_id", F.col("a").alias("k")).distinct()
-        roots = undecided.join(blocked, ["site_id", "k"], "left_anti")
-        out_e = edges.join(roots.select("site_id", F.col("k").alias("earlier")), ["site_id", "earlier"])
-        killed = out_e.select("site_id", F.col("a").alias("k")).distinct()
-        upd = (state.join(roots.withColumn("_acc", F.lit(True)), ["site_id", "k"], "left")
-               .join(killed.withColumn("_rej", F.lit(True)), ["site_id", "k"], "left"))
-        state = cut_lineage(upd.select("site_id", "k", F.coalesce(
-            "accepted", F.when(F.col("_acc"), True).when(F.col("_rej"), False)).alias("accepted")))
-    kept = state.filter("accepted").join(pts, ["site_id", "k"])
-    w = Window.partitionBy("site_id").orderBy("k")
-    first_n = kept.withColumn("point_id", F.row_number().over(w) - 1).filter(F.col("point_id") < n)
-    counts = first_n.groupBy("site_id").agg(F.count(F.lit(1)).alias("_c"))
-    return first_n.join(counts, "site_id").select(
-        "site_id", F.col("point_id").cast("int"), "k", "lon", "lat",
-        (F.lit(n) - F.col("_c")).alias("shortfall"))
+    draws = pool.select("site_id", "k", "lon", "lat", e.alias("e"), nn.alias("n"))
+    pieces = coverage.short_pieces(sites.select("site_id", "utm_epsg", F.explode(geom_edges("boundary")).alias("_e")).select(
+        "site_id", "utm_epsg", *[f"_e.{c}" for c in coverage.EDGE_ENDS]), 0.01)
+    ends = [utm_forward(x, y, F.col("utm_epsg")) for x, y in (("x1", "y1"), ("x2", "y2"))]
+    edges = pieces.select("site_id", *[v.alias(c) for c, v in zip(coverage.EDGE_ENDS, (*ends[0], *ends[1]))])
+    kept = cut_lineage(spacing.spaced_points(draws, edges, n, min_distance, seed))
+    counts = kept.groupBy("site_id").agg(F.count(F.lit(1)).alias("_c"))
+    lon, lat = utm_inverse("e", "n", F.col("utm_epsg"))
+    return (sites.select("site_id", "utm_epsg").join(counts, "site_id", "left").join(kept, "site_id", "left").select(
+        "site_id", "point_id", "k", F.coalesce("lon", lon).alias("lon"), F.coalesce("lat", lat).alias("lat"),
+        (F.lit(n) - F.coalesce("_c", F.lit(0))).alias("shortfall")))
 
 
 def spaced_points(spark: SparkSession, data_dir: str, n: int = 300,
@@ -176,10 +149,10 @@ def point_selection_job(spark: SparkSession, data_dir: str, out_dir: str | None
     t = Tables(spark, data_dir)
     pts = spaced_points_in_sites(t.study_sites, n, min_distance)
     out = pts.join(t.study_sites.select("site_id", "alias"), "site_id").select(
-        "site_id", "point_id", F.concat_ws("_", "alias", (F.col("point_id") + 1).cast("string"))
+        "site_id", "point_id", F.concat("alias", F.lit("_"), (F.col("point_id") + 1).cast("string"))
         .alias("loc_id"), "lon", "lat", "shortfall")
     if out_dir:
-        (out.select("site_id", F.col("lon").alias("Longitude"), F.col("lat").alias("Latitude"), "loc_id")
+        (out.where("point_id IS NOT NULL").select("site_id", F.col("lon").alias("Longitude"), F.col("lat").alias("Latitude"), "loc_id")
          .repartition("site_id").write.mode("overwrite").partitionBy("site_id")
          .option("header", True).csv(out_dir))
     return out

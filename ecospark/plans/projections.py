@@ -6,10 +6,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ecospark.operators import ensemble as ens
+from ecospark.operators import stats
 from ecospark.operators import timeseries as ts
 from ecospark.plans import climate, common
+from ecospark.session import cut_lineage
+from ecospark.sources.runs import encode_name, scan_runs
 from ecospark.sources.tables import Tables
 
 SERIES = list(ens.SERIES)
@@ -39,6 +43,87 @@ def gcm_spatial_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         "site_id", "scenario", "model", "date", "tasmin", "tasmax", "pr", "n_locations")
 
 
+def gcm_files_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Join the CSV files of climate-model runs in ``folder`` and report, per run and
+    location, what they lack.
+
+    Scenario and model come from the file names. n_missing counts the months
+    without a row between the first and last month of the scenario, n_incomplete
+    the dates on which a measure is missing. With ``out_dir`` the joined rows are
+    written there by scenario, repeats included.
+    """
+    rows = scan_runs(spark, folder)
+    if out_dir:
+        # Names may hold anything, so the table's folders are named as the files are.
+        (rows.withColumn("run_scenario", encode_name("scenario")).repartition("run_scenario", "model", F.year("img_date"))
+         .write.mode("overwrite").partitionBy("run_scenario").parquet(out_dir))
+    month = F.year("img_date") * 12 + F.month("img_date")
+    broken = F.greatest(*[F.coalesce(F.isnan(v) | F.col(v).isNull(), F.lit(True)) for v in ens.GCM_VARS])
+    # Repeats shrink to one row a date before anything is counted.
+    dates = rows.groupBy("scenario", "model", "location", "img_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(broken).alias("_broken"))
+    runs = dates.groupBy("scenario", "model", "location").agg(
+        F.sum("_n").alias("n_rows"), F.min("img_date").alias("first_date"), F.max("img_date").alias("last_date"),
+        F.count_distinct(month).alias("_months"), F.count(F.when(F.col("_broken"), 1)).alias("n_incomplete"))
+    whole = Window.partitionBy("scenario")
+    span = F.round(F.months_between(F.trunc(F.max("last_date").over(whole), "month"),
+                                    F.trunc(F.min("first_date").over(whole), "month"))) + 1
+    return runs.select("scenario", "model", "location", "n_rows", "first_date", "last_date",
+                       (span - F.col("_months")).cast("long").alias("n_missing"), "n_incomplete")
+
+
+# Model variable: the observed variable that it stands for.
+OBSERVED = {"tasmin": "tmmn", "tasmax": "tmmx", "pr": "pr"}
+
+
+def _beside_observed(t: Tables) -> DataFrame:
+    """Monthly model values of each site, in degrees C and mm a month, with the
+    observed medians of the same month as ``observed_<variable>`` where known."""
+    model = ens.spatial_mean(_clean(t)).withColumn("pr", F.col("pr") * F.dayofmonth(F.last_day("date")))
+    observed = common.monthly_site_climate(t).select(
+        "site_id", F.col("img_date").alias("date"), *[F.col(o).alias(f"observed_{v}") for v, o in OBSERVED.items()])
+    return model.join(observed, ["site_id", "date"], "left")
+
+
+def gcm_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, scenario, model and variable: mean departure of the model's months
+    from observed climate, its root mean square and the correlation of the two."""
+    pairs = _beside_observed(Tables(spark, data_dir)).select(*SERIES, "model", F.explode(F.array(*[
+        F.struct(F.lit(v).alias("variable"), F.col(v).alias("m"), F.col(f"observed_{v}").alias("o")) for v in OBSERVED
+    ])).alias("_p")).select(*SERIES, "model", "_p.*").where("m IS NOT NULL AND o IS NOT NULL")
+    gap = F.col("m") - F.col("o")
+    varied = (F.min("m") < F.max("m")) & (F.min("o") < F.max("o"))
+    return pairs.groupBy(*SERIES, "model", "variable").agg(
+        F.count(F.lit(1)).alias("n_months"), F.avg(gap).alias("bias"), F.sqrt(F.avg(gap * gap)).alias("rmse"),
+        F.when(varied, stats.pearson("m", "o")).alias("r"))
+
+
+def corrected_projection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Projections freed of each model's own bias, in degrees C and mm a month.
+
+    For each calendar month, the months that model and observation share tell how
+    far apart they are on average; temperatures are shifted and precipitation is
+    scaled by that. Where they share none, the value is NULL. With ``out_dir`` the
+    table is written there by scenario and model.
+    """
+    run = [*SERIES, "model", "month"]
+    both = _beside_observed(Tables(spark, data_dir)).withColumn("month", F.month("date"))
+    means = []
+    for v in OBSERVED:
+        shared = F.col(v).isNotNull() & F.col(f"observed_{v}").isNotNull()
+        means += [F.avg(F.when(shared, F.col(v))).alias(f"_m_{v}"),
+                  F.avg(F.when(shared, F.col(f"observed_{v}"))).alias(f"_o_{v}")]
+    rows = both.join(both.groupBy(*run).agg(*means), run)
+    shifted = [(F.col(v) - F.col(f"_m_{v}") + F.col(f"_o_{v}")).alias(v) for v in ("tasmin", "tasmax")]
+    out = rows.select(*SERIES, "model", "date", *shifted,
+                      F.try_divide(F.col("pr") * F.col("_o_pr"), F.col("_m_pr")).alias("pr"))
+    if out_dir:
+        out = cut_lineage(out)
+        (out.repartition("scenario", "model", "site_id").write.mode("overwrite")
+         .partitionBy("scenario", "model").parquet(out_dir))
+    return out
+
+
 def gcm_monthly(spark: SparkSession, data_dir: str, month_range: tuple[int, int] = (6, 8),
                 year_range: tuple[int, int] = (2006, 2100)) -> DataFrame:
     """Per model, year and month within inclusive ranges: mean temperatures and

@@ -182,6 +182,23 @@ def land_cover_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*cols)
 
 
+def land_cover_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and classification scheme: how many plots moved from which class in
+    their first classified year to which in their last, and their share."""
+    t = Tables(spark, data_dir)
+    ends = []
+    for k in range(1, 6):
+        known = F.when(F.col(f"lc_type{k}").isNotNull(), F.col("img_date"))
+        ends += [F.min_by(f"lc_type{k}", known).alias(f"_from{k}"), F.max_by(f"lc_type{k}", known).alias(f"_to{k}")]
+    plots = t.sample_plots.select(F.col("plot_key").alias("location"), "site_id")
+    moves = t.land_cover.groupBy("location").agg(*ends).join(plots, "location").select("site_id", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("scheme"), F.col(f"_from{k}").alias("from_class"), F.col(f"_to{k}").alias("to_class"))
+        for k in range(1, 6)])))
+    counted = moves.where("from_class IS NOT NULL").groupBy("site_id", "scheme", "from_class", "to_class").agg(
+        F.count(F.lit(1)).alias("n_plots"))
+    return counted.withColumn("share", F.col("n_plots") / F.sum("n_plots").over(Window.partitionBy("site_id", "scheme")))
+
+
 def _mode_smallest(c: str) -> F.Column:
     """Most frequent non-NULL value; the smallest value wins a tie."""
     return F.mode(c, deterministic=True)

@@ -125,3 +125,36 @@ def test_spaced_points_follow_the_sequential_rule(spark, small_dir):
         mine = got[got.site_id == site].sort_values("point_id")
         assert list(mine["k"]) == [r.k for r in kept]
         assert (mine["shortfall"] == n - len(kept)).all()
+
+
+def _site(spark, *rings, site=7):
+    row = {"site_id": site, "utm_epsg": 32631, "boundary": ("Polygon", 4326, [list(rings)]), "alias": "s"}
+    return spark.createDataFrame([tuple(row.get(c) for c in SCHEMAS["study_sites"].names)], SCHEMAS["study_sites"])
+
+
+def _square(low, high):
+    return [(low, low), (high, low), (high, high), (low, high), (low, low)]
+
+
+def test_a_shortfall_means_that_no_spot_is_free(spark):
+    # About 11 x 11 km with a hole: far fewer than 300 points fit.
+    site = _site(spark, _square(3.0, 3.1), _square(3.02, 3.05))
+    got = points.spaced_points_in_sites(site, 300, 1000.0, pool_factor=1.0)
+    e, n = utm_forward("lon", "lat", F.lit(32631))
+    at = got.select("lon", "lat", "shortfall", e.alias("e"), n.alias("n")).toPandas()
+    assert (at.shortfall == 300 - len(at)).all() and 60 < len(at) < 160
+    gaps = np.hypot(at.e.values[:, None] - at.e.values, at.n.values[:, None] - at.n.values)
+    assert gaps[~np.eye(len(at), dtype=bool)].min() > 1000.0
+    lon, lat = (a.ravel() for a in np.meshgrid(np.linspace(3.0005, 3.0995, 100), np.linspace(3.0005, 3.0995, 100)))
+    spots = spark.createDataFrame(pd.DataFrame({"lon": lon, "lat": lat})).select("lon", "lat", e.alias("e"), n.alias("n")).toPandas()
+    spots = spots[~(spots.lon.between(3.019, 3.051) & spots.lat.between(3.019, 3.051))]
+    nearest = np.hypot(spots.e.values[:, None] - at.e.values, spots.n.values[:, None] - at.n.values).min(1)
+    assert nearest.max() <= 1000.0 + 10
+
+
+def test_sites_without_area_have_a_row(spark):
+    flat = [(3.0, 3.0), (3.1, 3.1), (3.0, 3.0)]
+    twice = [_square(3.0, 3.1), _square(3.0, 3.1)]  # the hole takes all of it
+    both = _site(spark, flat).unionByName(_site(spark, *twice, site=8))
+    got = points.spaced_points_in_sites(both, 5).collect()
+    assert [(r.site_id, r.point_id, r.lon, r.shortfall) for r in sorted(got)] == [(7, None, None, 5), (8, None, None, 5)]
