@@ -317,3 +317,16 @@ SELECT PlotKey, season, year, avg(tmmn) AS tmmn, avg(tmmx) AS tmmx, sum(pr) AS p
        avg(pdsi) AS pdsi, count(*) AS n_months
 FROM seasons GROUP BY PlotKey, season, year
 """
+
+WINTER_LOSS_SQL = f"""
+WITH w AS ({HERD_WINTER_SQL}),
+herd AS (SELECT site_id, year, max(livestock) AS livestock FROM herd_counts GROUP BY ALL),
+c AS (SELECT w.site_id, w.winter_year, w.winter_tmmn AS t, n.livestock / w.livestock::DOUBLE - 1 AS change
+      FROM w JOIN herd n ON n.site_id = w.site_id AND n.year = w.winter_year + 1
+      WHERE w.winter_tmmn IS NOT NULL AND w.livestock <> 0 AND n.livestock IS NOT NULL)
+SELECT site_id, count(*) AS n_winters,
+       CASE WHEN min(t) < max(t) AND min(change) < max(change) THEN corr(change, t) END AS r,
+       CASE WHEN min(t) < max(t) THEN regr_slope(change, t) END AS slope,
+       arg_min(winter_year, (change, winter_year)) AS worst_winter, min(change) AS worst_change
+FROM c GROUP BY site_id
+"""

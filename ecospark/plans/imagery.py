@@ -652,3 +652,15 @@ SELECT m.site_id, CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS m
 FROM months m LEFT JOIN valid v USING (site_id, year, month)
 LEFT JOIN study_sites st USING (site_id)
 """
+
+PEAK_CHANGE_SQL = f"""
+WITH i AS ({SPECTRAL_INDICES_SQL}),
+v AS (SELECT s.site_id, i.x, i.y, CAST(year(timezone('UTC', s.acquired_at)) // 10 * 10 AS INTEGER) AS decade, i.ndvi
+      FROM i JOIN scenes s USING (scene_id)
+      WHERE coalesce(s.cloud_cover, 100) < 31 AND i.ndvi IS NOT NULL
+        AND strftime(timezone('UTC', s.acquired_at), '%m%d') BETWEEN '0615' AND '0815'),
+d AS (SELECT site_id, x, y, decade, median(ndvi) AS ndvi_median, avg(ndvi) AS ndvi_mean, count(*) AS n_values
+      FROM v GROUP BY ALL)
+SELECT d.*, d.ndvi_median - b.ndvi_median AS change
+FROM d LEFT JOIN d b ON b.site_id = d.site_id AND b.x = d.x AND b.y = d.y AND b.decade = d.decade - 10
+"""

@@ -424,3 +424,33 @@ LEFT JOIN last_obs l ON l.site_id = s.site_id AND l.variable = s.variable
 
 # The ensemble-mean slope per century; the same result as the trend job.
 SEASONAL_TRENDS_SQL = GCM_TREND_SQL
+
+# Model months in degrees C and mm beside the observed medians of the site.
+BESIDE_OBSERVED_SQL = f"""
+SELECT m.site_id, m.scenario, m.model, m.date, m.tasmin, m.tasmax, m.pr * day(last_day(m.date)) AS pr,
+       o.tmmn AS o_tasmin, o.tmmx AS o_tasmax, o.pr AS o_pr
+FROM ({GCM_SPATIAL_MEAN_SQL}) m
+LEFT JOIN ({climate.MONTHLY_SITE_CLIMATE_SQL}) o ON o.site_id = m.site_id AND o.img_date = m.date
+"""
+
+GCM_BIAS_SQL = f"""
+WITH b AS ({BESIDE_OBSERVED_SQL}),
+p AS (SELECT site_id, scenario, model, 'tasmin' AS variable, tasmin AS m, o_tasmin AS o FROM b
+      UNION ALL SELECT site_id, scenario, model, 'tasmax', tasmax, o_tasmax FROM b
+      UNION ALL SELECT site_id, scenario, model, 'pr', pr, o_pr FROM b)
+SELECT site_id, scenario, model, variable, count(*) AS n_months, avg(m - o) AS bias,
+       sqrt(avg((m - o) * (m - o))) AS rmse, CASE WHEN min(m) < max(m) AND min(o) < max(o) THEN corr(m, o) END AS r
+FROM p WHERE m IS NOT NULL AND o IS NOT NULL GROUP BY ALL
+"""
+
+CORRECTED_PROJECTION_SQL = f"""
+WITH b AS (SELECT *, month(date) AS month FROM ({BESIDE_OBSERVED_SQL})),
+c AS (SELECT site_id, scenario, model, month,
+             avg(tasmin) FILTER (o_tasmin IS NOT NULL) AS m1, avg(o_tasmin) FILTER (tasmin IS NOT NULL) AS o1,
+             avg(tasmax) FILTER (o_tasmax IS NOT NULL) AS m2, avg(o_tasmax) FILTER (tasmax IS NOT NULL) AS o2,
+             avg(pr) FILTER (o_pr IS NOT NULL) AS m3, avg(o_pr) FILTER (pr IS NOT NULL) AS o3
+      FROM b GROUP BY ALL)
+SELECT site_id, scenario, model, date, tasmin - m1 + o1 AS tasmin, tasmax - m2 + o2 AS tasmax,
+       CASE WHEN m3 <> 0 THEN pr * o3 / m3 END AS pr
+FROM b JOIN c USING (site_id, scenario, model, month)
+"""

@@ -379,3 +379,14 @@ SELECT c.site_id, CAST(c.percentile AS INTEGER) AS percentile, c.target, c.loc_i
 FROM cand c JOIN sample_plots p ON p.plot_key = c.loc_id
 WHERE c.r <= 2
 """
+
+LAND_COVER_CHANGE_SQL = """
+WITH long AS (
+  SELECT location, img_date, unnest([1, 2, 3, 4, 5]) AS scheme,
+         unnest([lc_type1, lc_type2, lc_type3, lc_type4, lc_type5]) AS class FROM land_cover),
+ends AS (SELECT location, scheme, arg_min(class, img_date) AS from_class, arg_max(class, img_date) AS to_class
+         FROM long WHERE class IS NOT NULL GROUP BY ALL),
+n AS (SELECT site_id, scheme, from_class, to_class, count(*) AS n_plots
+      FROM ends JOIN sample_plots p ON p.plot_key = location GROUP BY ALL)
+SELECT *, n_plots / sum(n_plots) OVER (PARTITION BY site_id, scheme) AS share FROM n
+"""

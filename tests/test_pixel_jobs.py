@@ -35,7 +35,10 @@ def catalogue(spark, tmp_path_factory) -> str:
     pixels = [(i, 1, x, y, *bands, 0, 0) for i, *_, cells in SCENES for (x, y), bands in cells.items()]
     site = {"site_id": 1, "alias": "a", "season_start_month": 5, "season_end_month": 9, "boundary": _square(0.0, 1.0),
             "utm_epsg": 32631, "cell_size": 30.0, "grid_width": 2, "grid_height": 1}
-    rows = {"scenes": scenes, "scene_pixels": [*pixels, pixels[0]],
+    # Pixel 0 lies west of the boundary's eastern edge at 1 degree, pixel 1 east of it.
+    grids = [(1, 32631, 275_000.0, 56_000.0, 2000.0, 2, 1)]
+    plots = [(k, 1, f"a_{k}", 0.5, lon, None, None) for k, lon in ((1, 0.99), (2, 1.004), (3, 1.5))]
+    rows = {"site_grids": grids, "sample_plots": plots, "scenes": scenes, "scene_pixels": [*pixels, pixels[0]],
             "study_sites": [tuple(site.get(c) for c in SCHEMAS["study_sites"].names)]}
     for name, values in rows.items():
         spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
@@ -91,3 +94,51 @@ def test_window_composite_takes_scenes_around_the_date(spark, catalogue, statist
     assert _rows(narrow, F.year("target_date"), "blue", "n_scenes") == {(2000, 110, 1), (2014, 2, 1)}
     wide = imagery.window_composite(spark, catalogue, monthwindow=2, cloud_limit=6.0, statistic=statistic)
     assert (2000, 0, blue, 2) in _rows(wide, F.year("target_date"), "x", "blue", "n_scenes")
+
+
+def test_greenness_inside_and_outside_the_boundary(spark, catalogue):
+    got = {r.year: r for r in imagery.protection_effect_job(spark, catalogue).collect()}
+    assert set(got) == {2000, 2012, 2014}
+    assert (got[2012].n_inside, got[2012].n_outside, got[2012].difference) == (1, 1, 0.0)
+    assert (got[2014].n_inside, got[2014].n_outside, got[2014].ndvi_outside, got[2014].difference) == (1, 0, None, None)
+    assert got[2014].ndvi_inside == pytest.approx((5 - 4) / (5 + 4))
+
+
+def test_fine_mosaic_repeats_each_pixel(spark, catalogue, tmp_path):
+    got = imagery.fine_mosaic_job(spark, catalogue, str(tmp_path))
+    late = {(2014, x, y, 2) for x in range(3) for y in range(3)}
+    assert _rows(got, "target_year", "fine_x", "fine_y", "blue") == late | {(2014, x, y, 7) for x in range(3, 6) for y in range(3)}
+    assert _rows(spark.read.parquet(str(tmp_path)).where("fine_x < 3"), "target_year", "fine_x", "fine_y", "blue") == late
+    # 7 doesn't divide 30: a cell belongs to the pixel that holds its centre.
+    odd = _rows(imagery.fine_mosaic_job(spark, catalogue, cell=7.0), "fine_x", "fine_y", "blue")
+    assert odd == {(x, y, 2 if (x + 0.5) * 7 < 30 else 7) for x in range(9) for y in range(4) if (x + 0.5) * 7 < 60 and (y + 0.5) * 7 < 30}
+
+
+def test_plots_are_sampled_in_every_scene(spark, catalogue, tmp_path):
+    got = imagery.plot_observations_job(spark, catalogue, str(tmp_path))
+    rows = {(r.loc_id, r.img_id): r for r in got.collect()}
+    assert set(rows) == {(1, i) for i, *_ in SCENES} | {(2, "striped")} and got.count() == len(rows)
+    june = rows[1, "june"]
+    assert (str(june.date), june.ndvi, june.lon, june.lat) == ("2000-06-10", pytest.approx(10 / 70), 0.99, 0.5)
+    assert rows[1, "striped"].ndvi is None
+    assert spark.read.parquet(str(tmp_path)).where("year = 2000").count() == 4
+
+
+def test_years_are_those_of_utc(spark, catalogue):
+    """Midnight of 10 January in UTC is still the day before in Honolulu."""
+    def dates():
+        return _rows(imagery.plot_observations_job(spark, catalogue), "loc_id", "img_id", F.col("date").cast("string"))
+    here = dates()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Honolulu")
+    try:
+        assert dates() == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_written_composites_can_be_read_by_site_and_year(spark, catalogue, tmp_path):
+    imagery.yearly_composite_job(spark, catalogue, str(tmp_path / "yearly"))
+    imagery.monthly_stack_job(spark, catalogue, str(tmp_path / "monthly"))
+    yearly = spark.read.parquet(str(tmp_path / "yearly")).where("site_id = 1 AND year = 2014")
+    assert _rows(yearly, "x", "blue", "n_scenes") == {(0, 2.0, 1)}
+    assert spark.read.parquet(str(tmp_path / "monthly/stack")).where("target_year = 2014 AND month = 7").count() == 1
