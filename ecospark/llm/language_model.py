@@ -22,11 +22,9 @@ from numpy.lib.stride_tricks import as_strided
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecospark.llm.common import table, tokenizer_path
+from ecospark.llm.common import PATTERN, table, tokenizer_path
 from ecospark.session import cut_lineage
 
-#: How the tokenizer splits text before it merges bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_WORD = b"\n"  # never a word, as words hold no white space
 SCORED = ("doc_id long, n_tokens long, n_common long, common_sum double, score double, rare array<long>")
 
@@ -289,7 +287,7 @@ def rank_runs(docs: DataFrame, tokenizer_file: str, rank: np.ndarray, length: in
                 words = words_of(text)
                 if len(known) > 400_000:
                     known.clear()
-                for w in set(words) - known.keys():
+                for w in {w for w in words if w not in known}:
                     known[w] = rank[subwords(encoding, w)].tobytes()
                 parts += [*map(known.__getitem__, words), end]
             joined = b"".join(parts)
@@ -359,7 +357,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, common_words: int = 200_00
                 if len(ids) > 400_000:
                     ids.clear()
                     weight.clear()
-                for w in {w for words in texts for w in words} - ids.keys():
+                for w in {w for words in texts for w in words if w not in ids}:
                     ids[w] = np.array(subwords(encoding, w), np.int32).tobytes()
                     weight[w] = np.log10(known.get(word_hash(w), np.nan) + 0.5)
                 weight[END_WORD] = np.log10(known.get(word_hash(END_WORD), np.nan) + 0.5)

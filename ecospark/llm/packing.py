@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import heapq
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ecospark.llm.common import table, tokenizer_path
+from ecospark.llm.common import PATTERN, table, tokenizer_path
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long, sequence_cost double")
@@ -22,38 +22,30 @@ END = np.array([0], "<u4").tobytes()
 
 
 class TextEncoder:
-    """Token ids of whole texts as little-endian 32-bit bytes.
+    """Token ids of whole texts as little-endian 32-bit bytes, as the tokenizer file
+    at ``path`` gives them without added special tokens; the strings of special
+    tokens in a text become their ids.
 
-    Byte-level BPE never merges across a single space that follows other text,
-    so texts are encoded space by space and the ids of each part are kept for
-    its next use. Texts with white space before a space are encoded whole.
+    The file's vocabulary is also a table of merge ranks, which a plainer encoder
+    works through several times faster. Runs of white space too long for it are
+    left to the tokenizer itself.
     """
 
-    joined_space = re.compile(r"\s ")
-
-    def __init__(self, path: str, keep: int = 150_000) -> None:
+    def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.keep = keep
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), 500):
-            some = [None if self.joined_space.search(t) else t.split(" ") for t in texts[at:at + 500]]
-            if len(self.parts) > self.keep:
-                self.parts.clear()
-            new = list({p for parts in some if parts for p in parts[1:]} - self.parts.keys())
-            self.parts.update(zip(new, self._encode([" " + p for p in new])))
-            for text, parts in zip(texts[at:at + 500], some):
-                if parts is None:
-                    yield self._encode([text])[0]
-                else:
-                    first = self._encode(parts[:1])[0] if parts[0] else b""
-                    yield first + b"".join(map(self.parts.__getitem__, parts[1:]))
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # The vocabulary writes bytes that aren't printable as letters from 256 on.
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*shown}))}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        self.encoding = tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
 
 def attention_cost(length: int, linear: float = 1.0, quadratic: float = 1 / 1024) -> float:
@@ -101,7 +93,7 @@ def pack_lengths(lengths: list[int], capacity: int) -> list[list[tuple[int, int,
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
-                   pool_tokens: int = 2_000_000) -> DataFrame:
+                   pool_tokens: int = 2_000_000, with_ids: bool = False) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of ``capacity`` tokens.
 
     A document is its text's ids and a closing id 0, which is all that a null
@@ -110,10 +102,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
     Returns a row per piece; every id lies in exactly one piece, repeated rows
     are packed as often as they come, and no sequence needs padding: each holds
     ``capacity`` tokens or a smaller power of two. ``capacity`` must itself be
-    a power of two.
+    a power of two. With ``with_ids``, each piece also carries its token ids.
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
+    columns = PIECES + ", ids array<int>" * with_ids
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(tokenizer_file)
@@ -129,19 +122,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
                 cost = sum(attention_cost(n) for *_, n in sequence)
                 for d, start, n in sequence:
                     doc_id, ids = pool[d]
-                    rows.append((doc_id, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), len(ids) // 4,
-                                 next_id, offset, size, cost))
+                    piece = ids[4 * start:4 * (start + n)]
+                    rows.append((doc_id, start, n, zlib.crc32(piece), len(ids) // 4, next_id, offset, size, cost)
+                                + (np.frombuffer(piece, "<i4"),) * with_ids)
                     offset += n
                 next_id += 1
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")])
             frame["doc_id"] = frame["doc_id"].astype("Int64")
             return frame
 
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
-            for doc_id, tokens in zip(ids, encoder.encode(texts)):
-                pool.append((doc_id, tokens + END))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                tokens = encoder.encode(text or "")
+                pool.append((None if pd.isna(doc_id) else int(doc_id), tokens + END))
                 held += len(tokens) // 4 + 1
                 if held >= pool_tokens:
                     yield flush()
@@ -149,7 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
         if pool:
             yield flush()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, columns)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,27 +16,28 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def whole_ids(texts):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_parts_encode_as_the_whole_text():
+def test_ids_are_those_of_the_tokenizer():
     r = random.Random(3)
     texts = [t or "" for t in odd_texts()]
-    texts += ["".join(r.choices(["a", "b'll", "'S", " ", "\n", "\t", "é", "12", "!?", " ", " ", "\x1c", "\x85"], k=30))
-              for _ in range(400)]
-    got = [np.frombuffer(b, "<u4").tolist() for b in TextEncoder(PATH, keep=50).encode(texts)]
+    texts += ["".join(r.choices(["a", "b'll", "'S", " ", "\n", "\t", "é", "12", "!?", " ", " ", "\x1c", "\x85", "<|endoftext|>", "\U0001f600"], k=30))
+              for _ in range(400)] + [" " * 1_000_000 + "x"]
+    encoder = TextEncoder(PATH)
+    got = [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts]
     assert got == whole_ids(texts)
 
 
 def test_pieces_cover_every_document(spark):
     texts = odd_texts() + [prose(i, 20 * i) for i in range(40)]
     ids = [np.array(i + [0], "<u4") for i in whole_ids([t or "" for t in texts])]
-    pieces = pack_documents(frame(spark, texts).coalesce(2), PATH, pool_tokens=20_000).collect()
+    pieces = pack_documents(frame(spark, texts).coalesce(2), PATH, pool_tokens=20_000, with_ids=True).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         assert p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start:p.start + p.length].tobytes())
         assert p.doc_tokens == len(ids[p.doc_id])
+        assert p.ids == ids[p.doc_id][p.start:p.start + p.length].tolist()
         by_doc[p.doc_id].append((p.start, p.length))
         by_sequence[p.sequence_id].append((p.offset, p.length))
     for i, tokens in enumerate(ids):
