@@ -42,8 +42,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of sequences of 1,024 tokens."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Pieces of sequences of 1,024 tokens, with their token ids."""
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
@@ -56,7 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of ``data_dir``."""
+    """Apply all stages to the documents table of ``data_dir``.
+
+    Null texts are treated as empty and repeated rows as one document, as each
+    stage says; no documents give no pieces.
+    """
     folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = table(spark, data_dir, "documents")
     for n, (_, stage) in enumerate(STAGES):
