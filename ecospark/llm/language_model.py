@@ -53,7 +53,7 @@ class AttentionModel:
     follow their training frequency.
     """
 
-    def __init__(self, counts: Counter, n_ids: int, size: int = 32, hidden: int = 48, groups: int = 32, members: int = 32,
+    def __init__(self, counts: Counter, n_ids: int, size: int = 16, hidden: int = 32, groups: int = 32, members: int = 32,
                  step: int = 16, seed: int = 1) -> None:
         r = np.random.default_rng(seed)
         self.size, self.groups, self.members, self.context, self.step = size, groups, members, step, step
@@ -73,15 +73,14 @@ class AttentionModel:
         i, j = np.arange(step)[:, None] + step, np.arange(2 * step)[None]
         self.distance, self.later = np.clip(i - j, 0, None), np.where(j > i, np.float32(-1e9), np.float32(0))
 
-    def _attend(self, x: np.ndarray, absent: np.ndarray) -> tuple:
-        """Attention of each window's last ``step`` positions over all before them."""
-        p = self.p
-        q, k, v = x[:, self.context:] @ p["query"], x @ p["key"], x @ p["value"]
-        s = q @ k.transpose(0, 2, 1) * np.float32(0.25) + (p["near"][self.distance] + self.later) + absent[:, None]
+    def _shares(self, q: np.ndarray, k: np.ndarray) -> np.ndarray:
+        """How the last ``step`` positions of each window share their attention over all before them."""
+        s = q @ k.transpose(0, 2, 1)
+        s += self.p["near"][self.distance] + self.later
         s -= s.max(-1, keepdims=True)
         np.exp(s, out=s)
         s /= s.sum(-1, keepdims=True)
-        return q, k, v, s, s @ v
+        return s
 
     def state(self) -> np.ndarray:
         """All that training changes, as one row of numbers."""
@@ -95,13 +94,14 @@ class AttentionModel:
                 at += v.size
         self.trained = float(state[-1])
 
-    def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.015, seed: int = 2, part: int = 0, parts: int = 1) -> int:
+    def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 256, rate: float = 0.015, seed: int = 2, part: int = 0, parts: int = 1) -> int:
         """Adam with each of ``ids`` as a goal once, in windows in random order;
         ``ids`` is a run of ranks in which texts are joined by their ends. Windows
         may reach into the text before. A short run is gone through again until
         ``steps`` are done, four times at most, lest it be learnt by heart. Of
         ``parts`` equal parts of this, only ``part`` is done. Returns its number of steps."""
         r, p, width = np.random.default_rng(seed), self.p, self.context + self.step
+        size, hidden, heads = self.size, p["in"].shape[1], p["query"].shape[1]
         if len(ids) < self.step:
             return 0
         starts = np.minimum(np.arange(0, len(ids), self.step), len(ids) - self.step)
@@ -116,37 +116,41 @@ class AttentionModel:
             self.trained += 1
             t = self.trained
             x_ids, y = ids[at[:, :-1]], ids[at[:, self.context + 1:]].ravel()
-            x = p["embed"][x_ids]
-            q, k, v, s, a = self._attend(x, np.zeros(x_ids.shape, np.float32))
-            joined = np.concatenate([x[:, self.context:], a], -1).reshape(-1, 2 * self.size)
-            h = np.maximum(joined @ p["in"] + p["in_bias"], 0)
+            # Projections depend on one token alone, so they are made per rank and looked up.
+            own = np.hstack([p["embed"] @ p["in"][:size] + p["in_bias"], p["embed"] @ p["query"] * np.float32(0.25)])
+            seen = np.hstack([p["embed"] @ p["key"], p["embed"] @ p["value"]])
+            here, past = own[x_ids[:, self.context:]], seen[x_ids]
+            q, k, v = here[..., -heads:], past[..., :heads], past[..., heads:]
+            s = self._shares(q, k)
+            a = (s @ v).reshape(-1, size)
+            h = np.maximum(here[..., :-heads].reshape(-1, hidden) + a @ p["in"][size:], 0)
             group, n = np.minimum(y // self.members, self.groups), len(y)
-            known = np.flatnonzero(group < self.groups)
             g_out = _softmax(h @ p["group"] + p["group_bias"])
             g_out[np.arange(n), group] -= 1
             grad = {"group": h.T @ g_out / n, "group_bias": g_out.sum(0) / n, "member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
             dh = g_out @ p["group"].T
-            for c in np.unique(group[known]):
-                rows = known[group[known] == c]
-                m_out = _softmax(h[rows] @ p["member"][c] + p["member_bias"][c])
-                m_out[np.arange(len(rows)), y[rows] % self.members] -= 1
-                grad["member"][c], grad["member_bias"][c] = h[rows].T @ m_out / n, m_out.sum(0) / n
-                dh[rows] += m_out @ p["member"][c].T
+            by_group = np.argsort(group.astype(np.uint8), kind="stable")
+            edges = np.searchsorted(group[by_group], np.arange(self.groups + 1)).tolist()
+            for c, (low, high) in enumerate(pairwise(edges)):
+                if low < high:
+                    rows = by_group[low:high]
+                    known = h[rows]
+                    m_out = _softmax(known @ p["member"][c] + p["member_bias"][c])
+                    m_out[np.arange(len(rows)), y[rows] % self.members] -= 1
+                    grad["member"][c], grad["member_bias"][c] = known.T @ m_out / n, m_out.sum(0) / n
+                    dh[rows] += m_out @ p["member"][c].T
             dh *= (h > 0) / np.float32(n)
-            grad["in"], grad["in_bias"] = joined.T @ dh, dh.sum(0)
-            d_joined = (dh @ p["in"].T).reshape(-1, self.step, 2 * self.size)
-            da, dx = d_joined[..., self.size:], np.zeros_like(x)
-            dx[:, self.context:] = d_joined[..., :self.size]
-            dv, ds = s.transpose(0, 2, 1) @ da, da @ v.transpose(0, 2, 1)
+            da = (dh @ p["in"][size:].T).reshape(-1, self.step, size)
+            ds = da @ v.transpose(0, 2, 1)
             ds = s * (ds - (ds * s).sum(-1, keepdims=True))
             grad["near"] = np.bincount(self.distance.ravel(), ds.sum(0).ravel(), len(p["near"])).astype(np.float32)
-            dq, dk = ds @ k * np.float32(0.25), ds.transpose(0, 2, 1) @ q * np.float32(0.25)
-            flat = lambda z: z.reshape(-1, z.shape[-1])
-            grad["query"], grad["key"], grad["value"] = flat(x[:, self.context:]).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-            dx += dk @ p["key"].T + dv @ p["value"].T
-            dx[:, self.context:] += dq @ p["query"].T
-            grad["embed"] = np.zeros_like(p["embed"])
-            np.add.at(grad["embed"], x_ids.ravel(), flat(dx))
+            d_own = _sum_by(x_ids[:, self.context:], np.concatenate([dh.reshape(-1, self.step, hidden), ds @ k], -1), len(own))
+            d_seen = _sum_by(x_ids, np.concatenate([ds.transpose(0, 2, 1) @ q, s.transpose(0, 2, 1) @ da], -1), len(seen))
+            (d_in, d_query), (d_key, d_value) = np.split(d_own, [hidden], 1), np.split(d_seen, [heads], 1)
+            d_query *= np.float32(0.25)
+            grad["in"], grad["in_bias"] = np.vstack([p["embed"].T @ d_in, a.T @ dh]), dh.sum(0)
+            grad["query"], grad["key"], grad["value"] = (p["embed"].T @ d for d in (d_query, d_key, d_value))
+            grad["embed"] = d_in @ p["in"][:size].T + d_query @ p["query"].T + d_key @ p["key"].T + d_value @ p["value"].T
             now = rate * min(1, t / 50) * (1 - 0.95 * (part + done / todo) / parts)
             for name, g in grad.items():
                 moment[name] = 0.9 * moment[name] + 0.1 * g
@@ -230,6 +234,16 @@ def _log_share(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
 
+def _sum_by(ids: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the ``rows`` of each id below ``n``."""
+    ids, rows = ids.ravel(), rows.reshape(-1, rows.shape[-1])
+    order = np.argsort(ids.astype(np.uint16), kind="stable")
+    found, first = np.unique(ids[order], return_index=True)
+    out = np.zeros((n, rows.shape[1]), np.float32)
+    out[found] = np.add.reduceat(rows[order], first)
+    return out
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     z = np.exp(z - z.max(-1, keepdims=True))
     return z / z.sum(-1, keepdims=True)
