@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import json
 import math
+from datetime import datetime
 
 import pytest
 
@@ -82,3 +83,22 @@ def test_features_keep_attributes_and_vertices(spark, tmp_path):
     write_features(shapes, str(tmp_path), "g", ["x"])
     for back in (read_features(spark, str(tmp_path)).first().geometry, scan_features(spark, str(tmp_path), "x double").first().geometry):
         assert (back.kind, back.epsg, tuple(back.parts[0][0][0])) == ("Point", 4326, (0.1 + 0.2, -1e-7))
+
+
+def test_download_regions_cover_the_boundary(spark, tmp_path):
+    boundary = ("Polygon", 4326, [[_box(3.0, 50.0, 3.2, 50.1)]])
+    site = tuple({"site_id": 1, "boundary": boundary, "utm_epsg": 32631}.get(c) for c in SCHEMAS["study_sites"].names)
+    lone = tuple({"site_id": 2, "boundary": boundary, "utm_epsg": 32631}.get(c) for c in SCHEMAS["study_sites"].names)
+    scenes = [(name, "LC08", 1, datetime(year, 7, 1), cloud, ("Polygon", 4326, [[_box(*box)]]), None) for name, year, cloud, box in (
+        ("over", 2015, 5.0, (2.0, 49.0, 4.0, 51.0)), ("corner", 2015, 5.0, (3.15, 50.11, 4.0, 51.0)), ("cloudy", 2015, 20.0, (2.0, 49.0, 4.0, 51.0)),
+        ("late", 2021, 5.0, (2.0, 49.0, 4.0, 51.0)), ("away", 2015, 5.0, (4.0, 49.0, 5.0, 51.0)), ("unknown", 2015, None, (2.0, 49.0, 4.0, 51.0)))]
+    spark.createDataFrame([site, lone], SCHEMAS["study_sites"]).write.parquet(str(tmp_path / "study_sites.parquet"))
+    spark.createDataFrame(scenes, SCHEMAS["scenes"]).write.parquet(str(tmp_path / "scenes.parquet"))
+    got = {r.site_id: r for r in areas.download_regions_job(spark, str(tmp_path), str(tmp_path / "regions")).collect()}
+    r = got[1]
+    assert r.n_scenes == 2 and got[2].n_scenes == 0
+    assert r.min_lon < 3.0 and r.max_lon > 3.2 and r.min_lat < 50.0 and r.max_lat > 50.1
+    # The southern edge, 0.2 degrees at latitude 50, is the longest: about 14,340 m.
+    assert r.half_side == pytest.approx((14_340 + 1000) / 2, rel=2e-3)
+    assert (r.max_lat - r.min_lat) * 111_229 == pytest.approx(2 * r.half_side, rel=1e-3)
+    assert len(_lines(tmp_path / "regions")) == 2
