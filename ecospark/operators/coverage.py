@@ -157,25 +157,27 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, point_ids: Sequenc
     joined by blocks of cells and are never copied to every cell.
     """
     part = [*poly_ids, "part"]
+    ring = [*part, "ring"]
     edges = polygons.select(*poly_ids, F.explode(geom_edges(geom)).alias("_e")).select(
-        *poly_ids, "_e.part", *[(F.col(f"_e.{c}") * cells_per_unit).alias(c) for c in EDGE_ENDS])
+        *poly_ids, "_e.part", "_e.ring", *[(F.col(f"_e.{c}") * cells_per_unit).alias(c) for c in EDGE_ENDS])
     placed = points.select(*point_ids, (F.col(x) * cells_per_unit).alias("px"), (F.col(y) * cells_per_unit).alias("py"))
     placed = placed.withColumns({"cx": F.floor("px"), "cy": F.floor("py")})
     occupied = placed.select("cx", "cy").distinct()
 
     levels = (360 * cells_per_unit).bit_length()
-    blocks = lattice_spans(edges, part).select(
-        *part, F.col("row").alias("cy"), F.explode(_aligned_blocks(F.col("first"), F.col("last"), levels)).alias("_b")
-    ).select(*part, "cy", "_b.level", "_b.block")
+    blocks = lattice_spans(edges, ring).select(
+        *ring, F.col("row").alias("cy"), F.explode(_aligned_blocks(F.col("first"), F.col("last"), levels)).alias("_b")
+    ).select(*ring, "cy", "_b.level", "_b.block")
     in_blocks = occupied.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels)))).withColumn(
         "block", F.floor(F.col("cx") / F.pow(F.lit(2.0), "level")))
     corners = in_blocks.join(blocks, ["cy", "level", "block"]).select(
-        "cx", "cy", *part, F.lit(1).alias("corner"), F.lit(None).cast("struct<x1:double,y1:double,x2:double,y2:double>").alias("edge"))
+        "cx", "cy", *ring, F.lit(1).alias("corner"), F.lit(None).cast("struct<x1:double,y1:double,x2:double,y2:double>").alias("edge"))
     borders = _entered_cells(edges).join(occupied, ["cx", "cy"], "left_semi").select(
-        "cx", "cy", *part, F.lit(0).alias("corner"), F.struct(*EDGE_ENDS).alias("edge"))
-    # One row for each cell and part: is the corner inside, and which edges pass.
-    cells = corners.unionByName(borders).groupBy("cx", "cy", *part).agg(
-        F.max("corner").alias("corner"), F.collect_list("edge").alias("edges"))
+        "cx", "cy", *ring, F.lit(0).alias("corner"), F.struct(*EDGE_ENDS).alias("edge"))
+    # One row for each cell and part: is the corner inside each ring, and which edges pass.
+    cells = corners.unionByName(borders).groupBy("cx", "cy", *ring).agg(
+        F.max("corner").alias("corner"), F.collect_list("edge").alias("edges")).groupBy("cx", "cy", *part).agg(
+        F.collect_list(F.struct("ring", "corner", "edges")).alias("rings"))
 
     px, py, cx, cy = (F.col(c) for c in ("px", "py", "cx", "cy"))
 
@@ -192,6 +194,9 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, point_ids: Sequenc
         across = ((e["y1"] > py) != (e["y2"] > py)) & (turn != _left_of(e, px, py))
         return up != across
 
-    parted = F.size(F.filter("edges", between))
-    covered = F.exists("edges", on_edge) | ((F.col("corner") + parted) % 2 == 1)
+    def inside(r: Column) -> Column:
+        return (r["corner"] + F.size(F.filter(r["edges"], between))) % 2 == 1
+
+    covered = F.exists("rings", lambda r: F.exists(r["edges"], on_edge)) | (
+        F.exists("rings", lambda r: (r["ring"] == 0) & inside(r)) & ~F.exists("rings", lambda r: (r["ring"] > 0) & inside(r)))
     return placed.join(cells, ["cx", "cy"]).where(covered).select(*point_ids, *poly_ids)

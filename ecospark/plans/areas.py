@@ -21,7 +21,7 @@ from ecospark.functions.geodesy import (geodesic_distance_m, meridian_degree_m,
                                         parallel_degree_m, utm_forward, web_mercator)
 from ecospark.functions.geometry import (all_vertices, box_geometry, geom_area, geom_bounds, geom_centroid,
                                          geom_geo_area, part_area, project_geometry, ring_area)
-from ecospark.operators import coverage, raster, spatial
+from ecospark.operators import coverage, overlap, raster, spatial
 from ecospark.session import cut_lineage, ship_by_value
 from ecospark.sources.features import point_geometry, scan_features, write_features
 from ecospark.sources.tables import Tables
@@ -529,6 +529,23 @@ def plot_protection_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
+def protection_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and year: how much land came under protection for the first time.
+
+    gross_km2 adds up the polygons of the year; new_km2 counts overlapping ones
+    once and leaves out what the country protected in earlier years; total_km2 is
+    all land protected so far. Polygons of unknown year come last.
+    """
+    land = _latest(Tables(spark, data_dir)).where("marine = '0'").dropDuplicates(["wdpa_pid"])
+    polygons = land.select(F.struct(F.coalesce("status_yr", F.lit(2**31 - 1)).alias("year"), "wdpa_pid").alias("id"),
+                           F.struct("parent_iso").alias("group"), "parent_iso", "status_yr", "geometry")
+    measured = polygons.drop("geometry").join(overlap.first_covered_areas(polygons), "id", "left")
+    yearly = measured.groupBy("parent_iso", "status_yr").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("gross_km2", "new_km2")])
+    so_far = Window.partitionBy("parent_iso").orderBy(F.col("status_yr").asc_nulls_last())
+    return yearly.withColumn("total_km2", F.sum("new_km2").over(so_far))
+
+
 def area_file_job(spark: SparkSession, feature_file: str, out_dir: str | None = None, country: str = "USA") -> DataFrame:
     """Terrestrial protected areas of one country from a GeoJSON feature file in
     WGS 84, in Web Mercator: attributes, size of the geometry and bounding box.

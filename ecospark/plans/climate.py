@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ecospark.functions.columns import (in_month_range, meteorological_season_name,
                                         meteorological_season_start, season_of_quarter)
 from ecospark.operators import stats
 from ecospark.operators import timeseries as ts
 from ecospark.plans import common
+from ecospark.plans.vegetation import VEGETATION_ANOMALY_SQL
 from ecospark.sources.tables import Tables
 
 YEARLY_VARS = ("tmmn", "tmmx", "tmean", "pr", "pdsi")
@@ -95,6 +97,39 @@ def herd_winter_job(spark: SparkSession, data_dir: str, closed: str = "right") -
                     F.coalesce("n_months", F.lit(0)).alias("n_months"), "livestock"))
 
 
+def drought_impact_job(spark: SparkSession, data_dir: str, threshold: float = -2.0) -> DataFrame:
+    """Per site and drought: how long and severe it was, how much greenness it
+    cost, and how many months later the vegetation was back to normal.
+
+    A drought is an unbroken run of months whose median drought index is at
+    ``threshold`` or below. Greenness is compared with the site's mean of the same
+    calendar month. ``recovery_months`` is known only for droughts that cost some.
+    """
+    t = Tables(spark, data_dir)
+    index = common.monthly_site_climate(t).select("site_id", F.trunc("img_date", "month").alias("month"), F.round("pdsi", 3).alias("pdsi"))
+    same_month = Window.partitionBy("site_id", F.month("period"))
+    greenness = common.monthly_site_ndvi(t).select(
+        "site_id", F.trunc("period", "month").alias("month"), (F.col("ndvi") - F.avg("ndvi").over(same_month)).alias("departure"))
+    # One row per site and month that either series knows: a few hundred per site.
+    months = index.unionByName(greenness, allowMissingColumns=True).groupBy("site_id", "month").agg(
+        F.max("pdsi").alias("pdsi"), F.max("departure").alias("departure"))
+
+    number = F.year("month") * 12 + F.month("month")
+    dry = F.col("pdsi") <= threshold
+    by_month = Window.partitionBy("site_id")
+    later = by_month.orderBy(F.col("month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    normal = F.last(F.when(F.col("departure") >= 0, number), ignorenulls=True).over(later)
+    # Within a run, months and dry months so far grow alike.
+    run = number - F.count(F.when(dry, 1)).over(by_month.orderBy("month"))
+    droughts = months.select("site_id", "month", "pdsi", "departure", number.alias("number"), normal.alias("normal"), run.alias("run")).where(
+        dry).groupBy("site_id", "run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("n_months"),
+        F.min("pdsi").alias("min_pdsi"), F.avg("departure").alias("ndvi_departure"),
+        F.max_by(F.col("normal") - F.col("number"), "month").alias("_wait"))
+    return droughts.select("site_id", "first_month", "last_month", "n_months", "min_pdsi", "ndvi_departure",
+                           F.when(F.col("ndvi_departure") < 0, F.col("_wait")).cast("long").alias("recovery_months"))
+
+
 def winter_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: does the herd shrink after cold winters, and which winter cost most?
 
@@ -330,3 +365,19 @@ SELECT site_id, count(*) AS n_winters,
        arg_min(winter_year, (change, winter_year)) AS worst_winter, min(change) AS worst_change
 FROM c GROUP BY site_id
 """
+
+DROUGHT_IMPACT_SQL = f"""
+WITH climate AS ({MONTHLY_SITE_CLIMATE_SQL}),
+dry AS (SELECT site_id, CAST(img_date AS DATE) AS month, round(pdsi, 3) AS pdsi FROM climate WHERE round(pdsi, 3) <= -2),
+runs AS (SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY site_id ORDER BY month) AS INTEGER)) AS run FROM dry),
+greenness AS (SELECT site_id, CAST(date_trunc('month', period) AS DATE) AS month,
+                     ndvi - avg(ndvi) OVER (PARTITION BY site_id, month(period)) AS departure
+              FROM ({VEGETATION_ANOMALY_SQL})),
+d AS (SELECT r.site_id, min(r.month) AS first_month, max(r.month) AS last_month, count(*) AS n_months,
+             min(r.pdsi) AS min_pdsi, avg(g.departure) AS ndvi_departure
+      FROM runs r LEFT JOIN greenness g USING (site_id, month) GROUP BY r.site_id, r.run)
+SELECT d.*, CASE WHEN ndvi_departure < 0 THEN
+         (SELECT date_diff('month', d.last_month, min(g.month)) FROM greenness g
+          WHERE g.site_id = d.site_id AND g.month > d.last_month AND g.departure >= 0) END AS recovery_months
+FROM d
+"""

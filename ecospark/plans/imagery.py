@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from ecospark.functions.columns import in_month_range, utc, years_since_1970
 from ecospark.functions.geodesy import utm_forward, utm_inverse
 from ecospark.functions.indices import HARMONISED_BANDS, RAW_BANDS
-from ecospark.operators import coverage
+from ecospark.operators import coverage, patches
 from ecospark.operators import raster as ras
 from ecospark.operators import spatial
 from ecospark.operators import stats
@@ -172,6 +172,34 @@ def protection_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("ndvi_inside") - F.col("ndvi_outside")).alias("difference"), "n_inside", "n_outside")
 
 
+def declining_pixels(composites: DataFrame) -> DataFrame:
+    """Pixels (site_id, x, y, slope) whose NDVI surely falls over the years: the
+    least-squares slope plus twice its standard error is below zero.
+
+    Takes site_id, year, x, y and ndvi. Pixels with fewer than three values, or
+    equal ones, tell nothing."""
+    moments = composites.where("ndvi IS NOT NULL").groupBy("site_id", "x", "y").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("year").alias("_vx"), F.var_pop("ndvi").alias("_vy"),
+        F.covar_pop("year", "ndvi").alias("_cxy"), (F.min("ndvi") < F.max("ndvi")).alias("_varied"))
+    slope = F.try_divide("_cxy", "_vx")
+    # Rounding can push the residuals of a perfect line below zero.
+    residual = F.greatest(F.lit(0.0), F.col("_vy") - slope * F.col("_cxy"))
+    error = F.sqrt(F.try_divide(residual, F.col("_vx") * (F.col("n") - 2)))
+    return moments.where((F.col("n") >= 3) & F.col("_varied") & (slope + 2 * error < 0)).select("site_id", "x", "y", slope.alias("slope"))
+
+
+def decline_patches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: the connected patches of land that have been losing greenness,
+    named by their topmost pixel, with their size and mean yearly loss."""
+    t = Tables(spark, data_dir)
+    pixels = cut_lineage(declining_pixels(yearly_composites(t)))
+    found = pixels.join(patches.connected_patches(pixels), ["site_id", "x", "y"]).groupBy("site_id", "first_x", "first_y").agg(
+        F.count(F.lit(1)).alias("n_pixels"), F.avg("slope").alias("mean_slope"))
+    sizes = t.study_sites.groupBy("site_id").agg(F.max("cell_size").alias("cell_size"))
+    return found.join(sizes, "site_id", "left").select(
+        "site_id", "first_x", "first_y", "n_pixels", (F.col("n_pixels") * F.col("cell_size") ** 2 / 10_000).alias("area_ha"), "mean_slope")
+
+
 def extreme_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and index: spatial mean of each yearly composite, and the years
     with the highest and lowest mean (earliest year on a tie)."""

@@ -182,6 +182,43 @@ def land_cover_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*cols)
 
 
+def season_timing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and decade: when the green season starts, peaks and ends, and how
+    many months its start has moved since the decade before.
+
+    The median NDVI of each calendar month, joined by straight lines, makes a
+    curve that repeats every year. The season lasts while the curve is above
+    halfway between its lowest and highest month.
+    """
+    obs = common.site_observations(Tables(spark, data_dir)).where("ndvi IS NOT NULL")
+    decade = (F.floor(F.year("date") / 10) * 10).cast("int")
+    monthly = obs.groupBy("site_id", decade.alias("decade"), F.month("date").alias("month")).agg(F.median("ndvi").alias("ndvi"))
+    top = F.max(F.struct("ndvi", -F.col("month")))
+    curves = monthly.groupBy("site_id", "decade").agg(
+        F.count(F.lit(1)).alias("n_months"), (-top["col2"]).alias("peak_month"),
+        ((F.min("ndvi") + F.max("ndvi")) / 2).alias("half"), F.sort_array(F.collect_list(F.struct("month", "ndvi"))).alias("months"))
+
+    def crossing(month: F.Column, i: F.Column) -> F.Column:
+        """Where the line from this month to the next known one meets half, if it does."""
+        last = i == F.size("months") - 1
+        after = F.get("months", F.when(last, 0).otherwise(i + 1))
+        a, b, half = month["ndvi"], after["ndvi"], F.col("half")
+        span = after["month"] + F.when(last, 12).otherwise(0) - month["month"]
+        return F.when((a != b) & (F.least(a, b) <= half) & (half <= F.greatest(a, b)), month["month"] + (half - a) / (b - a) * span)
+
+    year = F.lit(12.0)
+    places = F.array_compact(F.transform("months", crossing))
+    before = F.array_min(F.transform(places, lambda p: F.pmod(F.col("peak_month") - p, year)))
+    after = F.array_min(F.transform(places, lambda p: F.pmod(p - F.col("peak_month"), year)))
+    in_year = lambda p: F.when(p < 1, p + 12).when(p >= 13, p - 12).otherwise(p)
+    seasons = curves.withColumns({"_before": before, "_after": after}).select(
+        "site_id", "decade", "n_months", "peak_month", in_year(F.col("peak_month") - F.col("_before")).alias("season_start"),
+        in_year(F.col("peak_month") + F.col("_after")).alias("season_end"), (F.col("_before") + F.col("_after")).alias("length"))
+    earlier = F.lag(F.struct("decade", "season_start")).over(Window.partitionBy("site_id").orderBy("decade"))
+    moved = F.pmod(F.col("season_start") - earlier["season_start"] + 6, year) - 6
+    return seasons.withColumn("shift", F.when(earlier["decade"] == F.col("decade") - 10, moved))
+
+
 def land_cover_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and classification scheme: how many plots moved from which class in
     their first classified year to which in their last, and their share."""
@@ -390,3 +427,27 @@ n AS (SELECT site_id, scheme, from_class, to_class, count(*) AS n_plots
       FROM ends JOIN sample_plots p ON p.plot_key = location GROUP BY ALL)
 SELECT *, n_plots / sum(n_plots) OVER (PARTITION BY site_id, scheme) AS share FROM n
 """
+
+SEASON_TIMING_SQL = f"""
+WITH obs AS ({CLEAN_OBSERVATIONS_SQL}),
+m AS (SELECT p.site_id, CAST(year(o.date) // 10 * 10 AS INTEGER) AS decade, month(o.date) AS month, median(o.ndvi) AS v
+      FROM obs o JOIN sample_plots p ON o.loc_id = p.plot_key WHERE o.ndvi IS NOT NULL GROUP BY ALL),
+c AS (SELECT site_id, decade, count(*) AS n_months, (min(v) + max(v)) / 2 AS half, min(v) < max(v) AS varied
+      FROM m GROUP BY ALL),
+peaks AS (SELECT site_id, decade, month AS peak FROM m
+          QUALIFY row_number() OVER (PARTITION BY site_id, decade ORDER BY v DESC, month) = 1),
+twice AS (SELECT site_id, decade, month + k AS spot, v FROM m, (VALUES (-12), (0), (12), (24)) AS years (k)),
+lines AS (SELECT *, lead(spot) OVER w AS spot2, lead(v) OVER w AS v2 FROM twice WINDOW w AS (PARTITION BY site_id, decade ORDER BY spot)),
+places AS (SELECT l.site_id, l.decade, spot + (half - v) / (v2 - v) * (spot2 - spot) AS place
+           FROM lines l JOIN c USING (site_id, decade) WHERE v <> v2 AND half BETWEEN least(v, v2) AND greatest(v, v2)),
+ends AS (SELECT site_id, decade, max(place) FILTER (place < peak) AS first, min(place) FILTER (place > peak) AS last
+         FROM places JOIN peaks USING (site_id, decade) GROUP BY ALL),
+s AS (SELECT site_id, decade, n_months, CAST(peak AS INTEGER) AS peak_month,
+             CASE WHEN first < 1 THEN first + 12 ELSE first END AS season_start,
+             CASE WHEN last >= 13 THEN last - 12 ELSE last END AS season_end, last - first AS length
+      FROM c JOIN peaks USING (site_id, decade) LEFT JOIN ends USING (site_id, decade)),
+d AS (SELECT s.*, s.season_start - b.season_start AS moved
+      FROM s LEFT JOIN s b ON b.site_id = s.site_id AND b.decade = s.decade - 10)
+SELECT * EXCLUDE (moved), CASE WHEN moved < -6 THEN moved + 12 WHEN moved >= 6 THEN moved - 12 ELSE moved END AS shift
+FROM d
+"""
