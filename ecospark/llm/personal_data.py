@@ -84,6 +84,21 @@ def is_strict(kind: str, value: Column) -> Column:
     return F.when(size.between(13, 19), _luhn(_digits(value))).otherwise(False)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(items: Column, start: Column, step, size: int) -> Column:
+    """Fold ``items`` by ``step(state, block)`` for every ``size`` of them; all states, ``start`` first.
+
+    A fold that appends to one array copies it each time, which is quadratic;
+    here no copied array is longer than a block or the list of blocks."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(size))
+    return F.aggregate(firsts, F.array(start), lambda states, i: F.array_append(
+        states, step(F.element_at(states, -1), F.slice(items, i, F.lit(size)))))
+
+
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """All leftmost matches as structs of start, end (code points), value and
     the 40 characters before. Positions follow from the text between matches."""
@@ -96,8 +111,11 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
         new = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["gap"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(new)).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-    found = F.aggregate(F.filter(both, lambda p: p["value"].isNotNull()), empty, step, lambda done: done["spans"])
+    def state(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(span).alias("spans"))
+
+    found = _bound(F.filter(both, lambda p: p["value"].isNotNull()), lambda parts: F.flatten(F.transform(
+        _in_blocks(parts, state(F.lit(0)), lambda last, block: F.aggregate(block, state(last["at"]), step), 256), lambda s: s["spans"])))
     return F.when(text.rlike(HINT[kind]), found).otherwise(F.array().cast(span))
 
 
@@ -185,10 +203,17 @@ def personal_spans(text: Column, odds: dict[str, float], min_probability: float
     for kind in KINDS:
         def likely(c: Column) -> Column:
             score = F.aggregate(c["traits"], F.lit(odds[""]), lambda total, t: total + F.coalesce(F.try_element_at(weights, t), F.lit(0.0)))
-            free = [~F.exists(spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) for spans in strict.values()]
-            return reduce(lambda a, b: a & b, free, (F.get(c["votes"], F.lit(0)) == 0) & (score >= least))
+            return (F.get(c["votes"], F.lit(0)) == 0) & (score >= least)
 
-        added = F.filter(candidates(text, kind), likely)
+        def without_strict(some: Column) -> Column:
+            def free(known: Column) -> Column:
+                return F.filter(some, lambda c: reduce(lambda a, b: a & b, (
+                    ~F.exists(known[k], lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) for k in KINDS)))
+
+            # Most texts have no such candidate and need no second look at their strict spans.
+            return F.when(F.size(some) == 0, some).otherwise(_bound(F.struct(*(strict[k].alias(k) for k in KINDS)), free))
+
+        added = _bound(F.filter(candidates(text, kind), likely), without_strict)
         found[kind] = (strict[kind], F.array_sort(F.concat(strict[kind], bare(added))))
     return found
 
@@ -220,14 +245,23 @@ def redact(docs: DataFrame, odds: dict[str, float]) -> DataFrame:
     rows = with_row(docs, spans=named)
     text = F.col("document.text")
 
-    def cut(done: Column, s: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        new = F.struct(F.greatest(s["end"], done["at"]).alias("at"),
-                       F.when(s["start"] >= done["at"], F.concat(done["text"], gap, s["label"])).otherwise(done["text"]).alias("text"))
-        return new
+    def cut_block(last: Column, block: Column) -> Column:
+        """The text from the end of the last block to the end of this one, redacted."""
+        end = F.greatest(last["at"], F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), F.lit(0)))
+
+        def cut(piece: Column) -> Column:
+            def step(done: Column, s: Column) -> Column:
+                gap = F.substr(piece, done["at"] - last["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+                return F.struct(F.greatest(s["end"], done["at"]).alias("at"),
+                                F.when(s["start"] >= done["at"], F.concat(done["text"], gap, s["label"])).otherwise(done["text"]).alias("text"))
+
+            return F.aggregate(block, F.struct(last["at"].alias("at"), F.lit("").alias("text")), step)
+
+        return _bound(F.substr(text, last["at"] + 1, end - last["at"]), cut)
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("spans", start, cut, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
+    clean = _bound(_in_blocks(F.col("spans"), start, cut_block, 64), lambda done: F.concat(
+        F.array_join(F.transform(done, lambda d: d["text"]), ""), F.substr(text, F.element_at(done, -1)["at"] + 1)))
     return rows.withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(text)).select(
         *(F.col("clean").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 

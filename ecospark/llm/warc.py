@@ -31,9 +31,10 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
     Of equal payloads of ``min_bytes`` or more, the page with the largest id
     keeps the payload and the others refer to it. Only digests and ids are
-    grouped, so thousands of copies cost no more than as many numbers."""
+    grouped, so thousands of copies cost no more than as many numbers. Other
+    columns are left out, whatever their names."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.withColumns({"payload_bytes": F.length(payload).cast("long"), "payload_digest": F.sha1(payload)})
+    rows = pages.select("page_id", "url", "html", "captured_at").withColumns({"payload_bytes": F.length(payload).cast("long"), "payload_digest": F.sha1(payload)})
     kept = cut_lineage(rows.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
                        .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     return (rows.join(broadcast_if_small(kept), "payload_digest", "left")

@@ -68,3 +68,12 @@ def test_redaction_keeps_everything_else(spark):
     assert clean.schema.names == docs.schema.names
     assert [r.text for r in clean.orderBy("doc_id").collect()] == ["é Mail [EMAIL] and [PHONE], bye", None, "", "clean"]
     assert redact(docs.limit(0), {"": 0.0}).count() == 0
+
+
+def test_long_mail_log(spark):
+    """A made-up log of 20,000 addresses in one text: each is found and redacted."""
+    text = "\n".join(f"é from user{i}@mail.example.com" for i in range(20_000))
+    docs, odds = frame(spark, [text]), {"": 0.0}
+    found = find_personal_data(docs, odds).first()
+    assert found.n_email == 20_000 and found.base_sha256 == hashlib.sha256(",".join(plain(text)).encode()).hexdigest()
+    assert redact(docs, odds).first().text == re.sub(r"user\S+", "[EMAIL]", text)

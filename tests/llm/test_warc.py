@@ -32,6 +32,13 @@ def test_missing_ids_repeated_rows_and_no_rows(spark):
     assert archive_pages(pages_frame(spark, rows).limit(0)).count() == 0
 
 
+def test_other_columns_may_have_any_name(spark):
+    rows = [(i, f"http://a.example/{i}", prose(1, 400)) for i in range(2)]
+    names = ("kept_id", "copies", "payload_digest", "refers_to", "value", "offset")
+    clashing = pages_frame(spark, rows).withColumns({n: F.lit("x") for n in names})
+    assert {r.page_id: r.refers_to for r in archive_pages(clashing).collect()} == {0: 1, 1: None}
+
+
 def test_index_is_globally_ordered(spark, tmp_path):
     rows = [(i, f"http://h{i % 7}.example/{i % 5}", f"page {i}") for i in range(900)]
     path = str(tmp_path / "archives")
