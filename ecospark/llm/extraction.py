@@ -38,6 +38,8 @@ FURNITURE_LABEL = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\
     |newsletter|subscribe|signup|login|search|toolbar|widget|pagination|pager|complementary|contentinfo)(?:$|[\s_-])""", re.I | re.X)
 #: A label that only states a layout, as no-sidebar.
 LAYOUT_LABEL = re.compile(r"(?<!\S)(?:no|has|with)[-_]\S+", re.I)
+#: Classes and ids of single reader comments, which pages often mark up as articles.
+COMMENT_LABEL = re.compile(r"(?<!\S)(?:comments?|comment-(?:body|item)|reply|replies)(?!\S)", re.I)
 
 ELEMENTS = "host string, role long, parent long, page long, times int, chars long, linked long, content long, furniture boolean, in_content boolean"
 
@@ -88,7 +90,8 @@ def runs_of(page: str) -> Iterator[Run | None]:
             label = " ".join(a or b or c for a, b, c in LABEL.findall(m["attributes"]))
             inside = any(content for _, (_, _, content) in open_)
             furniture = name in FURNITURE or name == "header" and not inside or (
-                name not in CONTENT and name != "body" and bool(FURNITURE_LABEL.search(LAYOUT_LABEL.sub("", label))))
+                bool(COMMENT_LABEL.search(label)) if name in CONTENT else
+                name != "body" and bool(FURNITURE_LABEL.search(LAYOUT_LABEL.sub("", label))))
             role = xxhash.xxh64_intdigest(f"{open_[-1][1][0] if open_ else 0} {name} {label}".encode()) >> 1
             open_.append((name, (role, furniture, name in CONTENT and not furniture)))
         around = tuple(e for _, e in open_)
@@ -158,17 +161,30 @@ def _in_slot(run: Run, slots: frozenset[int], closed: frozenset[int]) -> bool:
     return next((role in slots for role, *_ in reversed(run.around) if role in slots or role in closed), False)
 
 
+def _within_article(run: Run) -> bool:
+    """Whether ``run`` is in an article or main element and in no furniture inside
+    that; what lies around the element doesn't matter."""
+    first = next((i for i, (*_, content) in enumerate(run.around) if content), None)
+    return first is not None and not any(furniture for _, furniture, _ in run.around[first:])
+
+
 def text_of(page: str | None, slots: frozenset[int] = frozenset(), closed: frozenset[int] = frozenset()) -> str:
     """Main text of a page: what the template's ``slots`` hold, without furniture.
 
     A page on which they hold nothing, as one of another layout or of a site
     without a template, gives the text of its article or main element, or all
-    its text if it has neither."""
+    its text if it has neither. If the only article lies in what looks like
+    furniture (a form around the page, a menu never closed) and holds more than
+    all the rest, it is the text."""
     runs = list(runs_of(page or ""))
+    size = lambda some: sum(len(r.text.strip()) for k, r in zip(some, runs) if k)
     free = [r is not None and not any(furniture for _, furniture, _ in r.around) for r in runs]
+    article = [f and any(content for *_, content in r.around) for f, r in zip(free, runs)]
     kept = [f and _in_slot(r, slots, closed) for f, r in zip(free, runs)]
-    if not any(k and r.text.strip() for k, r in zip(kept, runs)):
-        article = [f and any(content for *_, content in r.around) for f, r in zip(free, runs)]
+    enclosed = [] if size(article) else [r is not None and _within_article(r) for r in runs]
+    if size(enclosed) > size(free):
+        kept = enclosed
+    elif not size(kept):
         kept = article if any(article) else free
     blocks, block = [], []
     for keep, run in (*zip(kept, runs), (False, None)):

@@ -55,3 +55,12 @@ def test_small_parts():
 def test_layout_labels_are_no_furniture():
     for start in ('<body class="home no-sidebar">', '<body class="sidebar">', '<body><div class="has-sidebar">', '<body><main class="with-banner widget">'):
         assert text_of(f'{start}<p>Main words</p><div class="sidebar">Links</div>') == "Main words", start
+
+
+def test_articles_inside_what_looks_like_furniture():
+    article = "<article><h1>Title</h1><p>One two three four.</p></article>"
+    for page in (f"<form>{article}</form>", f"<div class='site nav-open'>{article}</div>", f"<nav><a href=x>Home</a>{article}",
+                 f"<div class='layout-sidebar-right'>{article}</div>", f"{article}<section><article class='comment'>Nice!</article></section>"):
+        assert text_of(f"<body>{page}<footer>Imprint</footer></body>") == "Title\nOne two three four.", page
+    # Teasers in a sidebar are no reason to drop the text beside them.
+    assert text_of(f"<aside>{article}</aside><p>{'Main words. ' * 9}</p>") == ("Main words. " * 9).strip()
