@@ -44,6 +44,15 @@ def test_centroid_and_bounds(spark):
     assert got[1][1] == pytest.approx((16 * 2 + 2 * 10.5) / 18)
 
 
+def test_centroid_goes_through_each_ring_once(spark):
+    # One fold over the edges of a ring and one over the rings, however the sums are used.
+    assert all(str(c).count("aggregate(") <= 2 for c in GM.geom_centroid("g"))
+    df = geoms(spark, ("MultiPolygon", [[SQUARE, HOLE], [FAR]]), ("Polygon", [[ring((1, 1), (2, 2))]]), ("Polygon", []))
+    got = df.orderBy("id").select(*GM.geom_centroid("g")).collect()
+    assert tuple(got[0]) == pytest.approx(((16 * 2 - 1.5 + 2 * 11) / 17, (16 * 2 - 1.5 + 2 * 10.5) / 17))
+    assert [tuple(r) for r in got[1:]] == [(None, None)] * 2
+
+
 def test_geo_area_of_one_degree_cell(spark):
     # A 1 x 1 degree cell at the equator covers about 12,308 km2 on WGS 84.
     cell = ring((0, 0), (1, 0), (1, 1), (0, 1))
