@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from ecospark.functions.geodesy import AUTHALIC_RADIUS, sin_authalic_latitude
 from ecospark.functions.geometry import geom_bounds, geom_edges
 from ecospark.operators.coverage import lattice_spans
+from ecospark.session import cut_lineage
 
 #: Index cells are 2 ** level degrees wide, from about 0.001 degrees to the whole map.
 LEVELS = (-10, 9)
@@ -67,24 +68,29 @@ def _stretches(runs: DataFrame, keys: list[str], **kinds: Column) -> DataFrame:
                         *[F.sum(n).over(line).alias(n) for n in kinds])
 
 
-def first_covered_areas(polygons: DataFrame, lines: int = 256) -> DataFrame:
+def first_covered_areas(polygons: DataFrame, lines: int = 256, lines_per_task: int = 250_000) -> DataFrame:
     """Per polygon its area, and the part of it that no earlier one of its group covers.
 
     ``polygons`` has id (unique, ordered: smaller ids are earlier), group and
     geometry in longitude and latitude. A polygon covers what lies in one of its
     parts and not in a hole of that part. Returns id, gross_km2 and new_km2, true
     areas on the ellipsoid; polygons without an area have no row. ``lines`` scan
-    lines cross each polygon.
+    lines cross each polygon. A task compares about ``lines_per_task`` of them,
+    so more or more crowded polygons mean more tasks, not larger ones.
     """
+    # Lines far outnumber polygons, so they carry a number instead of the id.
+    polygons = cut_lineage(polygons.select(F.struct("id", F.monotonically_increasing_id().alias("n")).alias("id"), "group", "geometry"))
     boxes = polygons.select("id", "group", *[v.alias(k) for k, v in geom_bounds("geometry").items()]).where(
         "min_x < max_x AND min_y < max_y")
     pairs = overlapping_boxes(boxes)
-    measured = pairs.select(F.greatest("a", "b").alias("target"), F.least("a", "b").alias("id")).unionByName(
-        boxes.select(F.col("id").alias("target"), "id"))
-    frames = boxes.select(F.col("id").alias("target"), "min_x", "min_y", (F.col("max_x") - F.col("min_x")).alias("width"),
+    measured = cut_lineage(pairs.select(F.greatest("a", "b")["n"].alias("target"), F.least("a", "b")["n"].alias("id")).unionByName(
+        boxes.select(F.col("id.n").alias("target"), F.col("id.n").alias("id"))))
+    tasks = max(int(polygons.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-measured.count() * lines // lines_per_task))
+    frames = boxes.select(F.col("id.n").alias("target"), "min_x", "min_y", (F.col("max_x") - F.col("min_x")).alias("width"),
                           (F.col("max_y") - F.col("min_y")).alias("height"))
 
-    edges = polygons.select("id", F.explode(geom_edges("geometry")).alias("e")).select("id", "e.part", "e.ring", "e.x1", "e.y1", "e.x2", "e.y2")
+    edges = polygons.select(F.col("id.n").alias("id"), F.explode(geom_edges("geometry")).alias("e")).select(
+        "id", "e.part", "e.ring", "e.x1", "e.y1", "e.x2", "e.y2")
     placed = edges.join(measured.join(frames, "target"), "id").where(
         (F.greatest("y1", "y2") >= F.col("min_y")) & (F.least("y1", "y2") <= F.col("min_y") + F.col("height")))
     across = lambda x: (F.col(x) - F.col("min_x")) / F.col("width") * STEPS
@@ -99,12 +105,13 @@ def first_covered_areas(polygons: DataFrame, lines: int = 256) -> DataFrame:
 
     (x1, y1), (x2, y2) = cut("x1", "y1"), cut("x2", "y2")
     clipped = placed.where("y1 <> y2").select("target", "id", "part", "ring", x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
-    runs = lattice_spans(clipped, ["target", "id", "part", "ring"]).withColumns({
+    # An edge may cross every line, so edges are dealt out before their crossings are made.
+    runs = lattice_spans(clipped.repartition(tasks, "target", "id"), ["target", "id", "part", "ring"]).withColumns({
         "first": F.greatest("first", F.lit(0)), "last": F.least("last", F.lit(STEPS))}).where("first < last")
 
     # One shuffle brings the lines together for both walks.
     hole = (F.col("ring") > 0).cast("int")
-    parts = _stretches(runs.repartition("target", "row"), ["target", "row", "id", "part"], exterior=1 - hole, holes=hole)
+    parts = _stretches(runs.repartition(tasks, "target", "row"), ["target", "row", "id", "part"], exterior=1 - hole, holes=hole)
     other = (F.col("id") != F.col("target")).cast("int")
     covered = _stretches(parts.where("exterior > 0 AND holes = 0"), ["target", "row"], mine=1 - other, earlier=other)
     length = F.col("last") - F.col("first")
@@ -114,5 +121,6 @@ def first_covered_areas(polygons: DataFrame, lines: int = 256) -> DataFrame:
     south = F.col("min_y") + F.col("row") * F.col("height") / lines
     band = sin_authalic_latitude(south + F.col("height") / lines) - sin_authalic_latitude(south)
     km2 = F.radians("width") / STEPS * band * (AUTHALIC_RADIUS / 1000) ** 2
-    return covered.join(frames, "target").groupBy(F.col("target").alias("id")).agg(
+    areas = covered.join(frames, "target").groupBy("target").agg(
         F.sum(F.col("gross") * km2).alias("gross_km2"), F.sum(F.col("new") * km2).alias("new_km2"))
+    return areas.join(polygons.select(F.col("id.n").alias("target"), "id.id"), "target").select("id", "gross_km2", "new_km2")

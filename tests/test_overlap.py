@@ -72,6 +72,18 @@ def test_slanted_polygons_match_their_exact_area(spark):
         {r.id: r.a / 1e6 for r in exact.select("id", geom_geo_area("geometry").alias("a")).collect()}, rel=0.001)
 
 
+def test_more_polygons_mean_more_tasks(spark):
+    def covered(n):
+        rows = [(i, 1, ("Polygon", 4326, [[_ring(i, 0, i + 1, 1)]])) for i in range(n)]
+        return first_covered_areas(spark.createDataFrame(rows, "id int, group int, geometry " + GEOM.simpleString()), lines_per_task=500)
+
+    for n, tasks in ((10, 8), (40, 21)):  # 256 lines a polygon; 8 tasks at least
+        got = covered(n)
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(f", {tasks}\n") == 2 and "RepartitionByExpression [target" in plan
+        assert {round(r.new_km2 / r.gross_km2, 6) for r in got.collect()} == {1.0} and got.count() == n
+
+
 def test_a_hole_beyond_its_exterior_covers_nothing(spark):
     polygon = spark.createDataFrame([("e", ("Polygon", 4326, POLYGONS[4][3]))], "pid string, geom " + GEOM.simpleString())
     points = spark.createDataFrame([(1, 50.5, 0.5), (2, 51.5, 1.2), (3, 52.5, 1.2), (4, 60.0, 1.2)], "k int, x double, y double")
