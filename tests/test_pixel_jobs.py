@@ -124,6 +124,12 @@ def test_plots_are_sampled_in_every_scene(spark, catalogue, tmp_path):
     assert spark.read.parquet(str(tmp_path)).where("year = 2000").count() == 4
 
 
+def test_plots_meet_their_scenes_in_all_tasks(spark, catalogue):
+    """A row for every plot and scene is work for all tasks, however small the tables are."""
+    plan = imagery.plot_observations_job(spark, catalogue)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [site_id" in plan
+
+
 def test_years_are_those_of_utc(spark, catalogue):
     """Midnight of 10 January in UTC is still the day before in Honolulu."""
     def dates():
