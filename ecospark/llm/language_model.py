@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from copy import deepcopy
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,10 +29,38 @@ END_WORD = b"\n"  # never a word, as words hold no white space
 SCORED = ("doc_id long, n_tokens long, n_common long, common_sum double, score double, rare array<long>")
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+class WordEncoder:
+    """Subword ids of words, by the merge ranks in the file at ``path``."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.n_vocab = self.encoding.n_vocab
+        self.n_bytes = np.zeros(self.n_vocab, np.int64)
+        self.n_bytes[list(ranks.values())] = [*map(len, ranks)]
+
+    def encode(self, words: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, each with a space before it, and where those of each word end."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        text = (b" " + b" ".join(words)).decode()
+        if len(text.split()) == len(words):
+            # No subword reaches over a space, so one call gives the same ids as a call for each word.
+            ids = self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+            ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+            return ids, np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
+        # White space beyond ASCII within a word could join the space after it.
+        found = [self.encoding.encode_ordinary(" " + word.decode()) for word in words]
+        return np.array([*chain.from_iterable(found)], np.int64), np.cumsum([*map(len, found)])
+
+
+def cut(values: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The bytes of ``values`` up to each of ``ends`` in turn."""
+    data, at = values.tobytes(), 0
+    for end in (ends * values.itemsize).tolist():
+        yield data[at:end]
+        at = end
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -63,35 +91,28 @@ class AttentionModel:
         self.rank[order[:self.head]] = np.arange(len(order[:self.head]))
         rare = np.array([counts[i] + 0.5 if self.rank[i] == self.head else 0 for i in range(n_ids)])
         self.rare_log = np.log10(np.where(rare > 0, rare, 1) / max(rare.sum(), 1)).astype(np.float32)
-        w = lambda *shape: (r.normal(size=shape) / np.sqrt(shape[-2] if len(shape) > 1 else 1)).astype(np.float32)
-        zeros = lambda *shape: np.zeros(shape, np.float32)
-        self.p = {"embed": w(self.head + 2, size) * 2, "query": w(size, 16), "key": w(size, 16), "value": w(size, size), "near": zeros(2 * step),
-                  "in": w(2 * size, hidden), "in_bias": zeros(hidden), "group": w(hidden, groups + 1) * 0.3, "group_bias": zeros(groups + 1),
-                  "member": w(groups, hidden, members) * 0.3, "member_bias": zeros(groups, members)}
-        self.moment, self.square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        w = lambda *shape: r.normal(size=shape) / np.sqrt(shape[-2])
+        start = {"embed": w(self.head + 2, size) * 2, "query": w(size, 16), "key": w(size, 16), "value": w(size, size), "near": np.zeros(2 * step),
+                 "in": w(2 * size, hidden), "in_bias": np.zeros(hidden), "group": w(hidden, groups + 1) * 0.3, "group_bias": np.zeros(groups + 1),
+                 "member": w(groups, hidden, members) * 0.3, "member_bias": np.zeros((groups, members))}
+        self.shapes = {name: value.shape for name, value in start.items()}
+        self.weights = np.concatenate([value.ravel() for value in start.values()]).astype(np.float32)
+        self.moment, self.square = np.zeros_like(self.weights), np.zeros_like(self.weights)
         self.trained = 0.0  # steps
         i, j = np.arange(step)[:, None] + step, np.arange(2 * step)[None]
-        self.distance, self.later = np.clip(i - j, 0, None), np.where(j > i, np.float32(-1e9), np.float32(0))
+        self.distance, self.earlier = np.clip(i - j, 0, None), (j <= i).astype(np.float32)
 
-    def _shares(self, q: np.ndarray, k: np.ndarray) -> np.ndarray:
-        """How the last ``step`` positions of each window share their attention over all before them."""
-        s = q @ k.transpose(0, 2, 1)
-        s += self.p["near"][self.distance] + self.later
-        s -= s.max(-1, keepdims=True)
-        np.exp(s, out=s)
-        s /= s.sum(-1, keepdims=True)
-        return s
+    def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The parts of ``flat``, which is laid out like the weights, by name."""
+        ends = np.cumsum([np.prod(shape) for shape in self.shapes.values()])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(flat, ends[:-1]))}
 
     def state(self) -> np.ndarray:
         """All that training changes, as one row of numbers."""
-        return np.concatenate([*(v.ravel() for d in (self.p, self.moment, self.square) for v in d.values()), [self.trained]])
+        return np.concatenate([self.weights, self.moment, self.square, [self.trained]])
 
     def restore(self, state: np.ndarray) -> None:
-        at = 0
-        for d in (self.p, self.moment, self.square):
-            for k, v in d.items():
-                d[k] = state[at:at + v.size].reshape(v.shape).astype(np.float32)
-                at += v.size
+        self.weights, self.moment, self.square = np.split(state[:-1].astype(np.float32), 3)
         self.trained = float(state[-1])
 
     def train(self, ids: np.ndarray, steps: int = 1200, batch: int = 96, rate: float = 0.015, seed: int = 2, part: int = 0, parts: int = 1) -> int:
@@ -100,64 +121,96 @@ class AttentionModel:
         may reach into the text before. A short run is gone through again until
         ``steps`` are done, four times at most, lest it be learnt by heart. Of
         ``parts`` equal parts of this, only ``part`` is done. Returns its number of steps."""
-        r, p, width = np.random.default_rng(seed), self.p, self.context + self.step
-        size, hidden, heads = self.size, p["in"].shape[1], p["query"].shape[1]
+        r, width = np.random.default_rng(seed), self.context + self.step
         if len(ids) < self.step:
             return 0
         starts = np.minimum(np.arange(0, len(ids), self.step), len(ids) - self.step)
         passes = min(4, max(1, -(-steps * batch // len(starts))))
         order = np.concatenate([r.permutation(starts) for _ in range(passes)])
-        ids = np.concatenate([np.zeros(self.context + 1, np.int64), ids])
+        ids = np.concatenate([np.zeros(self.context + 1, ids.dtype), ids])
         order = order[len(order) * part // parts:len(order) * (part + 1) // parts]
-        moment, square = self.moment, self.square
+        gradient = np.zeros_like(self.weights)
+        p, grad, spare = self.named(self.weights), self.named(gradient), np.empty_like(gradient)
         todo = -(-len(order) // batch)
         for done in range(todo):
-            at = order[done * batch:(done + 1) * batch, None] + np.arange(width + 1)
+            seen = ids[order[done * batch:(done + 1) * batch, None] + np.arange(width + 1)]
+            self._gradient(p, grad, seen[:, :-1], seen[:, self.context + 1:].ravel())
             self.trained += 1
             t = self.trained
-            x_ids, y = ids[at[:, :-1]], ids[at[:, self.context + 1:]].ravel()
-            # Projections depend on one token alone, so they are made per rank and looked up.
-            own = np.hstack([p["embed"] @ p["in"][:size] + p["in_bias"], p["embed"] @ p["query"] * np.float32(0.25)])
-            seen = np.hstack([p["embed"] @ p["key"], p["embed"] @ p["value"]])
-            here, past = own[x_ids[:, self.context:]], seen[x_ids]
-            q, k, v = here[..., -heads:], past[..., :heads], past[..., heads:]
-            s = self._shares(q, k)
-            a = (s @ v).reshape(-1, size)
-            h = np.maximum(here[..., :-heads].reshape(-1, hidden) + a @ p["in"][size:], 0)
-            group, n = np.minimum(y // self.members, self.groups), len(y)
-            g_out = _softmax(h @ p["group"] + p["group_bias"])
-            g_out[np.arange(n), group] -= 1
-            grad = {"group": h.T @ g_out / n, "group_bias": g_out.sum(0) / n, "member": np.zeros_like(p["member"]), "member_bias": np.zeros_like(p["member_bias"])}
-            dh = g_out @ p["group"].T
-            by_group = np.argsort(group.astype(np.uint8), kind="stable")
-            edges = np.searchsorted(group[by_group], np.arange(self.groups + 1)).tolist()
-            for c, (low, high) in enumerate(pairwise(edges)):
-                if low < high:
-                    rows = by_group[low:high]
-                    known = h[rows]
-                    m_out = _softmax(known @ p["member"][c] + p["member_bias"][c])
-                    m_out[np.arange(len(rows)), y[rows] % self.members] -= 1
-                    grad["member"][c], grad["member_bias"][c] = known.T @ m_out / n, m_out.sum(0) / n
-                    dh[rows] += m_out @ p["member"][c].T
-            dh *= (h > 0) / np.float32(n)
-            da = (dh @ p["in"][size:].T).reshape(-1, self.step, size)
-            ds = da @ v.transpose(0, 2, 1)
-            ds = s * (ds - (ds * s).sum(-1, keepdims=True))
-            grad["near"] = np.bincount(self.distance.ravel(), ds.sum(0).ravel(), len(p["near"])).astype(np.float32)
-            d_own = _sum_by(x_ids[:, self.context:], np.concatenate([dh.reshape(-1, self.step, hidden), ds @ k], -1), len(own))
-            d_seen = _sum_by(x_ids, np.concatenate([ds.transpose(0, 2, 1) @ q, s.transpose(0, 2, 1) @ da], -1), len(seen))
-            (d_in, d_query), (d_key, d_value) = np.split(d_own, [hidden], 1), np.split(d_seen, [heads], 1)
-            d_query *= np.float32(0.25)
-            grad["in"], grad["in_bias"] = np.vstack([p["embed"].T @ d_in, a.T @ dh]), dh.sum(0)
-            grad["query"], grad["key"], grad["value"] = (p["embed"].T @ d for d in (d_query, d_key, d_value))
-            grad["embed"] = d_in @ p["in"][:size].T + d_query @ p["query"].T + d_key @ p["key"].T + d_value @ p["value"].T
             now = rate * min(1, t / 50) * (1 - 0.95 * (part + done / todo) / parts)
-            for name, g in grad.items():
-                moment[name] = 0.9 * moment[name] + 0.1 * g
-                square[name] = 0.99 * square[name] + 0.01 * g * g
-                p[name] -= (now / (1 - 0.9 ** t) * moment[name] / (np.sqrt(square[name] / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
+            self.moment *= 0.9
+            self.moment += np.multiply(gradient, 0.1, out=spare)
+            self.square *= 0.99
+            gradient *= gradient
+            self.square += np.multiply(gradient, 0.01, out=spare)
+            np.sqrt(self.square, out=spare)
+            spare *= 1 / np.sqrt(1 - 0.99 ** t)
+            spare += 1e-8
+            np.divide(self.moment, spare, out=spare)
+            spare *= now / (1 - 0.9 ** t)
+            self.weights -= spare
         return todo
 
+    def _gradient(self, p: dict[str, np.ndarray], grad: dict[str, np.ndarray], x_ids: np.ndarray, y: np.ndarray) -> None:
+        """Set ``grad`` to the slope of the mean loss at the goals ``y``, the ranks
+        that follow the last ``step`` of each window of ``x_ids``."""
+        st, size, hidden, heads, n = self.step, self.size, p["in"].shape[1], p["query"].shape[1], len(y)
+        scale = np.float32(heads ** -0.5)
+        # Forwards: attention, a hidden layer, then the goals in the order of their groups.
+        x = p["embed"].take(x_ids, 0)
+        here = x[:, self.context:].reshape(n, size)
+        to_here, to_past = np.hstack([p["in"][:size], p["query"] * scale]), np.hstack([p["key"], p["value"]])
+        own, past = here @ to_here, (x.reshape(-1, size) @ to_past).reshape(*x_ids.shape, -1)
+        q, k, v = own[:, hidden:].reshape(-1, st, heads), past[..., :heads], past[..., heads:]
+        s = _shares(q @ k.transpose(0, 2, 1), np.exp(p["near"])[self.distance] * self.earlier)
+        a = (s @ v).reshape(n, size)
+        h = a @ p["in"][size:]
+        h += own[:, :hidden]
+        h += p["in_bias"]
+        np.maximum(h, 0, out=h)
+        group = np.minimum(y // self.members, self.groups)
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        h, y, group = h.take(order, 0), y[order], group[order]
+        edges = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
+        # Backwards.
+        g_out = h @ p["group"]
+        g_out += p["group_bias"]
+        _less_goal(g_out, group, n)
+        np.matmul(h.T, g_out, out=grad["group"])
+        grad["group_bias"][:] = np.ones(n, np.float32) @ g_out
+        dh = g_out @ p["group"].T
+        known = edges[-1]
+        m_out = p["member_bias"].take(group[:known], 0)
+        spans = [(c, slice(low, high)) for c, (low, high) in enumerate(pairwise(edges)) if low < high]
+        for c, rows in spans:
+            m_out[rows] += h[rows] @ p["member"][c]
+        _less_goal(m_out, y[:known] % self.members, n)
+        grad["member"][:], grad["member_bias"][:] = 0, 0
+        for c, rows in spans:
+            np.matmul(h[rows].T, m_out[rows], out=grad["member"][c])
+            dh[rows] += m_out[rows] @ p["member"][c].T
+        if spans:
+            grad["member_bias"][[c for c, _ in spans]] = np.add.reduceat(m_out, [rows.start for _, rows in spans])
+        dh *= h > 0
+        d_own, d_past = np.empty_like(own), np.empty_like(past)
+        d_own[order, :hidden] = dh
+        dh = d_own[:, :hidden]
+        da = dh @ p["in"][size:].T
+        ds = da.reshape(-1, st, size) @ v.transpose(0, 2, 1)
+        ds -= np.einsum("ij,ij->i", da, a).reshape(-1, st, 1)
+        ds *= s
+        d_own[:, hidden:] = (ds @ k).reshape(n, heads)
+        np.matmul(ds.transpose(0, 2, 1), q, out=d_past[..., :heads])
+        np.matmul(s.transpose(0, 2, 1), da.reshape(-1, st, size), out=d_past[..., heads:])
+        d_past = d_past.reshape(-1, heads + size)
+        d_to_here, d_to_past = here.T @ d_own, x.reshape(-1, size).T @ d_past
+        grad["in"][:size], grad["in"][size:], grad["in_bias"][:] = d_to_here[:, :hidden], a.T @ dh, np.ones(n, np.float32) @ dh
+        grad["query"][:], grad["key"][:], grad["value"][:] = d_to_here[:, hidden:] * scale, d_to_past[:, :heads], d_to_past[:, heads:]
+        grad["near"][:] = np.bincount(self.distance.ravel(), ds.sum(0).ravel(), 2 * st)
+        dx = (d_past @ to_past.T).reshape(x.shape)
+        dx[:, self.context:] += (d_own @ to_here.T).reshape(-1, st, size)
+        grad["embed"][:] = _sum_by(x_ids, dx, len(p["embed"]))
+
     def scorer(self) -> Scorer:
         return Scorer(self)
 
@@ -169,7 +222,7 @@ class Scorer:
     windows of all texts lie evenly on one array and need no copies."""
 
     def __init__(self, model: AttentionModel) -> None:
-        p, self.head, self.step = model.p, model.head, model.step
+        p, self.head, self.step = model.named(model.weights), model.head, model.step
         self.rank, self.rare_log, self.groups, self.members = model.rank, model.rare_log, model.groups, model.members
         blank = np.zeros((self.head + 2, 1), np.float32)
         one = blank + 1
@@ -179,7 +232,7 @@ class Scorer:
         size = p["embed"].shape[1]
         self.value = np.hstack([p["embed"] @ p["value"] @ p["in"][size:], one])
         self.own = p["embed"] @ p["in"][:size] + p["in_bias"]
-        self.near = np.exp(p["near"][model.distance]) * (model.later == 0)
+        self.near = np.exp(p["near"])[model.distance] * model.earlier
         self.group, self.group_bias, self.member, self.member_bias = (p[k] for k in ("group", "group_bias", "member", "member_bias"))
 
     def log10(self, texts: list[np.ndarray], chunk: int = 512) -> np.ndarray:
@@ -238,15 +291,27 @@ def _sum_by(ids: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sum of the ``rows`` of each id below ``n``."""
     ids, rows = ids.ravel(), rows.reshape(-1, rows.shape[-1])
     order = np.argsort(ids.astype(np.uint16), kind="stable")
-    found, first = np.unique(ids[order], return_index=True)
+    ids = ids[order]
+    first = np.flatnonzero(np.diff(ids.astype(np.int32), prepend=-1))
     out = np.zeros((n, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], first)
+    out[ids[first]] = np.add.reduceat(rows.take(order, 0), first)
     return out
 
 
-def _softmax(z: np.ndarray) -> np.ndarray:
-    z = np.exp(z - z.max(-1, keepdims=True))
-    return z / z.sum(-1, keepdims=True)
+def _shares(z: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
+    """Softmax of each row of ``z``, in its place, with the exponentials times ``weight``."""
+    np.exp(np.clip(z, -60, 60, out=z), out=z)
+    if weight is not None:
+        z *= weight
+    z /= (z @ np.ones(z.shape[-1], np.float32))[..., None]
+    return z
+
+
+def _less_goal(z: np.ndarray, goal: np.ndarray, n: int) -> None:
+    """Turn outputs into the slope of the loss by them, a mean over ``n`` goals."""
+    _shares(z)
+    z[np.arange(len(z)), goal] -= 1
+    z *= np.float32(1 / n)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -258,16 +323,15 @@ def count_words(docs: DataFrame, tokenizer_file: str, flush: int = 300_000) -> D
     """(subword, word, n): how often each word, by its hash, each text's end and
     each subword, by its id, occur in ``docs``. Only ``subword`` tells ids from hashes."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         seen: Counter = Counter()
 
         def rows() -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"subword": False, "word": np.fromiter(map(word_hash, seen), np.int64, len(seen)), "n": np.fromiter(seen.values(), np.int64, len(seen))})
-            found = np.zeros(encoding.n_vocab, np.int64)
             seen.pop(END_WORD, None)
-            for word, n in seen.items():
-                for i in subwords(encoding, word):
-                    found[i] += n
+            ids, ends = encoder.encode(seen.keys())
+            times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), np.diff(ends, prepend=0))
+            found = np.bincount(ids, times, encoder.n_vocab).astype(np.int64)
             seen.clear()
             yield pd.DataFrame({"subword": True, "word": np.flatnonzero(found), "n": found[found > 0]})
 
@@ -282,28 +346,27 @@ def count_words(docs: DataFrame, tokenizer_file: str, flush: int = 300_000) -> D
     return docs.select("text").mapInPandas(count, "subword boolean, word long, n long").groupBy("subword", "word").agg(F.sum("n").alias("n"))
 
 
-def subwords(encoding: tiktoken.Encoding, word: bytes) -> list[int]:
-    return encoding.encode_ordinary(" " + word.decode())
-
-
 def rank_runs(docs: DataFrame, tokenizer_file: str, rank: np.ndarray, length: int = 1 << 14) -> DataFrame:
     """The ranks of all texts, each with its end, in runs of ``length`` and shorter last ones."""
     shared = docs.sparkSession.sparkContext.broadcast(rank)
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, rank = load_encoding(tokenizer_file), shared.value
+        encoder, rank = WordEncoder(tokenizer_file), shared.value
         known: dict[bytes, bytes] = {}
         end, size = rank[-1:].tobytes(), length * rank.itemsize
         left = b""
         for batch in batches:
             parts = [left]
-            for text in batch["text"]:
-                words = words_of(text)
+            for at in range(0, len(batch), 200):
+                texts = [*map(words_of, batch["text"].iloc[at:at + 200])]
                 if len(known) > 400_000:
                     known.clear()
-                for w in {w for w in words if w not in known}:
-                    known[w] = rank[subwords(encoding, w)].tobytes()
-                parts += [*map(known.__getitem__, words), end]
+                new = {w for words in texts for w in words if w not in known}
+                ids, ends = encoder.encode(new)
+                known.update(zip(new, cut(rank[ids], ends)))
+                for words in texts:
+                    parts += map(known.__getitem__, words)
+                    parts.append(end)
             joined = b"".join(parts)
             whole = len(joined) // size * size
             left = joined[whole:]
@@ -320,7 +383,7 @@ def train_model(docs: DataFrame, counts: DataFrame, tokenizer_file: str, share:
     each round every share trains a copy of the model on its next part, and the
     copies are averaged, weighted by their steps."""
     found = {r["word"]: r["n"] for r in counts.where("subword").collect()}
-    model = AttentionModel(Counter(found), load_encoding(tokenizer_file).n_vocab)
+    model = AttentionModel(Counter(found), WordEncoder(tokenizer_file).n_vocab)
     shares = max(1, sum(found.values()) // share)
     rounds = rounds if shares > 1 else 1
     context = docs.sparkSession.sparkContext
@@ -361,7 +424,7 @@ def score_texts(docs: DataFrame, tokenizer_file: str, common_words: int = 200_00
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer, known = shared.value
-        encoding = load_encoding(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         ids: dict[bytes, bytes] = {}
         weight: dict[bytes, float] = {}
         for batch in batches:
@@ -371,9 +434,11 @@ def score_texts(docs: DataFrame, tokenizer_file: str, common_words: int = 200_00
                 if len(ids) > 400_000:
                     ids.clear()
                     weight.clear()
-                for w in {w for words in texts for w in words if w not in ids}:
-                    ids[w] = np.array(subwords(encoding, w), np.int32).tobytes()
-                    weight[w] = np.log10(known.get(word_hash(w), np.nan) + 0.5)
+                new = {w for words in texts for w in words if w not in ids}
+                found, ends = encoder.encode(new)
+                ids.update(zip(new, cut(found.astype(np.int32), ends)))
+                counts = np.fromiter((known.get(word_hash(w), np.nan) for w in new), np.float64, len(new))
+                weight.update(zip(new, np.log10(counts + 0.5).tolist()))
                 weight[END_WORD] = np.log10(known.get(word_hash(END_WORD), np.nan) + 0.5)
                 scores = scorer.log10([np.frombuffer(b"".join(map(ids.__getitem__, words)), np.int32) for words in texts])
                 rows = []

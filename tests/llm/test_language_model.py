@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from ecospark.llm.language_model import AttentionModel, count_words, score_texts, train_model
+from ecospark.llm.language_model import AttentionModel, WordEncoder, count_words, cut, score_texts, train_model
 from pyspark.sql import functions as F
 from texts import frame, odd_texts, prose
 
@@ -79,6 +79,42 @@ def test_windows_score_each_token_once_and_sum_to_one():
         assert np.isclose(sum(chances) + 10 ** (scorer.log10([start])[0] - _open(scorer, start)), 1, atol=1e-4)
 
 
+def test_gradient_is_the_slope_of_the_loss():
+    model = AttentionModel(Counter({i: 9 - i for i in range(8)}), 8, size=8, hidden=8, groups=2, members=3, step=4)
+    r = np.random.default_rng(3)
+    model.weights = r.normal(size=len(model.weights)) * 0.5
+    ids = r.integers(0, model.head + 1, 17)
+    x, y = ids[:-1], ids[5:]
+    slope = np.zeros_like(model.weights)
+    windows = np.stack([x[at:at + 8] for at in (0, 4, 8)])
+    model._gradient(model.named(model.weights), model.named(slope), windows, ids[5:])
+    for at in r.permutation(len(slope))[:150]:
+        losses = []
+        for step in (-0.01, 0.01):
+            model.weights[at] += step
+            losses.append(-np.log(10) * model.scorer()._chunk(x, y).mean(dtype=np.float64))
+            model.weights[at] -= step
+        assert np.isclose((losses[1] - losses[0]) / 0.02, slope[at], atol=1e-3)
+
+
+def test_many_words_take_one_call_of_the_tokenizer():
+    encoder, calls = WordEncoder(PATH), []
+
+    class Counted:
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(encoding, name)
+
+    encoding, encoder.encoding = encoder.encoding, Counted()
+    words = [w.encode() for w in ("it's", "--a1b2", "''s", "été", "日本語", "x" * 3000, "\0", *prose(2, 50).split())]
+    for extra, n_calls in ([], 1), (["a\u2003".encode(), "\u2003b".encode()], 1 + len(words) + 2):
+        calls.clear()
+        ids, ends = encoder.encode(words + extra)
+        assert len(calls) <= n_calls
+        assert [np.frombuffer(w, np.int64).tolist() for w in cut(ids, ends)] == [encoding.encode_ordinary(" " + w.decode()) for w in words + extra]
+    assert [len(part) for part in encoder.encode([])] == [0, 0]
+
+
 def _open(scorer, text):
     """log10 probability that a text starts with ``text``, however it goes on."""
     blank = scorer.log10([text])[0]
