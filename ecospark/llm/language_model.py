@@ -351,31 +351,33 @@ def rank_runs(docs: DataFrame, tokenizer_file: str, rank: np.ndarray, length: in
     shared = docs.sparkSession.sparkContext.broadcast(rank)
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, rank = WordEncoder(tokenizer_file), shared.value
-        known: dict[bytes, bytes] = {}
-        end, size = rank[-1:].tobytes(), length * rank.itemsize
-        left = b""
-        for batch in batches:
-            parts = [left]
-            for at in range(0, len(batch), 200):
-                texts = [*map(words_of, batch["text"].iloc[at:at + 200])]
-                if len(known) > 400_000:
-                    known.clear()
-                new = {w for words in texts for w in words if w not in known}
-                ids, ends = encoder.encode(new)
-                known.update(zip(new, cut(rank[ids], ends)))
-                for words in texts:
-                    parts += map(known.__getitem__, words)
-                    parts.append(end)
-            joined = b"".join(parts)
-            whole = len(joined) // size * size
-            left = joined[whole:]
-            yield pd.DataFrame({"ranks": [joined[at:at + size] for at in range(0, whole, size)]}, dtype=object)
-        yield pd.DataFrame({"ranks": [left] if left else []}, dtype=object)
+        yield from join_ranks(batches, WordEncoder(tokenizer_file), shared.value, length)
 
     return docs.select("text").mapInPandas(runs, "ranks binary")
 
 
+def join_ranks(batches: Iterator[pd.DataFrame], encoder: WordEncoder, rank: np.ndarray, length: int, texts_at_once: int = 200) -> Iterator[pd.DataFrame]:
+    """Runs of ranks, handed on after every few texts: the words and ranks of a
+    whole batch, which may hold thousands of long texts, would take several times its size."""
+    known: dict[bytes, bytes] = {}
+    end, size = rank[-1:].tobytes(), length * rank.itemsize
+    left = b""
+    for batch in batches:
+        for at in range(0, len(batch), texts_at_once):
+            texts = [*map(words_of, batch["text"].iloc[at:at + texts_at_once])]
+            if len(known) > 400_000:
+                known.clear()
+            new = {w for words in texts for w in words if w not in known}
+            ids, ends = encoder.encode(new)
+            known.update(zip(new, cut(rank[ids], ends)))
+            joined = left + b"".join(part for words in texts for part in (*map(known.__getitem__, words), end))
+            whole = len(joined) // size * size
+            left = joined[whole:]
+            if whole:
+                yield pd.DataFrame({"ranks": [joined[at:at + size] for at in range(0, whole, size)]}, dtype=object)
+    yield pd.DataFrame({"ranks": [left] if left else []}, dtype=object)
+
+
 def train_model(docs: DataFrame, counts: DataFrame, tokenizer_file: str, share: int = 2_000_000, rounds: int = 8) -> AttentionModel:
     """Fit the model on all of ``docs``, whose subwords are in ``counts``.
 

@@ -1,12 +1,14 @@
 """Word-frequency scores against a plain version; the model against chance."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
-from ecospark.llm.language_model import AttentionModel, WordEncoder, count_words, cut, score_texts, train_model
+from ecospark.llm.language_model import AttentionModel, WordEncoder, count_words, cut, join_ranks, score_texts, train_model
 from pyspark.sql import functions as F
 from texts import frame, odd_texts, prose
 
@@ -115,6 +117,27 @@ def test_many_words_take_one_call_of_the_tokenizer():
     assert [len(part) for part in encoder.encode([])] == [0, 0]
 
 
+def test_memory_for_runs_does_not_grow_with_the_batch():
+    encoder = WordEncoder(PATH)
+    rank = np.arange(encoder.n_vocab + 1, dtype=np.uint16)
+    texts = [prose(i, 150) for i in range(40)] + [None, ""]
+    expected = [i for t in texts for w in (t or "").lower().split() for i in encoder.encoding.encode_ordinary(" " + w)]
+    peaks = []
+    for times in (10, 100):
+        batch, size, n_runs, first = pd.DataFrame({"text": texts * times}), 0, 0, b""
+        tracemalloc.start()
+        for frame_ in join_ranks(iter([batch]), encoder, rank, 1024):
+            size += sum(map(len, frame_["ranks"]))
+            n_runs += len(frame_)
+            first = first or b"".join(frame_["ranks"])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert size == 2 * times * (len(expected) + len(texts)) and n_runs == -(-size // 2048)
+        ranks = np.frombuffer(first, np.uint16)
+        assert ranks[ranks < encoder.n_vocab].tolist()[:len(expected)] == expected[:len(ranks)]
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def _open(scorer, text):
     """log10 probability that a text starts with ``text``, however it goes on."""
     blank = scorer.log10([text])[0]
