@@ -92,9 +92,9 @@ class AttentionModel:
         rare = np.array([counts[i] + 0.5 if self.rank[i] == self.head else 0 for i in range(n_ids)])
         self.rare_log = np.log10(np.where(rare > 0, rare, 1) / max(rare.sum(), 1)).astype(np.float32)
         w = lambda *shape: r.normal(size=shape) / np.sqrt(shape[-2])
+        with_bias = lambda z: np.concatenate([z, np.zeros_like(z[..., :1, :])], -2)
         start = {"embed": w(self.head + 2, size) * 2, "query": w(size, 16), "key": w(size, 16), "value": w(size, size), "near": np.zeros(2 * step),
-                 "in": w(2 * size, hidden), "in_bias": np.zeros(hidden), "group": w(hidden, groups + 1) * 0.3, "group_bias": np.zeros(groups + 1),
-                 "member": w(groups, hidden, members) * 0.3, "member_bias": np.zeros((groups, members))}
+                 "in": with_bias(w(2 * size, hidden)), "group": with_bias(w(hidden, groups + 1) * 0.3), "member": with_bias(w(groups, hidden, members) * 0.3)}
         self.shapes = {name: value.shape for name, value in start.items()}
         self.weights = np.concatenate([value.ravel() for value in start.values()]).astype(np.float32)
         self.moment, self.square = np.zeros_like(self.weights), np.zeros_like(self.weights)
@@ -154,19 +154,26 @@ class AttentionModel:
     def _gradient(self, p: dict[str, np.ndarray], grad: dict[str, np.ndarray], x_ids: np.ndarray, y: np.ndarray) -> None:
         """Set ``grad`` to the slope of the mean loss at the goals ``y``, the ranks
         that follow the last ``step`` of each window of ``x_ids``."""
-        st, size, hidden, heads, n = self.step, self.size, p["in"].shape[1], p["query"].shape[1], len(y)
-        scale = np.float32(heads ** -0.5)
+        # Where rows get numbers of their own, arrays have a column per token, as numpy is slow on many short rows.
+        st, size, heads, n, wide = self.step, self.size, p["query"].shape[1], len(y), x_ids.size
+        by_window = lambda z: z.reshape(len(z), len(x_ids), -1).transpose(1, 0, 2)
         # Forwards: attention, a hidden layer, then the goals in the order of their groups.
-        x = p["embed"].take(x_ids, 0)
-        here = x[:, self.context:].reshape(n, size)
-        to_here, to_past = np.hstack([p["in"][:size], p["query"] * scale]), np.hstack([p["key"], p["value"]])
-        own, past = here @ to_here, (x.reshape(-1, size) @ to_past).reshape(*x_ids.shape, -1)
-        q, k, v = own[:, hidden:].reshape(-1, st, heads), past[..., :heads], past[..., heads:]
-        s = _shares(q @ k.transpose(0, 2, 1), np.exp(p["near"])[self.distance] * self.earlier)
-        a = (s @ v).reshape(n, size)
-        h = a @ p["in"][size:]
-        h += own[:, :hidden]
-        h += p["in_bias"]
+        x = p["embed"].take(x_ids.ravel(), 0)
+        here = x.reshape(len(x_ids), -1, size)[:, self.context:].reshape(n, size)
+        to_query, to_past = p["query"] * np.float32(heads ** -0.5), np.hstack([p["key"], p["value"]])
+        q, past = to_query.T @ here.T, np.ones((heads + size + 1, wide), x.dtype)
+        np.matmul(to_past.T, x.T, out=past[:-1])
+        q, k, v = by_window(q), by_window(past[:heads]), by_window(past[heads:])
+        e = q.transpose(0, 2, 1) @ k
+        np.exp(np.clip(e, -60, 60, out=e), out=e)
+        e *= np.exp(p["near"])[self.distance] * self.earlier
+        mixed = np.empty((size + 1, n), x.dtype)
+        np.matmul(v, e.transpose(0, 2, 1), out=by_window(mixed))
+        seen = np.ones((2 * size + 1, n), x.dtype)
+        seen[:size] = here.T
+        a = np.divide(mixed[:-1], mixed[-1], out=seen[size:-1])
+        h = np.ones((n, p["in"].shape[1] + 1), x.dtype)
+        np.matmul(seen.T, p["in"], out=h[:, :-1])
         np.maximum(h, 0, out=h)
         group = np.minimum(y // self.members, self.groups)
         order = np.argsort(group.astype(np.uint8), kind="stable")
@@ -174,42 +181,46 @@ class AttentionModel:
         edges = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
         # Backwards.
         g_out = h @ p["group"]
-        g_out += p["group_bias"]
         _less_goal(g_out, group, n)
         np.matmul(h.T, g_out, out=grad["group"])
-        grad["group_bias"][:] = np.ones(n, np.float32) @ g_out
         dh = g_out @ p["group"].T
         known = edges[-1]
-        m_out = p["member_bias"].take(group[:known], 0)
+        m_out, dm = np.empty((known, self.members), x.dtype), np.empty((known, h.shape[1]), x.dtype)
         spans = [(c, slice(low, high)) for c, (low, high) in enumerate(pairwise(edges)) if low < high]
         for c, rows in spans:
-            m_out[rows] += h[rows] @ p["member"][c]
+            np.matmul(h[rows], p["member"][c], out=m_out[rows])
         _less_goal(m_out, y[:known] % self.members, n)
-        grad["member"][:], grad["member_bias"][:] = 0, 0
+        grad["member"][:] = 0
         for c, rows in spans:
             np.matmul(h[rows].T, m_out[rows], out=grad["member"][c])
-            dh[rows] += m_out[rows] @ p["member"][c].T
-        if spans:
-            grad["member_bias"][[c for c, _ in spans]] = np.add.reduceat(m_out, [rows.start for _, rows in spans])
+            np.matmul(m_out[rows], p["member"][c].T, out=dm[rows])
+        dh[:known] += dm
         dh *= h > 0
-        d_own, d_past = np.empty_like(own), np.empty_like(past)
-        d_own[order, :hidden] = dh
-        dh = d_own[:, :hidden]
-        da = dh @ p["in"][size:].T
-        ds = da.reshape(-1, st, size) @ v.transpose(0, 2, 1)
-        ds -= np.einsum("ij,ij->i", da, a).reshape(-1, st, 1)
-        ds *= s
-        d_own[:, hidden:] = (ds @ k).reshape(n, heads)
-        np.matmul(ds.transpose(0, 2, 1), q, out=d_past[..., :heads])
-        np.matmul(s.transpose(0, 2, 1), da.reshape(-1, st, size), out=d_past[..., heads:])
-        d_past = d_past.reshape(-1, heads + size)
-        d_to_here, d_to_past = here.T @ d_own, x.reshape(-1, size).T @ d_past
-        grad["in"][:size], grad["in"][size:], grad["in_bias"][:] = d_to_here[:, :hidden], a.T @ dh, np.ones(n, np.float32) @ dh
-        grad["query"][:], grad["key"][:], grad["value"][:] = d_to_here[:, hidden:] * scale, d_to_past[:, :heads], d_to_past[:, heads:]
+        back = np.empty_like(order)
+        back[order] = np.arange(n)
+        dh = dh.take(back, 0)[:, :-1]
+        np.matmul(seen, dh, out=grad["in"])
+        d_seen = p["in"][:-1] @ dh.T
+        d_mixed = np.empty_like(mixed)
+        np.divide(d_seen[size:], mixed[-1], out=d_mixed[:-1])
+        np.negative(np.einsum("ij,ij->j", d_mixed[:-1], a), out=d_mixed[-1])
+        ds = by_window(d_mixed).transpose(0, 2, 1) @ v
+        ds *= e
+        dq, d_past = np.empty((heads, n), x.dtype), np.empty((heads + size, wide), x.dtype)
+        np.matmul(k, ds.transpose(0, 2, 1), out=by_window(dq))
+        np.matmul(q, ds, out=by_window(d_past[:heads]))
+        np.matmul(by_window(d_mixed[:-1]), e, out=by_window(d_past[heads:]))
+        grad["query"][:] = here.T @ dq.T * np.float32(heads ** -0.5)
+        d_to_past = x.T @ d_past.T
+        grad["key"][:], grad["value"][:] = d_to_past[:, :heads], d_to_past[:, heads:]
         grad["near"][:] = np.bincount(self.distance.ravel(), ds.sum(0).ravel(), 2 * st)
-        dx = (d_past @ to_past.T).reshape(x.shape)
-        dx[:, self.context:] += (d_own @ to_here.T).reshape(-1, st, size)
-        grad["embed"][:] = _sum_by(x_ids, dx, len(p["embed"]))
+        dx = to_past @ d_past
+        d_here = to_query @ dq
+        d_here += d_seen[:size]
+        dx.reshape(size, len(x_ids), -1)[:, :, self.context:] += d_here.reshape(size, len(x_ids), st)
+        ids = x_ids.ravel().astype(np.int64)
+        for column, values in zip(grad["embed"].T, dx):
+            column[:] = np.bincount(ids, values, len(p["embed"]))
 
     def scorer(self) -> Scorer:
         return Scorer(self)
@@ -230,10 +241,10 @@ class Scorer:
         self.query = np.hstack([p["embed"] @ p["query"] * np.float32(0.25), one])
         self.key = np.hstack([p["embed"] @ p["key"], blank])
         size = p["embed"].shape[1]
-        self.value = np.hstack([p["embed"] @ p["value"] @ p["in"][size:], one])
-        self.own = p["embed"] @ p["in"][:size] + p["in_bias"]
+        self.value = np.hstack([p["embed"] @ p["value"] @ p["in"][size:-1], one])
+        self.own = np.hstack([p["embed"] @ p["in"][:size] + p["in"][-1], one * 0])
         self.near = np.exp(p["near"])[model.distance] * model.earlier
-        self.group, self.group_bias, self.member, self.member_bias = (p[k] for k in ("group", "group_bias", "member", "member_bias"))
+        self.group, self.member = p["group"], p["member"]
 
     def log10(self, texts: list[np.ndarray], chunk: int = 512) -> np.ndarray:
         """log10 probability of each text (subword ids) and of its end."""
@@ -257,24 +268,26 @@ class Scorer:
         """log10 probability of each goal ``y``; ``x`` has one more stretch before. Blank goals give 0."""
         st, n = self.step, len(y) // self.step
         over = lambda z: as_strided(z, (n, 2 * st, z.shape[1]), (st * z.strides[0], *z.strides))
-        e = self.query[x[st:]].reshape(n, st, -1) @ over(self.key[x]).transpose(0, 2, 1)
+        e = self.query.take(x[st:], 0).reshape(n, st, -1) @ over(self.key.take(x, 0)).transpose(0, 2, 1)
         np.exp(np.minimum(e, 60, out=e), out=e)
         e *= self.near
-        mixed = (e @ over(self.value[x])).reshape(n * st, -1)
+        mixed = (e @ over(self.value.take(x, 0))).reshape(n * st, -1)
         there = np.flatnonzero(y >= 0)
         goal = y[there]
         group = np.minimum(goal // self.members, self.groups)
         order = np.argsort(group.astype(np.uint8), kind="stable")
         there, goal, group = there[order], goal[order], group[order]
-        mixed = mixed[there]
-        h = mixed[:, :-1] / mixed[:, -1:]
-        h += self.own[x[st:][there]]
+        h = mixed.take(there, 0)
+        h /= h[:, -1:].copy()  # the last column is now 1, for the biases
+        h += self.own.take(x[st:].take(there), 0)
         np.maximum(h, 0, out=h)
-        found = _log_share(h @ self.group + self.group_bias, group)
+        found = _log_share(h @ self.group, group)
         edges = np.searchsorted(group, np.arange(self.groups + 1)).tolist()
+        out = np.empty((edges[-1], self.members), h.dtype)
         for g, (a, b) in enumerate(pairwise(edges)):
             if a < b:
-                found[a:b] += _log_share(h[a:b] @ self.member[g] + self.member_bias[g], goal[a:b] % self.members)
+                np.matmul(h[a:b], self.member[g], out=out[a:b])
+        found[:len(out)] += _log_share(out, goal[:len(out)] % self.members)
         logs = np.zeros(len(y), np.float32)
         logs[there] = found / np.float32(np.log(10))
         return logs
@@ -287,31 +300,11 @@ def _log_share(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
 
-def _sum_by(ids: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sum of the ``rows`` of each id below ``n``."""
-    ids, rows = ids.ravel(), rows.reshape(-1, rows.shape[-1])
-    order = np.argsort(ids.astype(np.uint16), kind="stable")
-    ids = ids[order]
-    first = np.flatnonzero(np.diff(ids.astype(np.int32), prepend=-1))
-    out = np.zeros((n, rows.shape[1]), np.float32)
-    out[ids[first]] = np.add.reduceat(rows.take(order, 0), first)
-    return out
-
-
-def _shares(z: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
-    """Softmax of each row of ``z``, in its place, with the exponentials times ``weight``."""
-    np.exp(np.clip(z, -60, 60, out=z), out=z)
-    if weight is not None:
-        z *= weight
-    z /= (z @ np.ones(z.shape[-1], np.float32))[..., None]
-    return z
-
-
 def _less_goal(z: np.ndarray, goal: np.ndarray, n: int) -> None:
-    """Turn outputs into the slope of the loss by them, a mean over ``n`` goals."""
-    _shares(z)
-    z[np.arange(len(z)), goal] -= 1
-    z *= np.float32(1 / n)
+    """Turn outputs, a row for each goal, into the slope of the loss by them, a mean over ``n`` goals."""
+    np.exp(np.clip(z, -60, 60, out=z), out=z)
+    z *= (np.float32(1 / n) / (z @ np.ones(z.shape[1], z.dtype)))[:, None]
+    z[np.arange(len(z)), goal] -= np.float32(1 / n)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
+from ecospark.llm import language_model
 from ecospark.llm.language_model import AttentionModel, WordEncoder, count_words, cut, join_ranks, score_texts, train_model
 from pyspark.sql import functions as F
 from texts import frame, odd_texts, prose
@@ -81,6 +82,29 @@ def test_windows_score_each_token_once_and_sum_to_one():
         assert np.isclose(sum(chances) + 10 ** (scorer.log10([start])[0] - _open(scorer, start)), 1, atol=1e-4)
 
 
+def test_scores_match_a_token_by_token_version_in_two_softmaxes_a_chunk(monkeypatch):
+    model = AttentionModel(Counter({i: 99 - i for i in range(40)}), 40, size=8, hidden=8, groups=12, members=3, step=4)
+    r = np.random.default_rng(5)
+    model.weights = (r.normal(size=len(model.weights)) * 0.5).astype(np.float32)
+    p, text, share = model.named(model.weights), r.integers(0, 40, 30), language_model._log_share
+    ranks = model.rank[text].astype(int).tolist()
+    softmax = lambda z: np.exp(z) / np.exp(z).sum()
+    expected = model.rare_log[text[np.array(ranks) == model.head]].sum()
+    for i, goal in enumerate([*ranks, 0]):
+        seen = np.array([0, *ranks])[max(0, i // 4 * 4 - 4):i + 1]
+        x = p["embed"][seen]
+        weight = softmax(x @ p["key"] @ (x[-1] @ p["query"]) / 4 + p["near"][:len(seen)][::-1])
+        h = np.maximum(np.append(x[-1], weight @ x @ p["value"]) @ p["in"][:-1] + p["in"][-1], 0)
+        group, member = divmod(goal, 3)
+        expected += np.log10(softmax(np.append(h, 1) @ p["group"])[group])
+        if group < 12:
+            expected += np.log10(softmax(np.append(h, 1) @ p["member"][group])[member])
+    calls = []
+    monkeypatch.setattr(language_model, "_log_share", lambda *a: calls.append(a) or share(*a))
+    assert np.isclose(model.scorer().log10([text])[0], expected, rtol=1e-4)
+    assert len(calls) == 2
+
+
 def test_gradient_is_the_slope_of_the_loss():
     model = AttentionModel(Counter({i: 9 - i for i in range(8)}), 8, size=8, hidden=8, groups=2, members=3, step=4)
     r = np.random.default_rng(3)
